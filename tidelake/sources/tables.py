@@ -12,3 +12,23 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The Parquet dataset ``<data_dir>/<name>.parquet``; filters and projections push down to it."""
     return spark.read.parquet(table_path(data_dir, name))
+
+
+def stream_table(spark: SparkSession, data_dir: str, name: str,
+                 max_files_per_trigger: int | None = None) -> DataFrame:
+    """The table as a file stream: every Parquet file of it that lands is read once, in arrival
+    order. The schema comes from the files already present, never inferred per batch."""
+    schema = spark.read.parquet(table_path(data_dir, name)).schema
+    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.parquet(data_dir)
+
+
+def stream_folder(spark: SparkSession, folder: str, schema,
+                  max_files_per_trigger: int | None = None) -> DataFrame:
+    """A folder of landed Parquet files as a stream with a fixed schema."""
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.parquet(folder)
