@@ -180,10 +180,12 @@ def apply_frame_rule(df: DataFrame, rule: FrameRule) -> DataFrame:
     rule itself reports NULL keys through ``null_safe`` comparisons.
     """
     flag = f"_fails_{rule.name}"
-    failing = rule.failing_keys(df).select(*rule.keys).distinct().withColumn(flag, F.lit(True))
-    cond = [df[k].eqNullSafe(failing[k]) for k in rule.keys]
+    failing = (rule.failing_keys(df)
+               .select(*[F.col(k).alias(f"_fk_{k}") for k in rule.keys]).distinct()
+               .withColumn(flag, F.lit(True)))
+    cond = [F.col(k).eqNullSafe(F.col(f"_fk_{k}")) for k in rule.keys]
     joined = df.join(failing, cond, "left")
-    return joined.select(*[df[c] for c in df.columns], F.coalesce(failing[flag], F.lit(False)).alias(flag))
+    return joined.select(*df.columns, F.coalesce(F.col(flag), F.lit(False)).alias(flag))
 
 
 def constraint_report(df: DataFrame, constraints: Sequence[Constraint]) -> DataFrame:

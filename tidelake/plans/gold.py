@@ -38,7 +38,7 @@ def facts_with_verdict(silver_sales: DataFrame) -> DataFrame:
     Gold rules see Silver values; constraints see the projected fact row.
     """
     routed = gold_routed_sales(silver_sales).withColumnRenamed(R.RULE_COL, "_gold_rule")
-    facts = fact_projection(routed, "_gold_rule")
+    facts = fact_projection(routed, "record_id", "_gold_rule")
     constraint = R.first_violated_constraint(FACT_ORDERS_CONSTRAINTS)
     return facts.withColumn("_reject", F.coalesce(F.col("_gold_rule"), constraint)).drop("_gold_rule")
 
