@@ -62,7 +62,7 @@ TRACES = "time_generated timestamp, severity_level int, message string, properti
 
 
 def test_trace_extract_and_heartbeat(spark):
-    t = _t("2025-12-31 23:00:00")
+    t = _t("2025-12-31 23:30:00")
     rows = [(t, 3, "m", '{"component": "dq-runner", "rule_name": "r1", "failed_rows": 12, "table_name": "x"}'),
             (t, 3, "m", '{"component": "dq-runner", "rule_name": "r2", "failed_rows": "7"}'),
             (t, 3, "m", '{"component": "dq-runner", "failed_rows": "n/a"}'),
