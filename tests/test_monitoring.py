@@ -90,6 +90,7 @@ def test_registry_freshness_and_sla(spark):
     reg = {r["table_name"]: r["row_count"] for r in O.registry(df).collect()}
     assert reg == {"a": 2, "b": 3, "c": 4, "e": 5}
     fresh = {r["table_name"]: r["freshness_status"] for r in O.gold_freshness(df, AS_OF).collect()}
-    assert fresh == {"a": "OK", "b": "OK", "c": "STALE", "e": "STALE"}
+    # e is exactly 26 hours old: not older than the limit
+    assert fresh == {"a": "OK", "b": "OK", "c": "STALE", "e": "OK"}
     sla = {r["table_name"]: r["status"] for r in O.sla_status(df, "2025-12-31").collect()}
     assert sla == {"a": "MET", "b": "LATE", "c": "MISSED", "e": "NO_SLA"}
