@@ -70,6 +70,11 @@ def test_hot_key_is_combined_map_side(spark):
     hot = out.where("k = 'hot'").first()
     assert hot["versions"] == 16000
     assert hot["ingested_at"] == 96
+    # without a count, the window is limited to one row per key before the exchange
+    top = latest_per_key(df, ["k"], [*desc_nulls_last("ingested_at"), F.col("record_id")])
+    plan = top._jdf.queryExecution().executedPlan().toString()
+    assert "WindowGroupLimit" in plan
+    assert top.where("k = 'hot'").first()["record_id"] == hot["record_id"]
 
 
 @settings(max_examples=25, deadline=None)

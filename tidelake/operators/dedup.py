@@ -1,9 +1,12 @@
 """Latest-version selection per business key.
 
-The winner of each key is picked with ``max_by`` over a struct of ordering columns inside a
-``groupBy``. Unlike a window, the aggregation is combined map-side before the shuffle, so a key
-holding a large share of all rows is reduced on every partition first and never lands whole in
-one task.
+Both forms reduce a key on every map partition before the shuffle, so a key holding a large
+share of all rows never lands whole in one task:
+
+* without a version count, ``row_number() == 1`` over the key, which Spark plans with a partial
+  ``WindowGroupLimit`` that keeps one row per key and map partition ahead of the exchange;
+* with a version count, ``max_by`` over a struct of ordering terms inside a ``groupBy`` with the
+  count in the same aggregation (partial aggregation before the exchange).
 """
 
 from __future__ import annotations
@@ -12,6 +15,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 
 def desc_nulls_last(col: Column | str) -> list[Column]:
@@ -33,6 +37,8 @@ def latest_per_key(
     column) to get a deterministic winner. NULL keys form one group, as in ``GROUP BY``.
     ``versions_col`` optionally counts the rows of each key.
     """
+    if not versions_col:
+        return _top_row(df, keys, order)
     payload_cols = [c for c in df.columns if c not in keys]
     rank = F.struct(*[t.alias(f"_o{i}") for i, t in enumerate(order)])
     aggs = [F.max_by(F.struct(*payload_cols), rank).alias("_winner")]
@@ -41,3 +47,11 @@ def latest_per_key(
     out = df.groupBy(*keys).agg(*aggs)
     tail = [versions_col] if versions_col else []
     return out.select(*keys, *[F.col("_winner")[c].alias(c) for c in payload_cols], *tail)
+
+
+def _top_row(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
+    """First row per key under ``order`` (descending), via a group-limited window."""
+    terms = [t.desc() for t in order]
+    w = Window.partitionBy(*keys).orderBy(*terms)
+    ranked = df.withColumn("_rank", F.row_number().over(w))
+    return ranked.where(F.col("_rank") == 1).drop("_rank").select(*keys, *[c for c in df.columns if c not in keys])

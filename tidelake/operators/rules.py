@@ -88,7 +88,11 @@ def warning_flags(rules: Sequence[Rule]) -> Column:
     warnings = [r for r in rules if r.severity == WARNING]
     if not warnings:
         return F.lit(None).cast("array<string>")
-    arr = F.array_compact(F.array(*[F.when(r.condition(), F.lit(r.name)) for r in warnings]))
+    parts = [F.when(r.condition(), F.array(F.lit(r.name))) for r in warnings]
+    if len(parts) == 1:
+        return parts[0]
+    empty = F.array().cast("array<string>")
+    arr = F.concat(*[F.coalesce(p, empty) for p in parts])
     return F.when(F.size(arr) > 0, arr)
 
 
