@@ -186,3 +186,38 @@ def sla_status(refresh_log: DataFrame, day: str) -> DataFrame:
         .when(F.col("refreshed_at").isNull(), F.lit("MISSED"))
         .when(F.col("refreshed_at") > F.col("deadline"), F.lit("LATE"))
         .otherwise(F.lit("MET")))
+
+
+def kpi_summary(runs: DataFrame, outcomes: DataFrame, refresh_log: DataFrame, as_of: str,
+                hours: int = 24) -> DataFrame:
+    """The dashboard's KPI row for the trailing ``hours``: one row.
+
+    runs: distinct run ids logged; succeeded / failed: distinct run ids with that status;
+    success_rate: percent of finished runs that succeeded, one decimal, half up, with a
+    red/amber/green light (>= 95 green, >= 90 amber); dq_pass_rate: share of rule outcomes that
+    passed; gold_tables / gold_tables_met_sla: tables in the refresh log and those whose latest
+    refresh on the UTC day before ``as_of`` met its ready-by time.
+    """
+    import datetime as dt
+
+    window = in_trailing("time_generated", as_of, hours)
+    r = runs.where(window).agg(
+        F.count_distinct("run_id").alias("runs"),
+        F.count_distinct(F.when(F.col("status") == "Succeeded", F.col("run_id"))).alias("succeeded"),
+        F.count_distinct(F.when(F.col("status") == "Failed", F.col("run_id"))).alias("failed"))
+    q = outcomes.where(in_trailing("run_timestamp", as_of, hours)).agg(
+        (F.count_if(F.col("passed")) / F.count(F.lit(1))).cast("double").alias("dq_pass_rate"))
+    day = (dt.datetime.fromisoformat(as_of) - dt.timedelta(microseconds=1)).date().isoformat()
+    g = sla_status(refresh_log, day).agg(
+        F.count(F.lit(1)).alias("gold_tables"),
+        F.count_if(F.col("status") == "MET").alias("gold_tables_met_sla"))
+    cols = ["runs", "succeeded", "failed", "dq_pass_rate", "gold_tables", "gold_tables_met_sla"]
+    one = (r.unionByName(q, allowMissingColumns=True).unionByName(g, allowMissingColumns=True)
+           .agg(*[F.max(c).alias(c) for c in cols]))
+    rate = percent_half_up(F.col("succeeded"), F.col("succeeded") + F.col("failed"))
+    light = (F.when(F.col("success_rate") >= 95, F.lit("green"))
+             .when(F.col("success_rate") >= 90, F.lit("amber"))
+             .when(F.col("success_rate").isNotNull(), F.lit("red")))
+    return (one.withColumn("success_rate", rate).withColumn("success_light", light)
+            .select("runs", "succeeded", "failed", "success_rate", "success_light", "dq_pass_rate",
+                    "gold_tables", "gold_tables_met_sla"))

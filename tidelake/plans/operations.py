@@ -115,3 +115,10 @@ def source_health(spark: SparkSession, data_dir: str) -> DataFrame:
                       F.coalesce(F.col("rows_written"), F.lit(0).cast("long")).alias("rows_written"),
                       F.coalesce(F.col("quarantined"), F.lit(0).cast("long")).alias("quarantined"),
                       F.col("dq_pass_rate").cast("double").alias("dq_pass_rate"))
+
+
+def kpi_summary(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """The dashboard's KPI row: runs of the last day, success rate and light, DQ pass rate, and
+    Gold tables meeting their ready-by time on the previous day."""
+    return O.kpi_summary(_t(spark, data_dir, "pipeline_runs"), _t(spark, data_dir, "rule_outcomes"),
+                         _t(spark, data_dir, "refresh_log"), as_of)

@@ -174,3 +174,27 @@ LEFT JOIN latest USING (source)
 LEFT JOIN silver_rows s ON s.source = src.source AND s.batch_date = latest.latest_batch
 LEFT JOIN bronze_rej b ON b.source = src.source AND b.batch_date = latest.latest_batch
 LEFT JOIN rate ON rate.source = src.source"""
+
+KPI_SUMMARY_SQL = f"""
+WITH r AS (
+  SELECT count(DISTINCT run_id) AS runs,
+         count(DISTINCT run_id) FILTER (WHERE status = 'Succeeded') AS succeeded,
+         count(DISTINCT run_id) FILTER (WHERE status = 'Failed') AS failed
+  FROM pipeline_runs WHERE {_T} > {AS_OF} - INTERVAL 24 HOUR AND {_T} <= {AS_OF}
+), q AS (
+  SELECT count(*) FILTER (WHERE passed) * 1.0 / count(*) AS dq_pass_rate FROM rule_outcomes
+  WHERE CAST(timezone('UTC', run_timestamp) AS TIMESTAMP) > {AS_OF} - INTERVAL 24 HOUR
+    AND CAST(timezone('UTC', run_timestamp) AS TIMESTAMP) <= {AS_OF}
+), s AS ({SLA_STATUS_SQL.strip()}),
+g AS (SELECT count(*) AS gold_tables, count(*) FILTER (WHERE status = 'MET') AS gold_tables_met_sla FROM s),
+k AS (
+  SELECT r.*, CASE WHEN succeeded + failed > 0
+                   THEN CAST((2000 * succeeded + succeeded + failed) // (2 * (succeeded + failed)) AS DOUBLE) / 10
+              END AS success_rate, q.dq_pass_rate, g.*
+  FROM r, q, g
+)
+SELECT runs, succeeded, failed, success_rate,
+       CASE WHEN success_rate >= 95 THEN 'green' WHEN success_rate >= 90 THEN 'amber'
+            WHEN success_rate IS NOT NULL THEN 'red' END AS success_light,
+       dq_pass_rate, gold_tables, gold_tables_met_sla
+FROM k"""

@@ -227,3 +227,10 @@ def per_source_restatement(spark: SparkSession, data_dir: str,
     return (dates.join(silver_counts, ["source", "batch_date"], "left")
             .select("source", "batch_date",
                     F.coalesce(F.col("silver_rows"), F.lit(0).cast("long")).alias("silver_rows")))
+
+
+def quarantine_by_rule_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rejected rows per source, tier, rule and batch date, for the data quality dashboard."""
+    return (quarantine_sink(spark, data_dir)
+            .groupBy("source", "tier", "batch_date", "rule_name")
+            .agg(F.count(F.lit(1)).alias("rejected_rows")))

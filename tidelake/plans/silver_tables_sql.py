@@ -340,3 +340,8 @@ o AS (
 SELECT table_name || '/' || batch_date AS run_id, table_name, batch_date, rule_name, severity,
        failing_count = 0 AS passed, CAST(failing_count AS BIGINT) AS failing_count
 FROM o"""
+
+QUARANTINE_BY_RULE_DAILY_SQL = f"""
+WITH q AS ({QUARANTINE_KEYS_SQL.strip()})
+SELECT source, tier, batch_date, rule_name, count(*) AS rejected_rows
+FROM q GROUP BY source, tier, batch_date, rule_name"""
