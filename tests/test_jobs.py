@@ -1,7 +1,9 @@
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
+from tidelake.operators import metrics as M
 from tidelake.plans import gold as G
 from tidelake.plans import jobs as J
 from tidelake.plans import silver as S
@@ -46,16 +48,21 @@ def test_bronze_to_silver_rerun_is_idempotent_and_empty_batch_clears(spark, sf00
     assert left.where(F.col("batch_date") == DAYS[2]).count() > 0
 
 
-def test_gold_daily_runs_equal_one_shot_build(spark, sf001, tmp_path):
-    lake = J.Lake(str(tmp_path / "lake"))
+@pytest.fixture(scope="module")
+def gold_lake(spark, sf001, tmp_path_factory):
+    lake = J.Lake(str(tmp_path_factory.mktemp("gold") / "lake"))
     sales = _records(spark, sf001, "order_records")
     stock = _records(spark, sf001, "stock_records")
     J.run_bronze_to_silver(spark, sales, "sales", lake)
     J.run_bronze_to_silver(spark, stock, "inventory", lake)
-    for d in DAYS:
-        summary = J.run_silver_to_gold(spark, lake, d, as_of=f"{d} 06:00:00")
-    assert set(summary) == {"dim_product", "dim_customer", "fact_orders", "daily_revenue_summary",
-                            "customer_features"}
+    summaries = [J.run_silver_to_gold(spark, lake, d, as_of=f"{d} 06:00:00") for d in DAYS]
+    return lake, sales, stock, summaries
+
+
+def test_gold_daily_runs_equal_one_shot_build(spark, gold_lake):
+    lake, sales, stock, summaries = gold_lake
+    assert set(summaries[-1]) == {"dim_product", "dim_customer", "fact_orders", "daily_revenue_summary",
+                                  "customer_features"}
     silver_sales = S.silver_rows(sales, SALES)
     silver_inv = S.silver_rows(stock, INVENTORY)
     facts = J.read_or_empty(spark, lake.gold("fact_orders"), J.FACT_DDL).select(*G.FACT_COLUMNS)
@@ -78,3 +85,34 @@ def test_gold_daily_runs_equal_one_shot_build(spark, sf001, tmp_path):
     J.restate_facts(spark, lake, DAYS[-1])
     after = J.read_or_empty(spark, lake.gold("fact_orders"), J.FACT_DDL).select(*G.FACT_COLUMNS)
     assert _set(after) == fact_rows
+
+
+def test_partial_summary_refresh_equals_full_rebuild(spark, gold_lake):
+    lake = gold_lake[0]
+    facts = J.read_or_empty(spark, lake.gold("fact_orders"), J.FACT_DDL)
+    full = _set(M.daily_revenue_summary(facts).select(*J.SUMMARY_DDL_COLUMNS))
+    before = _set(J.read_or_empty(spark, lake.gold("daily_revenue_summary"), J.SUMMARY_DDL))
+    assert before == full
+    n = J.refresh_summary_dates(spark, lake, DAYS[-1])
+    assert n > 0
+    assert _set(J.read_or_empty(spark, lake.gold("daily_revenue_summary"), J.SUMMARY_DDL)) == full
+
+
+def test_gold_views_register(spark, gold_lake):
+    lake = gold_lake[0]
+    names = J.register_gold_views(spark, lake)
+    assert {"fact_orders", "dim_product", "v_fact_orders", "v_customer_features"} <= set(names)
+    n_facts = spark.sql("SELECT count(*) FROM fact_orders WHERE order_date IS NOT NULL").first()[0]
+    assert spark.sql("SELECT count(*) FROM v_fact_orders").first()[0] == n_facts
+    assert J.register_gold_views(spark, lake) == names
+
+
+def test_restate_sources_uses_catalog_windows(spark, sf001, tmp_path):
+    lake = J.Lake(str(tmp_path / "lake"))
+    catalog = spark.read.parquet(os.path.join(sf001, "source_catalog.parquet"))
+    records = {"sales": spark.read.parquet(os.path.join(sf001, "order_records.parquet")),
+               "inventory": spark.read.parquet(os.path.join(sf001, "stock_records.parquet"))}
+    rebuilt = J.restate_sources(spark, lake, records, catalog, "2025-12-31")
+    assert len(rebuilt["sales"]) == 7 and len(rebuilt["inventory"]) == 2
+    written = {r[0] for r in J.read_silver(spark, lake, "sales").select("batch_date").distinct().collect()}
+    assert written <= set(rebuilt["sales"])

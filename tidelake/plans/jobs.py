@@ -39,7 +39,7 @@ from tidelake.plans.retail import (
     DIM_PRODUCT_CONSTRAINTS,
     source_spec,
 )
-from tidelake.session import use_utc
+from tidelake.session import checkpoint_root, use_utc
 
 SILVER_DDL = {
     "sales": ("record_id bigint, order_id string, customer_id string, product_id string, "
@@ -51,9 +51,14 @@ SILVER_DDL = {
 }
 FACT_DDL = ("order_id string, customer_id string, product_id string, quantity bigint, "
             "unit_price double, amount double, status string, order_date date, _date string")
+SUMMARY_DDL = ("order_date date, total_revenue double, order_count bigint, avg_order_value double, "
+               "distinct_customers bigint, _date string")
+SUMMARY_DDL_COLUMNS = [p.strip().split(" ")[0] for p in SUMMARY_DDL.split(",")]
 PRODUCT_DDL = "product_id string, sku string, name string, category string, unit_cost double, snapshot_date string"
 CUSTOMER_DDL = ("customer_id string, last_known_status string, valid_from timestamp, valid_to timestamp, "
                 "is_current boolean, snapshot_date string")
+FEATURES_DDL = ("customer_id string, total_orders bigint, total_spend double, avg_order_value double, "
+                "last_order_date date, distinct_products bigint, feature_refreshed_at timestamp")
 REGISTRY_DDL = ("owner_team string, last_refreshed_at timestamp, row_count bigint, sla_by_utc string, "
                 "description string, table_name string")
 
@@ -249,6 +254,27 @@ def merge_dim_customer(spark: SparkSession, lake: Lake, batch_date: str) -> int:
         cached.unpersist()
 
 
+def refresh_summary_dates(spark: SparkSession, lake: Lake, processing_date: str,
+                          days: int = 7) -> int:
+    """Recompute only the daily revenue rows whose order dates appear in the fact window
+    [D-days+1, D], over all facts of those dates; rows of other dates are kept as stored.
+
+    The summary is read, merged and materialized with a reliable checkpoint before it is
+    rewritten, so the write never reads the files it replaces. Returns the rows recomputed.
+    """
+    checkpoint_root(spark)
+    start = _date_minus(processing_date, days - 1)
+    facts = read_or_empty(spark, lake.gold("fact_orders"), FACT_DDL)
+    touched = facts.where(F.col("_date").between(start, processing_date)).select("order_date").distinct()
+    fresh = M.daily_revenue_summary(facts.join(touched, "order_date", "left_semi"))
+    old = read_or_empty(spark, lake.gold("daily_revenue_summary"), SUMMARY_DDL)
+    kept = old.join(touched, "order_date", "left_anti")
+    merged = kept.unionByName(fresh.select(*old.columns)).checkpoint(eager=True)
+    R.enforce(merged, DAILY_REVENUE_CONSTRAINTS)
+    overwrite_table(merged, lake.gold("daily_revenue_summary"))
+    return fresh.count()
+
+
 def refresh_metrics(spark: SparkSession, lake: Lake, as_of: str) -> dict[str, int]:
     """Recompute both metric tables from all facts; constraints are checked before each write.
     With no facts at all the old tables are kept."""
@@ -280,6 +306,69 @@ def upsert_registry(spark: SparkSession, lake: Lake, table: str, row_count: int,
     replace_partitions(row, lake.registry, ["table_name"])
 
 
+def restate_sources(spark: SparkSession, lake: Lake, records_by_source: dict[str, DataFrame],
+                    catalog: DataFrame, processing_date: str, run_id: str = "run") -> dict[str, list[str]]:
+    """Rebuild Silver for each source's restatement window ending at ``processing_date``.
+
+    The window length per source comes from the source catalog (``restatement_days``); only
+    those batch dates are rewritten. Returns the dates rebuilt per source.
+    """
+    windows = {r["source_name"]: r["restatement_days"] for r in
+               catalog.where(F.col("source_name").isin(*records_by_source))
+               .select("source_name", "restatement_days").collect()}
+    rebuilt = {}
+    for source, records in records_by_source.items():
+        n = windows.get(source)
+        if not n:
+            continue
+        dates = _dates(_date_minus(processing_date, n - 1), processing_date)
+        run_bronze_to_silver(spark, records.where(F.col("batch_date").isin(dates)), source, lake,
+                             run_id=run_id)
+        rebuilt[source] = dates
+    return rebuilt
+
+
+def register_gold_views(spark: SparkSession, lake: Lake) -> list[str]:
+    """Expose the Gold tables (current dimension snapshots) and serving views to SQL as
+    temporary views; safe to call repeatedly."""
+    names = []
+    facts = read_or_empty(spark, lake.gold("fact_orders"), FACT_DDL)
+    tables = {
+        "fact_orders": facts,
+        "daily_revenue_summary": read_or_empty(spark, lake.gold("daily_revenue_summary"), SUMMARY_DDL),
+        "customer_features": read_or_empty(spark, lake.gold("customer_features"), FEATURES_DDL),
+    }
+    for name, path, ddl in (("dim_product", lake.gold("dim_product"), PRODUCT_DDL),
+                            ("dim_customer", lake.gold("dim_customer"), CUSTOMER_DDL)):
+        snap = read_or_empty(spark, path, ddl)
+        latest = snap.select(F.max("snapshot_date")).scalar()
+        tables[name] = snap.where(F.col("snapshot_date") == latest).drop("snapshot_date")
+    for name, df in tables.items():
+        df.createOrReplaceTempView(name)
+        names.append(name)
+    views = {
+        "v_fact_orders": """
+            SELECT f.*, d.sku AS product_sku, d.name AS product_name, d.category AS product_category
+            FROM fact_orders f LEFT JOIN dim_product d ON f.product_id = d.product_id
+            WHERE f.order_date IS NOT NULL""",
+        "v_dim_customer_current": """
+            SELECT customer_id, last_known_status, valid_from FROM dim_customer WHERE is_current""",
+        "v_customer_features": """
+            SELECT c.customer_id, c.total_orders, c.total_spend, c.avg_order_value, c.last_order_date,
+                   c.distinct_products, d.last_known_status AS current_status
+            FROM customer_features c LEFT JOIN v_dim_customer_current d ON c.customer_id = d.customer_id""",
+        "v_daily_revenue_summary": """
+            SELECT order_date, total_revenue, order_count, avg_order_value, distinct_customers,
+                   avg(total_revenue) OVER (ORDER BY order_date ROWS BETWEEN 6 PRECEDING AND CURRENT ROW)
+                     AS revenue_7d_avg
+            FROM daily_revenue_summary""",
+    }
+    for name, sql in views.items():
+        spark.sql(sql).createOrReplaceTempView(name)
+        names.append(name)
+    return names
+
+
 def run_silver_to_gold(spark: SparkSession, lake: Lake, processing_date: str, as_of: str,
                        days: int = 7, run_id: str = "run") -> dict[str, int]:
     """The daily Gold job for processing date D: dimensions from day D, facts restated over the
