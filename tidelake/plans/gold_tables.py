@@ -25,15 +25,24 @@ DEFAULT_AS_OF = "2026-01-01 00:00:00"
 RESTATEMENT_DAYS = 7
 
 
-def latest_batch_date(spark: SparkSession, data_dir: str) -> Column:
-    """The newest batch date of the sales records, as a scalar subquery (no driver round trip)."""
-    return bronze(spark, data_dir, SALES).select(F.max("batch_date")).scalar()
+def latest_batch_date(spark: SparkSession, data_dir: str) -> str | None:
+    """The newest batch date of the sales records.
 
+    Resolved once (a one-column aggregate returning one value) so that the window filters built
+    from it are literals, which prune partitions and row groups at the scan; a scalar subquery
+    would only filter rows after reading them.
+    """
+    return bronze(spark, data_dir, SALES).agg(F.max("batch_date")).first()[0]
 
-def _window_bounds(d: Column | str, days: int) -> tuple[Column, Column]:
-    end = F.lit(d) if isinstance(d, str) else d
-    start = F.date_format(F.date_sub(F.to_date(end), days - 1), "yyyy-MM-dd")
-    return start, end
+
+def _window_bounds(d: str | None, days: int) -> tuple[Column, Column]:
+    """[D - days + 1, D] as yyyy-MM-dd literals (NULL bounds match nothing)."""
+    if d is None:
+        return F.lit(None).cast("string"), F.lit(None).cast("string")
+    import datetime as dt
+
+    start = (dt.date.fromisoformat(d) - dt.timedelta(days=days - 1)).isoformat()
+    return F.lit(start), F.lit(d)
 
 
 def silver_sales_between(spark: SparkSession, data_dir: str, start: Column, end: Column) -> DataFrame:

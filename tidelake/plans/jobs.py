@@ -341,8 +341,8 @@ def register_gold_views(spark: SparkSession, lake: Lake) -> list[str]:
     for name, path, ddl in (("dim_product", lake.gold("dim_product"), PRODUCT_DDL),
                             ("dim_customer", lake.gold("dim_customer"), CUSTOMER_DDL)):
         snap = read_or_empty(spark, path, ddl)
-        latest = snap.select(F.max("snapshot_date")).scalar()
-        tables[name] = snap.where(F.col("snapshot_date") == latest).drop("snapshot_date")
+        latest = snap.agg(F.max("snapshot_date")).first()[0]
+        tables[name] = snap.where(F.col("snapshot_date") == F.lit(latest)).drop("snapshot_date")
     for name, df in tables.items():
         df.createOrReplaceTempView(name)
         names.append(name)

@@ -93,8 +93,8 @@ def source_health(spark: SparkSession, data_dir: str) -> DataFrame:
     parts = []
     for spec in (SALES, INVENTORY):
         records = _t(spark, data_dir, spec.bronze_table)
-        latest = records.select(F.max("batch_date")).scalar()
-        counts = S.stage_counts(S.stages(records.where(F.col("batch_date") == latest), spec))
+        latest = records.agg(F.max("batch_date")).first()[0]
+        counts = S.stage_counts(S.stages(records.where(F.col("batch_date") == F.lit(latest)), spec))
         batch = counts.select(
             F.lit(spec.name).alias("source"), F.col("batch_date").alias("latest_batch"),
             F.col("silver_rows").alias("rows_written"),
