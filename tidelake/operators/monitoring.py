@@ -96,7 +96,7 @@ def alert_failure_rate(runs: DataFrame, as_of: str, hours: int = 1,
     recent = runs.where(in_trailing("time_generated", as_of, hours))
     agg = recent.agg(F.count(F.lit(1)).alias("total"),
                      F.count_if(F.col("status") == "Failed").alias("failed"))
-    agg = agg.withColumn("failure_rate", F.lit(100.0) * F.col("failed") / F.col("total"))
+    agg = agg.withColumn("failure_rate", F.try_divide(F.lit(100.0) * F.col("failed"), F.col("total")))
     return agg.where((F.col("total") > 0) & (F.col("failure_rate") > threshold_pct))
 
 
@@ -206,7 +206,7 @@ def kpi_summary(runs: DataFrame, outcomes: DataFrame, refresh_log: DataFrame, as
         F.count_distinct(F.when(F.col("status") == "Succeeded", F.col("run_id"))).alias("succeeded"),
         F.count_distinct(F.when(F.col("status") == "Failed", F.col("run_id"))).alias("failed"))
     q = outcomes.where(in_trailing("run_timestamp", as_of, hours)).agg(
-        (F.count_if(F.col("passed")) / F.count(F.lit(1))).cast("double").alias("dq_pass_rate"))
+        F.try_divide(F.count_if(F.col("passed")), F.count(F.lit(1))).cast("double").alias("dq_pass_rate"))
     day = (dt.datetime.fromisoformat(as_of) - dt.timedelta(microseconds=1)).date().isoformat()
     g = sla_status(refresh_log, day).agg(
         F.count(F.lit(1)).alias("gold_tables"),

@@ -198,7 +198,7 @@ def tier_attrition(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = b.unionByName(s).unionByName(g)
     bronze_n = st.bronze.select(F.count(F.lit(1))).scalar()
     return counts.select("tier", F.col("n").alias("row_count"),
-                         (F.col("n") / bronze_n).cast("double").alias("ratio"))
+                         F.try_divide(F.col("n"), bronze_n).cast("double").alias("ratio"))
 
 
 def run_summary_gold(spark: SparkSession, data_dir: str, processing_date: str | None = None,

@@ -105,7 +105,7 @@ def source_health(spark: SparkSession, data_dir: str) -> DataFrame:
                     .withColumn("source", F.lit(spec.name)))
         tables = [f"bronze_{spec.name}", f"silver_{spec.name}"]
         rate = (outcomes.where(F.col("table_name").isin(*tables))
-                .agg((F.count_if(F.col("passed")) / F.count(F.lit(1))).alias("dq_pass_rate"))
+                .agg(F.try_divide(F.count_if(F.col("passed")), F.count(F.lit(1))).alias("dq_pass_rate"))
                 .withColumn("source", F.lit(spec.name)))
         sources = records.sparkSession.range(1).select(F.lit(spec.name).alias("source"))
         parts.append(sources.join(last_run, "source", "left").join(batch, "source", "left")

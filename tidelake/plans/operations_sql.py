@@ -182,7 +182,8 @@ WITH r AS (
          count(DISTINCT run_id) FILTER (WHERE status = 'Failed') AS failed
   FROM pipeline_runs WHERE {_T} > {AS_OF} - INTERVAL 24 HOUR AND {_T} <= {AS_OF}
 ), q AS (
-  SELECT count(*) FILTER (WHERE passed) * 1.0 / count(*) AS dq_pass_rate FROM rule_outcomes
+  SELECT CASE WHEN count(*) > 0 THEN count(*) FILTER (WHERE passed) * 1.0 / count(*) END AS dq_pass_rate
+  FROM rule_outcomes
   WHERE CAST(timezone('UTC', run_timestamp) AS TIMESTAMP) > {AS_OF} - INTERVAL 24 HOUR
     AND CAST(timezone('UTC', run_timestamp) AS TIMESTAMP) <= {AS_OF}
 ), s AS ({SLA_STATUS_SQL.strip()}),

@@ -180,7 +180,7 @@ def dq_error_rate(spark: SparkSession, data_dir: str, threshold_pct: float = 5.0
             F.col("bronze_rows").alias("input_rows"),
             (F.col("bronze_rejected") + F.col("silver_rejected")).alias("rejected_rows")))
     out = parts[0].unionByName(parts[1])
-    out = out.withColumn("error_rate", F.lit(100.0) * F.col("rejected_rows") / F.col("input_rows"))
+    out = out.withColumn("error_rate", F.try_divide(F.lit(100.0) * F.col("rejected_rows"), F.col("input_rows")))
     return out.where(F.col("error_rate") > F.lit(threshold_pct))
 
 
