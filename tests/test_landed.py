@@ -3,7 +3,6 @@ import io
 import json
 import os
 
-from pyspark.sql import functions as F
 
 from tidelake.plans.retail import CUSTOMER_CSV_COLUMNS, SALES_RECORD_DDL
 from tidelake.sources import landed as L

@@ -48,10 +48,6 @@ def fact_rows(silver_sales: DataFrame) -> DataFrame:
     return facts_with_verdict(silver_sales).where(F.col("_reject").isNull()).select(*FACT_COLUMNS)
 
 
-def fact_rejects(silver_sales: DataFrame) -> DataFrame:
-    return facts_with_verdict(silver_sales).where(F.col("_reject").isNotNull())
-
-
 def product_source(silver_inventory: DataFrame) -> DataFrame:
     """Silver inventory rows that pass the Gold inventory rules, the product dimension's input."""
     return R.clean_rows(R.route(silver_inventory, INVENTORY.gold_rules))
