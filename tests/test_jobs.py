@@ -47,6 +47,15 @@ def test_bronze_to_silver_rerun_is_idempotent_and_empty_batch_clears(spark, sf00
     assert left.where(F.col("batch_date") == DAYS[1]).count() == 0
     assert left.where(F.col("batch_date") == DAYS[2]).count() > 0
 
+    # an empty batch for an explicit date clears that date and still reports its rule calls
+    nothing = records.where(F.col("batch_date") != DAYS[2])
+    out = J.run_bronze_to_silver(spark, nothing, "sales", lake, batch_date=DAYS[2])
+    assert out == {"input": 0, "rejected": 0, "warned": 0, "written": 0}
+    assert J.read_silver(spark, lake, "sales").where(F.col("batch_date") == DAYS[2]).count() == 0
+    calls = spark.read.parquet(lake.dq_results).where(F.col("batch_date") == DAYS[2]).collect()
+    assert len(calls) == len(SALES.bronze_rules) + len(SALES.silver_rules)
+    assert all(r["passed"] and r["failing_count"] == 0 for r in calls)
+
 
 @pytest.fixture(scope="module")
 def gold_lake(spark, sf001, tmp_path_factory):
@@ -77,6 +86,11 @@ def test_gold_daily_runs_equal_one_shot_build(spark, gold_lake):
         F.col("snapshot_date") == DAYS[-1])
     assert _set(customers.select(*cols)) == _set(G.dim_customer_replay(silver_sales).select(*cols))
 
+    results = spark.read.parquet(lake.dq_results)
+    gold_tables = {r[0] for r in results.where("stage = 'gold'").select("table_name").distinct().collect()}
+    assert gold_tables == {"gold_sales", "gold_inventory"}
+    assert results.where("table_name LIKE 'bronze_%'").count() > 0
+
     registry = spark.read.parquet(lake.registry)
     assert registry.count() == 5
     assert registry.where("table_name = 'fact_orders'").first()["row_count"] == len(fact_rows)

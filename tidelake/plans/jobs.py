@@ -37,6 +37,9 @@ from tidelake.plans.retail import (
     DAILY_REVENUE_CONSTRAINTS,
     DIM_CUSTOMER_CONSTRAINTS,
     DIM_PRODUCT_CONSTRAINTS,
+    FACT_ORDERS_CONSTRAINTS,
+    INVENTORY,
+    SALES,
     source_spec,
 )
 from tidelake.session import checkpoint_root, use_utc
@@ -115,9 +118,10 @@ def run_bronze_to_silver(spark: SparkSession, records: DataFrame, source: str, l
     """Validate, normalize, deduplicate and validate again; write Silver, quarantine and results.
 
     ``records`` are the source's raw records (``batch_date`` and ``record_id`` included); with
-    ``batch_date`` only that date is processed, else every date present. Each processed date's
-    Silver, quarantine and result partitions are replaced; a date whose rows are all rejected
-    ends with an empty Silver partition. Returns input, rejected, warned and written counts.
+    ``batch_date`` only that date is processed (an empty batch clears it), else every date
+    present. Each processed date's Silver, quarantine and result partitions are replaced; a date
+    whose rows are all rejected ends with an empty Silver partition. Returns input, rejected,
+    warned and written counts.
     """
     use_utc(spark)
     spec = source_spec(source)
@@ -128,10 +132,11 @@ def run_bronze_to_silver(spark: SparkSession, records: DataFrame, source: str, l
     dedup = st.deduplicated.persist(StorageLevel.MEMORY_AND_DISK)
     st = S.Stages(spec, bronze, dedup)
     try:
-        counts = S.stage_counts(st).collect()  # one row per processed date
-        dates = [r["batch_date"] for r in counts]
-        empty = [{"batch_date": r["batch_date"]} for r in counts if r["silver_rows"] == 0]
-        replace_partitions(st.silver, lake.silver(source), ["batch_date"], clear=empty)
+        counts = S.stage_counts(st).collect()  # one row per date with input rows
+        dates = sorted({r["batch_date"] for r in counts} | ({batch_date} if batch_date else set()))
+        written = {r["batch_date"] for r in counts if r["silver_rows"] > 0}
+        clear = [{"batch_date": d} for d in dates if d not in written]
+        replace_partitions(st.silver, lake.silver(source), ["batch_date"], clear=clear)
 
         rejects = S.quarantine_rows(st).withColumn("run_id", F.lit(run_id))
         present = {(r["batch_date"], r["tier"]) for r in
@@ -140,12 +145,9 @@ def run_bronze_to_silver(spark: SparkSession, records: DataFrame, source: str, l
                  for d in dates for t in ("bronze", "silver") if (d, t) not in present]
         replace_partitions(rejects, lake.quarantine, ["source", "batch_date", "tier"], clear=clear)
 
-        outcomes = (S.rule_outcomes(st, records)
-                    .select(F.concat_ws("/", F.lit(run_id), "table_name", "batch_date").alias("run_id"),
-                            "table_name", "rule_name", "severity", "passed", "failing_count",
-                            F.current_timestamp().alias("run_timestamp"),
-                            F.lit(source).alias("source"), "batch_date"))
-        replace_partitions(outcomes, lake.dq_results, ["source", "batch_date"])
+        calls = spark.createDataFrame([(d,) for d in dates], "batch_date string")
+        outcomes = _bronze_silver_outcomes(st, calls)
+        write_outcomes(outcomes, lake, source, run_id)
     finally:
         bronze.unpersist()
         dedup.unpersist()
@@ -156,6 +158,28 @@ def run_bronze_to_silver(spark: SparkSession, records: DataFrame, source: str, l
             "warned": total["warning_rows"], "written": total["silver_rows"]}
 
 
+def _bronze_silver_outcomes(st: S.Stages, calls: DataFrame) -> DataFrame:
+    spec = st.spec
+    bronze = (R.outcomes_for_groups(st.bronze, spec.bronze_rules, calls, ["batch_date"])
+              .withColumn("table_name", F.lit(f"bronze_{spec.name}")))
+    silver = (R.outcomes_for_groups(st.deduplicated, spec.silver_rules, calls, ["batch_date"])
+              .withColumn("table_name", F.lit(f"silver_{spec.name}")))
+    return R.with_passed(bronze.unionByName(silver))
+
+
+def write_outcomes(outcomes: DataFrame, lake: Lake, source: str, run_id: str) -> None:
+    """Store rule outcomes (one row per call and rule), replacing the outcomes of the same
+    source, batch dates and tables (Bronze and Silver outcomes, or Gold outcomes)."""
+    out = outcomes.select(
+        F.concat_ws("/", F.lit(run_id), "table_name", "batch_date").alias("run_id"),
+        "table_name", "rule_name", "severity", "passed", "failing_count",
+        F.current_timestamp().alias("run_timestamp"),
+        F.lit(source).alias("source"), "batch_date",
+        F.when(F.col("table_name").startswith("gold_"), F.lit("gold"))
+        .otherwise(F.lit("bronze_silver")).alias("stage"))
+    replace_partitions(out, lake.dq_results, ["source", "batch_date", "stage"])
+
+
 def read_silver(spark: SparkSession, lake: Lake, source: str) -> DataFrame:
     spec = source_spec(source)
     df = read_or_empty(spark, lake.silver(source), SILVER_DDL[source])
@@ -191,6 +215,7 @@ def restate_facts(spark: SparkSession, lake: Lake, processing_date: str, days: i
         if not per_date:
             return 0
         facts = verdict.where(F.col("_reject").isNull()).select(*G.FACT_COLUMNS)
+        R.enforce(facts, FACT_ORDERS_CONSTRAINTS)
         clear = [{"_date": d} for d in _dates(start, processing_date)
                  if d not in {r["_date"] for r in per_date if r["kept"] > 0}]
         replace_partitions(facts, lake.gold("fact_orders"), ["_date"], clear=clear)
@@ -202,6 +227,11 @@ def restate_facts(spark: SparkSession, lake: Lake, processing_date: str, days: i
         touched = [{"source": "sales", "batch_date": r["_date"], "tier": "gold"} for r in per_date
                    if r["rows"] == r["kept"]]
         replace_partitions(rejects, lake.quarantine, ["source", "batch_date", "tier"], clear=touched)
+        calls = spark.createDataFrame([(r["_date"],) for r in per_date], "batch_date string")
+        routed = G.gold_routed_sales(silver)
+        outcomes = (R.outcomes_for_groups(routed, SALES.gold_rules, calls, ["batch_date"])
+                    .withColumn("table_name", F.lit("gold_sales")))
+        write_outcomes(R.with_passed(outcomes), lake, "sales", run_id)
         return sum(r["kept"] for r in per_date)
     finally:
         verdict.unpersist()
@@ -230,12 +260,34 @@ def _write_snapshot(df: DataFrame, path: str, snapshot_date: str, constraints) -
 def merge_dim_product(spark: SparkSession, lake: Lake, batch_date: str) -> int:
     """Apply one batch date of Silver inventory to the product dimension (type 1)."""
     day = read_silver(spark, lake, "inventory").where(F.col("batch_date") == batch_date)
+    _keep_gold_inventory_outcomes(spark, lake, day, batch_date)
     prev = _previous_snapshot(spark, lake.gold("dim_product"), PRODUCT_DDL, batch_date)
     merged = scd1_merge(prev, G.product_batch(day), "product_id", ["sku", "name", "category", "unit_cost"])
     return _write_snapshot(merged.select(*G.PRODUCT_COLUMNS), lake.gold("dim_product"), batch_date,
                            DIM_PRODUCT_CONSTRAINTS)
 
 
+def _keep_gold_inventory_outcomes(spark: SparkSession, lake: Lake, day: DataFrame,
+                                  batch_date: str, run_id: str = "run") -> None:
+    """Quarantine the inventory rows the Gold rules keep out of the product dimension, and
+    store the Gold rule outcomes of the day."""
+    routed = R.route(day, INVENTORY.gold_rules).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        rejects = R.rejected_rows(routed).select(
+            F.lit("inventory").alias("source"), F.lit("gold").alias("tier"), "batch_date",
+            "record_id", F.col(R.RULE_COL).alias("rule_name"),
+            F.to_json(F.struct(*INVENTORY.silver_cols)).alias("payload"), F.lit(run_id).alias("run_id"))
+        replace_partitions(rejects, lake.quarantine, ["source", "batch_date", "tier"],
+                           clear=[{"source": "inventory", "batch_date": batch_date, "tier": "gold"}]
+                           if rejects.isEmpty() else ())
+        calls = spark.createDataFrame([(batch_date,)], "batch_date string")
+        outcomes = (R.outcomes_for_groups(routed, INVENTORY.gold_rules, calls, ["batch_date"])
+                    .withColumn("table_name", F.lit("gold_inventory")))
+        write_outcomes(R.with_passed(outcomes), lake, "inventory", run_id)
+    finally:
+        routed.unpersist()
+
+
 def merge_dim_customer(spark: SparkSession, lake: Lake, batch_date: str) -> int:
     """Apply one batch date of Silver sales to the customer dimension (type 2). Returns the
     number of current customers."""
