@@ -40,4 +40,32 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder under the checkpoint root for one run of one job."""
     root = checkpoint_root(spark).rstrip("/")
-    return f"{root}/tidelake/{purpose}/{uuid.uuid4().hex}"
\ No newline at end of file
+    return f"{root}/tidelake/{purpose}/{uuid.uuid4().hex}"
+
+def recommended_conf(input_bytes: int, total_cores: int,
+                     target_partition_bytes: int = 256 * 1024 * 1024) -> dict[str, str]:
+    """Session settings sized for a run over ``input_bytes`` on ``total_cores`` cores.
+
+    * Shuffle partitions: enough that each holds about ``target_partition_bytes`` of the
+      input (shuffled data after partial aggregation is usually smaller), and at least three
+      waves of tasks; adaptive execution then coalesces small partitions and splits skewed ones.
+    * Scan splits of the same target size, so a scan task's output fits executor memory.
+    * Skew handling for joins and rebalanced writes stays on.
+    """
+    partitions = max(3 * total_cores, -(-input_bytes // target_partition_bytes))
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.optimizeSkewsInRebalancePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes),
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
+        "spark.sql.session.timeZone": UTC,
+    }
+
+
+def apply_conf(spark: SparkSession, conf: dict[str, str]) -> None:
+    """Set runtime SQL settings on a session."""
+    for key, value in conf.items():
+        spark.conf.set(key, value)
