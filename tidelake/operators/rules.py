@@ -154,6 +154,26 @@ def outcome_counts(routed: DataFrame, rules: Sequence[Rule], group_cols: Sequenc
     return counted.select(*group_cols, F.inline(entries))
 
 
+def failure_indicators(rules: Sequence[Rule], prefix: str) -> dict[str, Column]:
+    """Per-row booleans ``<prefix><pos>``: the row fails rule ``pos`` having passed every earlier
+    ERROR rule (on a frame produced by :func:`route`). Summing them gives outcome counts."""
+    out = {}
+    for pos, rule in enumerate(rules, start=1):
+        survived = F.col(POS_COL).isNull() | (F.col(POS_COL) >= F.lit(pos))
+        out[f"{prefix}{pos}"] = survived & F.coalesce(rule.condition(), F.lit(False))
+    return out
+
+
+def outcome_rows(rules: Sequence[Rule], prefix: str) -> Column:
+    """Array of (rule_order, rule_name, severity, failing_count) structs from counted indicators."""
+    return F.array(*[
+        F.struct(F.lit(pos).alias("rule_order"), F.lit(r.name).alias("rule_name"),
+                 F.lit(r.severity).alias("severity"),
+                 F.coalesce(F.col(f"{prefix}{pos}"), F.lit(0)).cast("long").alias("failing_count"))
+        for pos, r in enumerate(rules, start=1)
+    ])
+
+
 def outcomes_for_groups(
     routed: DataFrame, rules: Sequence[Rule], groups: DataFrame, group_cols: Sequence[str]
 ) -> DataFrame:

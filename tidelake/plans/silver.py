@@ -70,22 +70,57 @@ def silver_rows(bronze_records: DataFrame, spec: SourceSpec) -> DataFrame:
     return stages(bronze_records, spec).silver
 
 
-def batch_dates(bronze_records: DataFrame) -> DataFrame:
-    """One row per batch date of the input: every date gets a validation call."""
-    return bronze_records.select("batch_date").distinct()
-
-
-def rule_outcomes(st: Stages, bronze_records: DataFrame) -> DataFrame:
+def _tier_rows(st: Stages) -> DataFrame:
+    """Bronze rows and deduplicated rows in one frame with per-rule failure indicators, so that
+    both tiers' counts come from a single aggregation per batch date."""
+    spec = st.spec
+    b_ind = R.failure_indicators(spec.bronze_rules, "_b")
+    s_ind = R.failure_indicators(spec.silver_rules, "_s")
+    bronze = st.bronze.select(
+        "batch_date", F.lit(True).alias("_is_bronze"),
+        F.col(R.POS_COL).isNotNull().alias("_rejected"), F.lit(None).cast("boolean").alias("_warned"),
+        *[c.alias(n) for n, c in b_ind.items()])
+    silver = st.deduplicated.select(
+        "batch_date", F.lit(False).alias("_is_bronze"),
+        F.col(R.POS_COL).isNotNull().alias("_rejected"),
+        (F.col(R.POS_COL).isNull() & F.col("_bronze_flags_merged").isNotNull()).alias("_warned"),
+        *[c.alias(n) for n, c in s_ind.items()])
+    return bronze.unionByName(silver, allowMissingColumns=True)
+
+
+def _tier_counts(st: Stages) -> DataFrame:
+    """Per batch date: stage counts and every rule's failing count, in one aggregation."""
+    spec = st.spec
+    rows = _tier_rows(st)
+    is_b, is_s = F.col("_is_bronze"), ~F.col("_is_bronze")
+    names = [*R.failure_indicators(spec.bronze_rules, "_b"), *R.failure_indicators(spec.silver_rules, "_s")]
+    return rows.groupBy("batch_date").agg(
+        F.count_if(is_b).alias("bronze_rows"),
+        F.count_if(is_b & F.col("_rejected")).alias("bronze_rejected"),
+        F.count_if(is_s).alias("deduplicated_rows"),
+        F.count_if(is_s & F.col("_rejected")).alias("silver_rejected"),
+        F.count_if(is_s & ~F.col("_rejected")).alias("silver_rows"),
+        F.count_if(is_s & F.coalesce(F.col("_warned"), F.lit(False))).alias("warning_rows"),
+        *[F.count_if(F.coalesce(F.col(n), F.lit(False))).alias(n) for n in names])
+
+
+def rule_outcomes(st: Stages, bronze_records: DataFrame | None = None) -> DataFrame:
     """Outcome of every rule of both tiers per batch date, passing rules and empty calls included.
 
-    Columns: table_name, batch_date, rule_order, rule_name, severity, passed, failing_count.
+    Every batch date of the input has Bronze rows, so each date gets a call of both tiers even
+    when all its rows were rejected before Silver. Columns: table_name, batch_date, rule_order,
+    rule_name, severity, passed, failing_count.
     """
-    dates = batch_dates(bronze_records)
-    bronze = (R.outcomes_for_groups(st.bronze, st.spec.bronze_rules, dates, ["batch_date"])
-              .withColumn("table_name", F.lit(f"bronze_{st.spec.name}")))
-    silver = (R.outcomes_for_groups(st.deduplicated, st.spec.silver_rules, dates, ["batch_date"])
-              .withColumn("table_name", F.lit(f"silver_{st.spec.name}")))
-    return R.with_passed(bronze.unionByName(silver))
+    spec = st.spec
+    counts = _tier_counts(st)
+    tiers = F.array(
+        F.struct(F.lit(f"bronze_{spec.name}").alias("table_name"),
+                 R.outcome_rows(spec.bronze_rules, "_b").alias("rules")),
+        F.struct(F.lit(f"silver_{spec.name}").alias("table_name"),
+                 R.outcome_rows(spec.silver_rules, "_s").alias("rules")))
+    per_tier = counts.select("batch_date", F.inline(tiers))
+    out = per_tier.select("table_name", "batch_date", F.inline("rules"))
+    return R.with_passed(out)
 
 
 def quarantine_rows(st: Stages) -> DataFrame:
@@ -109,18 +144,6 @@ def quarantine_rows(st: Stages) -> DataFrame:
 
 def stage_counts(st: Stages) -> DataFrame:
     """Per batch date: bronze_rows, bronze_rejected, deduplicated_rows, silver_rejected,
-    silver_rows, warning_rows. One aggregation per tier, joined on the date."""
-    b = st.bronze.groupBy("batch_date").agg(
-        F.count(F.lit(1)).alias("bronze_rows"),
-        F.count_if(F.col(R.POS_COL).isNotNull()).alias("bronze_rejected"))
-    s = st.deduplicated.groupBy("batch_date").agg(
-        F.count(F.lit(1)).alias("deduplicated_rows"),
-        F.count_if(F.col(R.POS_COL).isNotNull()).alias("silver_rejected"),
-        F.count_if(F.col(R.POS_COL).isNull()).alias("silver_rows"),
-        F.count_if(F.col(R.POS_COL).isNull() & F.col("_bronze_flags_merged").isNotNull())
-        .alias("warning_rows"))
-    zero = F.lit(0).cast("long")
-    return (b.join(s, "batch_date", "left")
-            .select("batch_date", "bronze_rows", "bronze_rejected",
-                    *[F.coalesce(F.col(c), zero).alias(c) for c in
-                      ("deduplicated_rows", "silver_rejected", "silver_rows", "warning_rows")]))
+    silver_rows, warning_rows, from the same single aggregation as the rule outcomes."""
+    return _tier_counts(st).select("batch_date", "bronze_rows", "bronze_rejected", "deduplicated_rows",
+                                   "silver_rejected", "silver_rows", "warning_rows")
