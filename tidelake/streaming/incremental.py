@@ -1,8 +1,9 @@
 """Incremental Bronze to Silver as a file stream.
 
-Each micro-batch (1) stores the records it received under its batch id, then (2) rebuilds every
-batch date it touched from all records received so far for that date, replacing those Silver,
-quarantine and rule-result partitions. A batch date spread over several micro-batches therefore
+Each micro-batch (1) stores the records it received under ``batch_date=D/batch_id=N`` (so a
+date's records are found by pruning, and a replayed micro-batch rewrites only its own folders),
+then (2) rebuilds every batch date it touched from all records received so far for that date,
+replacing those Silver, quarantine and rule-result partitions. A batch date spread over several micro-batches therefore
 loses nothing, and a replayed micro-batch (after a failure or restart) rewrites the same files.
 The stream checkpoint records which input files were consumed.
 """
@@ -38,8 +39,8 @@ class IncrementalSilver:
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        (batch.hint("rebalance", "batch_date").write.mode("overwrite").partitionBy("batch_date")
-         .parquet(f"{self.received}/batch_id={batch_id}"))
+        received = batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
+        replace_partitions(received, self.received, ["batch_date", "batch_id"])
         touched = [r["batch_date"] for r in batch.select("batch_date").distinct().collect()]
         if not touched:
             return
@@ -52,7 +53,7 @@ class IncrementalSilver:
         replace_partitions(silver, self.silver, ["batch_date"], clear=clear)
         q = S.quarantine_rows(st)
         replace_partitions(q, self.quarantine, ["source", "batch_date", "tier"])
-        outcomes = S.rule_outcomes(st, records)
+        outcomes = S.rule_outcomes(st)
         replace_partitions(outcomes, self.results, ["batch_date"])
 
     def start(self, stream: DataFrame, available_now: bool = True) -> StreamingQuery:
@@ -73,8 +74,7 @@ class IncrementalSilver:
 
 
 def _received_schema(batch: DataFrame):
+    """Schema of the received-records store: the batch's columns plus the micro-batch id."""
     from pyspark.sql.types import LongType, StructField, StructType
 
-    fields = [f for f in batch.schema.fields if f.name != "batch_date"]
-    return StructType([*fields, StructField("batch_id", LongType()),
-                       *[f for f in batch.schema.fields if f.name == "batch_date"]])
+    return StructType([*batch.schema.fields, StructField("batch_id", LongType())])
