@@ -30,7 +30,7 @@ class Stages:
         """Clean Silver rows with their accumulated warning flags."""
         cols = [*self.spec.silver_cols]
         return (R.clean_rows(self.deduplicated)
-                .select(*cols, F.col("_bronze_flags_merged").alias("dq_flags")))
+                .select(*cols, F.col("_all_flags").alias("dq_flags")))
 
     @property
     def bronze_rejects(self) -> DataFrame:
@@ -62,7 +62,7 @@ def stages(bronze_records: DataFrame, spec: SourceSpec) -> Stages:
                  .select(*spec.silver_cols, F.col(R.FLAGS_COL).alias("_bronze_flags")))
     latest = deduplicate(normalize(survivors, spec), spec)
     silver_routed = R.route(latest, spec.silver_rules, prior_flags="_bronze_flags")
-    silver_routed = silver_routed.withColumnRenamed(R.FLAGS_COL, "_bronze_flags_merged")
+    silver_routed = silver_routed.withColumnRenamed(R.FLAGS_COL, "_all_flags")
     return Stages(spec, routed, silver_routed)
 
 
@@ -83,7 +83,7 @@ def _tier_rows(st: Stages) -> DataFrame:
     silver = st.deduplicated.select(
         "batch_date", F.lit(False).alias("_is_bronze"),
         F.col(R.POS_COL).isNotNull().alias("_rejected"),
-        (F.col(R.POS_COL).isNull() & F.col("_bronze_flags_merged").isNotNull()).alias("_warned"),
+        (F.col(R.POS_COL).isNull() & F.col("_all_flags").isNotNull()).alias("_warned"),
         *[c.alias(n) for n, c in s_ind.items()])
     return bronze.unionByName(silver, allowMissingColumns=True)
 
