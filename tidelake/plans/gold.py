@@ -32,7 +32,7 @@ def fact_projection(silver_rows: DataFrame, *keep: str) -> DataFrame:
         utc_date("order_date").alias("order_date"), F.col("batch_date").alias("_date"), *keep)
 
 
-def facts_with_verdict(silver_sales: DataFrame) -> DataFrame:
+def facts_with_reject_reason(silver_sales: DataFrame) -> DataFrame:
     """Fact rows plus ``_reject``: the Gold rule or table constraint that keeps the row out.
 
     Gold rules see Silver values; constraints see the projected fact row.
@@ -45,7 +45,7 @@ def facts_with_verdict(silver_sales: DataFrame) -> DataFrame:
 
 def fact_rows(silver_sales: DataFrame) -> DataFrame:
     """Order facts: Silver rows passing the Gold rules and every fact constraint."""
-    return facts_with_verdict(silver_sales).where(F.col("_reject").isNull()).select(*FACT_COLUMNS)
+    return facts_with_reject_reason(silver_sales).where(F.col("_reject").isNull()).select(*FACT_COLUMNS)
 
 
 def product_source(silver_inventory: DataFrame) -> DataFrame:

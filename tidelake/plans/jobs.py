@@ -207,19 +207,19 @@ def restate_facts(spark: SparkSession, lake: Lake, processing_date: str, days: i
     start = _date_minus(processing_date, days - 1)
     silver = read_silver(spark, lake, "sales").where(
         F.col("batch_date").between(start, processing_date))
-    verdict = G.facts_with_verdict(silver).persist(StorageLevel.MEMORY_AND_DISK)
+    judged = G.facts_with_reject_reason(silver).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        per_date = verdict.groupBy("_date").agg(
+        per_date = judged.groupBy("_date").agg(
             F.count_if(F.col("_reject").isNull()).alias("kept"),
             F.count(F.lit(1)).alias("rows")).collect()
         if not per_date:
             return 0
-        facts = verdict.where(F.col("_reject").isNull()).select(*G.FACT_COLUMNS)
+        facts = judged.where(F.col("_reject").isNull()).select(*G.FACT_COLUMNS)
         R.enforce(facts, FACT_ORDERS_CONSTRAINTS)
         clear = [{"_date": d} for d in _dates(start, processing_date)
                  if d not in {r["_date"] for r in per_date if r["kept"] > 0}]
         replace_partitions(facts, lake.gold("fact_orders"), ["_date"], clear=clear)
-        rejects = verdict.where(F.col("_reject").isNotNull()).select(
+        rejects = judged.where(F.col("_reject").isNotNull()).select(
             F.lit("sales").alias("source"), F.lit("gold").alias("tier"),
             F.col("_date").alias("batch_date"), "record_id",
             F.col("_reject").alias("rule_name"),
@@ -234,7 +234,7 @@ def restate_facts(spark: SparkSession, lake: Lake, processing_date: str, days: i
         write_outcomes(R.with_passed(outcomes), lake, "sales", run_id)
         return sum(r["kept"] for r in per_date)
     finally:
-        verdict.unpersist()
+        judged.unpersist()
 
 
 def _previous_snapshot(spark: SparkSession, path: str, ddl: str, before: str) -> DataFrame | None:
