@@ -84,3 +84,29 @@ FROM lists
 UNION ALL
 SELECT call_id, source, batch_date, request_seq, 0, CAST(val AS VARCHAR), next_cursor
 FROM v WHERE val IS NOT NULL AND json_type(val) NOT IN ('ARRAY', 'NULL')"""
+
+_CSV_FIELD = '(?:"(?:[^"]|"")*"|(?:[^,"][^,]*)?)'
+
+
+def _unquote(tok: str) -> str:
+    return (f"CASE WHEN starts_with({tok}, '\"') "
+            f"THEN replace(substring({tok}, 2, length({tok}) - 2), '\"\"', '\"') "
+            f"WHEN {tok} <> '' THEN {tok} END")
+
+
+_CSV_COLS = ["customer_id", "first_name", "last_name", "email", "tier", "region", "signup_date",
+             "ingested_at"]
+
+BRONZE_CSV_SCAN_CUSTOMERS_SQL = f"""
+WITH l AS (
+  SELECT line_id, batch_date, file_name, value, regexp_replace(value, '\\r$', '') AS body
+  FROM landed_lines WHERE source = 'customers' AND line_no > 1
+), t AS (
+  SELECT *, regexp_extract_all(',' || body, ',({_CSV_FIELD})', 1) AS tok,
+         regexp_full_match(body, '{_CSV_FIELD}(?:,{_CSV_FIELD})*') AS wellformed
+  FROM l WHERE body <> ''
+), c AS (SELECT *, wellformed AND len(tok) = {len(_CSV_COLS)} AS ok FROM t)
+SELECT line_id,
+       {', '.join(f"CASE WHEN ok THEN {_unquote(f'tok[{i + 1}]')} END AS {c}" for i, c in enumerate(_CSV_COLS))},
+       CASE WHEN NOT ok THEN value END AS corrupt_record, batch_date, file_name
+FROM c"""
