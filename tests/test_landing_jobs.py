@@ -56,3 +56,22 @@ def test_quarantine_sink_writes_nothing_for_no_rejects(spark, sf001, tmp_path):
     assert spark.read.parquet(root).count() == n
     keys = q.select("source", "record_id")
     assert keys.distinct().count() == n
+
+
+def test_file_lines_land_without_gathering(spark, sf001, tmp_path):
+    from tidelake.sources.landed import file_sizes
+
+    lines = spark.read.parquet(os.path.join(sf001, "landed_lines.parquet"))
+    files = {r["file_name"]: r for r in landing.file_drop_land(spark, sf001).collect()}
+    sizes = {r["file_name"]: (r["line_count"], r["byte_length"]) for r in file_sizes(lines).collect()}
+    assert sizes == {k: (v["line_count"], v["byte_length"]) for k, v in files.items()}
+    root = str(tmp_path / "files")
+    per_source = LJ.land_file_lines(lines, root)
+    assert sum(per_source.values()) == len(files)
+    name, want = next(iter(files.items()))
+    row = want
+    folder = os.path.join(root, f"source={row['source']}", f"batch_date={row['batch_date']}",
+                          "file=" + name.replace("/", "%2F"))
+    parts = sorted(f for f in os.listdir(folder) if f.startswith("part-"))
+    data = b"".join(open(os.path.join(folder, p), "rb").read() for p in parts)
+    assert data.endswith(b"\n") and data[:-1] == bytes(row["content"])

@@ -27,6 +27,21 @@ def land_files(files: DataFrame, root: str) -> dict[str, int]:
         cached.unpersist()
 
 
+def land_file_lines(lines: DataFrame, root: str) -> dict[str, int]:
+    """Land every dropped file from its lines without gathering any file in one task (see
+    ``sources.landed.write_file_lines``). Returns files landed per source."""
+    from tidelake.sources.landed import write_file_lines
+
+    cached = lines.select("source", "batch_date", "file_name", "line_no", "value").persist(
+        StorageLevel.MEMORY_AND_DISK)
+    try:
+        write_file_lines(cached, root)
+        per_source = cached.groupBy("source").agg(F.count_distinct("file_name").alias("files"))
+        return {r["source"]: r["files"] for r in per_source.collect()}
+    finally:
+        cached.unpersist()
+
+
 def write_quarantine(rejects: DataFrame, root: str) -> int:
     """Store rejected rows under ``root/source=S/batch_date=D/tier=T/``, replacing those
     partitions; an empty reject set writes nothing. Returns the number of rows written."""
