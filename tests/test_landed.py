@@ -123,3 +123,25 @@ def test_assemble_files_round_trip(spark, tmp_path):
     assert bytes(out["f1.json"]["content"]) == "first é\nsecond\n".encode()
     assert out["f1.json"]["line_count"] == 3 and out["f1.json"]["byte_length"] == len("first é\nsecond\n".encode())
     assert bytes(out["f2.json"]["content"]) == b"only"
+
+
+def test_read_file_drop_and_csv_files(spark, tmp_path):
+    from tidelake.plans.retail import CUSTOMER_CSV_COLUMNS as COLS
+
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    header = ",".join(COLS)
+    # made-up customer rows for the test
+    body = [header, 'C1,Ann,"O""Hara",a@x.example,gold,north,2025-01-01,2025-01-02T00:00:00',
+            "C2,Bo,Lee,,UNKNOWN,west,2025-01-01,2025-01-02T00:00:00,extra"]
+    (inbox / "customers-1.csv").write_bytes("\r\n".join(body).encode())
+    (inbox / "empty.csv").write_bytes(b"")
+    files = {r["file_name"]: r for r in L.read_file_drop(spark, str(inbox), "customers", "2025-01-02").collect()}
+    assert files["customers-1.csv"]["line_count"] == 3
+    assert bytes(files["customers-1.csv"]["content"]) == "\r\n".join(body).encode()
+    # the binary file source does not list zero-byte files
+    assert set(files) == {"customers-1.csv"}
+    rows = L.read_csv_files(spark, str(inbox / "customers-1.csv"), COLS).collect()
+    assert len(rows) == 2
+    good = [r for r in rows if r["corrupt_record"] is None]
+    assert len(good) == 1 and good[0]["last_name"] == 'O"Hara' and good[0]["ingested_at"] == "2025-01-02T00:00:00"
