@@ -136,12 +136,15 @@ def test_read_file_drop_and_csv_files(spark, tmp_path):
             "C2,Bo,Lee,,UNKNOWN,west,2025-01-01,2025-01-02T00:00:00,extra"]
     (inbox / "customers-1.csv").write_bytes("\r\n".join(body).encode())
     (inbox / "empty.csv").write_bytes(b"")
+    (inbox / "ended.csv").write_bytes(b"a\nb\n")
     files = {r["file_name"]: r for r in L.read_file_drop(spark, str(inbox), "customers", "2025-01-02").collect()}
     assert files["customers-1.csv"]["line_count"] == 3
     assert bytes(files["customers-1.csv"]["content"]) == "\r\n".join(body).encode()
     # the binary file source does not list zero-byte files
-    assert set(files) == {"customers-1.csv"}
+    assert set(files) == {"customers-1.csv", "ended.csv"}
+    assert files["ended.csv"]["line_count"] == 2
     rows = L.read_csv_files(spark, str(inbox / "customers-1.csv"), COLS).collect()
+
     assert len(rows) == 2
     good = [r for r in rows if r["corrupt_record"] is None]
     assert len(good) == 1 and good[0]["last_name"] == 'O"Hara' and good[0]["ingested_at"] == "2025-01-02T00:00:00"
