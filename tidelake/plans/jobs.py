@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from tidelake.operators import metrics as M
 from tidelake.operators import rules as R
 from tidelake.operators.scd import check_effective_time, scd1_merge, scd2_merge
-from tidelake.operators.sinks import overwrite_table, replace_partitions
+from tidelake.operators.sinks import overwrite_table, replace_partitions, run_concurrently
 from tidelake.plans import gold as G
 from tidelake.plans import silver as S
 from tidelake.plans.retail import (
@@ -135,19 +135,24 @@ def run_bronze_to_silver(spark: SparkSession, records: DataFrame, source: str, l
         counts = S.stage_counts(st).collect()  # one row per date with input rows
         dates = sorted({r["batch_date"] for r in counts} | ({batch_date} if batch_date else set()))
         written = {r["batch_date"] for r in counts if r["silver_rows"] > 0}
-        clear = [{"batch_date": d} for d in dates if d not in written]
-        replace_partitions(st.silver, lake.silver(source), ["batch_date"], clear=clear)
-
-        rejects = S.quarantine_rows(st).withColumn("run_id", F.lit(run_id))
-        present = {(r["batch_date"], r["tier"]) for r in
-                   rejects.select("batch_date", "tier").distinct().collect()}
-        clear = [{"source": source, "batch_date": d, "tier": t}
-                 for d in dates for t in ("bronze", "silver") if (d, t) not in present]
-        replace_partitions(rejects, lake.quarantine, ["source", "batch_date", "tier"], clear=clear)
-
-        calls = spark.createDataFrame([(d,) for d in dates], "batch_date string")
-        outcomes = _bronze_silver_outcomes(st, calls)
-        write_outcomes(outcomes, lake, source, run_id)
+
+        def write_silver() -> None:
+            clear = [{"batch_date": d} for d in dates if d not in written]
+            replace_partitions(st.silver, lake.silver(source), ["batch_date"], clear=clear)
+
+        def write_rejects() -> None:
+            rejects = S.quarantine_rows(st).withColumn("run_id", F.lit(run_id))
+            present = {(r["batch_date"], r["tier"]) for r in
+                       rejects.select("batch_date", "tier").distinct().collect()}
+            clear = [{"source": source, "batch_date": d, "tier": t}
+                     for d in dates for t in ("bronze", "silver") if (d, t) not in present]
+            replace_partitions(rejects, lake.quarantine, ["source", "batch_date", "tier"], clear=clear)
+
+        def write_results() -> None:
+            calls = spark.createDataFrame([(d,) for d in dates], "batch_date string")
+            write_outcomes(_bronze_silver_outcomes(st, calls), lake, source, run_id)
+
+        run_concurrently(write_silver, write_rejects, write_results)
     finally:
         bronze.unpersist()
         dedup.unpersist()

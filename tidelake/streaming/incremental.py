@@ -10,11 +10,12 @@ The stream checkpoint records which input files were consumed.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tidelake.operators.sinks import replace_partitions
+from tidelake.operators.sinks import replace_partitions, run_concurrently
 from tidelake.plans import silver as S
 from tidelake.plans.retail import SALES, SourceSpec
 
@@ -47,14 +48,21 @@ class IncrementalSilver:
         records = (spark.read.schema(_received_schema(batch)).parquet(self.received)
                    .where(F.col("batch_date").isin(touched)).drop("batch_id"))
         st = S.stages(records, self.spec)
-        silver = st.silver
-        written = [r["batch_date"] for r in silver.select("batch_date").distinct().collect()]
-        clear = [{"batch_date": d} for d in touched if d not in written]
-        replace_partitions(silver, self.silver, ["batch_date"], clear=clear)
-        q = S.quarantine_rows(st)
-        replace_partitions(q, self.quarantine, ["source", "batch_date", "tier"])
-        outcomes = S.rule_outcomes(st)
-        replace_partitions(outcomes, self.results, ["batch_date"])
+        bronze = st.bronze.persist(StorageLevel.MEMORY_AND_DISK)
+        dedup = st.deduplicated.persist(StorageLevel.MEMORY_AND_DISK)
+        st = S.Stages(self.spec, bronze, dedup)
+        try:
+            silver = st.silver
+            written = [r["batch_date"] for r in silver.select("batch_date").distinct().collect()]
+            clear = [{"batch_date": d} for d in touched if d not in written]
+            run_concurrently(
+                lambda: replace_partitions(silver, self.silver, ["batch_date"], clear=clear),
+                lambda: replace_partitions(S.quarantine_rows(st), self.quarantine,
+                                           ["source", "batch_date", "tier"]),
+                lambda: replace_partitions(S.rule_outcomes(st), self.results, ["batch_date"]))
+        finally:
+            bronze.unpersist()
+            dedup.unpersist()
 
     def start(self, stream: DataFrame, available_now: bool = True) -> StreamingQuery:
         writer = (stream.writeStream.foreachBatch(self.process_batch)
