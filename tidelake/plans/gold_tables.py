@@ -221,3 +221,13 @@ def run_summary_gold(spark: SparkSession, data_dir: str, processing_date: str |
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def dim_customer_as_of(spark: SparkSession, data_dir: str,
+                       as_of: str = "2025-07-01 00:00:00") -> DataFrame:
+    """The customer dimension as it stood at ``as_of``: each customer's version whose half-open
+    validity [valid_from, valid_to) contains the instant; customers first seen later are absent."""
+    t = F.to_timestamp(F.lit(as_of))
+    dim = dim_customer_scd2(spark, data_dir)
+    return (dim.where((F.col("valid_from") <= t) & (t < F.col("valid_to")))
+            .select("customer_id", "last_known_status", "valid_from", "valid_to"))

@@ -247,3 +247,9 @@ UNION ALL SELECT 'fact_orders', (SELECT count(*) FROM fact_orders, d
     WHERE _date BETWEEN strftime(CAST(d.d AS DATE) - INTERVAL 6 DAY, '%Y-%m-%d') AND d.d)
 UNION ALL SELECT 'daily_revenue_summary', (SELECT count(DISTINCT order_date) FROM fact_orders)
 UNION ALL SELECT 'customer_features', (SELECT count(DISTINCT customer_id) FROM fact_orders)"""
+
+DIM_CUSTOMER_AS_OF_SQL = f"""
+WITH {SALES_SILVER.strip()},
+{CUSTOMERS.strip()}
+SELECT customer_id, last_known_status, valid_from, valid_to FROM dim_customer
+WHERE valid_from <= TIMESTAMP '2025-07-01 00:00:00' AND TIMESTAMP '2025-07-01 00:00:00' < valid_to"""
