@@ -139,19 +139,11 @@ def outcome_counts(routed: DataFrame, rules: Sequence[Rule], group_cols: Sequenc
     rule: ``*group_cols, rule_order, rule_name, severity, failing_count``. Groups come from the
     rows present; use :func:`outcomes_for_groups` to report groups with no rows.
     """
-    aggs = []
-    for pos, rule in enumerate(rules, start=1):
-        survived = F.col(POS_COL).isNull() | (F.col(POS_COL) >= F.lit(pos))
-        aggs.append(F.count_if(survived & F.coalesce(rule.condition(), F.lit(False))).alias(f"_n{pos}"))
-    if not aggs:
+    if not rules:
         raise ValueError("no rules to count")
-    counted = routed.groupBy(*group_cols).agg(*aggs)
-    entries = F.array(*[
-        F.struct(F.lit(pos).alias("rule_order"), F.lit(r.name).alias("rule_name"),
-                 F.lit(r.severity).alias("severity"), F.col(f"_n{pos}").alias("failing_count"))
-        for pos, r in enumerate(rules, start=1)
-    ])
-    return counted.select(*group_cols, F.inline(entries))
+    indicators = failure_indicators(rules, "_n")
+    counted = routed.groupBy(*group_cols).agg(*[F.count_if(c).alias(n) for n, c in indicators.items()])
+    return counted.select(*group_cols, F.inline(outcome_rows(rules, "_n")))
 
 
 def failure_indicators(rules: Sequence[Rule], prefix: str) -> dict[str, Column]:
