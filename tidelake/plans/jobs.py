@@ -356,11 +356,20 @@ def refresh_metrics(spark: SparkSession, lake: Lake, as_of: str) -> dict[str, in
 def upsert_registry(spark: SparkSession, lake: Lake, table: str, row_count: int,
                     refreshed_at: str, description: str | None = None) -> None:
     """Replace one table's registry row; other tables' rows stay."""
-    owner, sla = GOLD_TABLES.get(table, ("unknown", None))
-    row = spark.createDataFrame(
-        [(owner, dt.datetime.fromisoformat(refreshed_at), int(row_count), sla,
-          description or f"Gold table {table}", table)], REGISTRY_DDL)
-    replace_partitions(row, lake.registry, ["table_name"])
+    upsert_registry_rows(spark, lake, {table: row_count}, refreshed_at,
+                         {table: description} if description else None)
+
+
+def upsert_registry_rows(spark: SparkSession, lake: Lake, row_counts: dict[str, int],
+                         refreshed_at: str, descriptions: dict[str, str] | None = None) -> None:
+    """Replace the registry rows of the given tables in one write; other tables' rows stay."""
+    stamp = dt.datetime.fromisoformat(refreshed_at)
+    rows = []
+    for table, n in row_counts.items():
+        owner, sla = GOLD_TABLES.get(table, ("unknown", None))
+        text = (descriptions or {}).get(table) or f"Gold table {table}"
+        rows.append((owner, stamp, int(n), sla, text, table))
+    replace_partitions(spark.createDataFrame(rows, REGISTRY_DDL), lake.registry, ["table_name"])
 
 
 def restate_sources(spark: SparkSession, lake: Lake, records_by_source: dict[str, DataFrame],
@@ -438,8 +447,7 @@ def run_silver_to_gold(spark: SparkSession, lake: Lake, processing_date: str, as
     }
     summary.update(refresh_metrics(spark, lake, as_of))
     fact_size = read_or_empty(spark, lake.gold("fact_orders"), FACT_DDL).count()
-    for table, n in summary.items():
-        size = fact_size if table == "fact_orders" else n
-        upsert_registry(spark, lake, table, size, as_of)
+    sizes = {t: (fact_size if t == "fact_orders" else n) for t, n in summary.items()}
+    upsert_registry_rows(spark, lake, sizes, as_of)
     return summary
 
