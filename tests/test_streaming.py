@@ -52,3 +52,18 @@ def test_arrivals_count_late_rows_once_across_restarts(spark, sf001, tmp_path):
     q = counter.start(stream_folder(spark, f"{landing}/*", ops.schema))
     q.awaitTermination()
     assert _set(counter.current(spark)) == _set(arrivals(ops).select("source", "hour", "writes", "bytes"))
+
+
+def test_replayed_micro_batch_changes_nothing(spark, sf001, tmp_path):
+    records = (spark.read.parquet(os.path.join(sf001, "order_records.parquet"))
+               .where(F.col("batch_date").isin(DAYS)))
+    first, second = records.where(F.col("record_id") % 2 == 0), records.where(F.col("record_id") % 2 == 1)
+    job = IncrementalSilver(str(tmp_path / "job"))
+    job.process_batch(first, 0)
+    job.process_batch(second, 1)
+    before = _set(job.read_silver(spark))
+    job.process_batch(second, 1)  # the same micro-batch delivered again after a failure
+    assert _set(job.read_silver(spark)) == before
+    assert spark.read.parquet(job.received).count() == records.count()
+    want = S.silver_rows(records, SALES).select(*job.read_silver(spark).columns)
+    assert before == _set(want)

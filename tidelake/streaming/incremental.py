@@ -40,13 +40,23 @@ class IncrementalSilver:
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        received = batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
-        replace_partitions(received, self.received, ["batch_date", "batch_id"])
-        touched = [r["batch_date"] for r in batch.select("batch_date").distinct().collect()]
-        if not touched:
-            return
-        records = (spark.read.schema(_received_schema(batch)).parquet(self.received)
-                   .where(F.col("batch_date").isin(touched)).drop("batch_id"))
+        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            touched = [r["batch_date"] for r in batch.select("batch_date").distinct().collect()]
+            if not touched:
+                return
+            # rows received by earlier micro-batches for the touched dates; this micro-batch's own
+            # id is excluded, so a replay after a failure never counts its rows twice
+            earlier = (_read_received(spark, self.received, batch.schema)
+                       .where(F.col("batch_date").isin(touched) & (F.col("batch_id") != batch_id))
+                       .drop("batch_id").select(*batch.columns))
+            records = earlier.unionByName(batch)
+            self._rebuild(spark, records, batch, batch_id, touched)
+        finally:
+            batch.unpersist()
+
+    def _rebuild(self, spark: SparkSession, records: DataFrame, batch: DataFrame, batch_id: int,
+                 touched: list[str]) -> None:
         st = S.stages(records, self.spec)
         bronze = st.bronze.persist(StorageLevel.MEMORY_AND_DISK)
         dedup = st.deduplicated.persist(StorageLevel.MEMORY_AND_DISK)
@@ -55,7 +65,9 @@ class IncrementalSilver:
             silver = st.silver
             written = [r["batch_date"] for r in silver.select("batch_date").distinct().collect()]
             clear = [{"batch_date": d} for d in touched if d not in written]
+            received = batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
             run_concurrently(
+                lambda: replace_partitions(received, self.received, ["batch_date", "batch_id"]),
                 lambda: replace_partitions(silver, self.silver, ["batch_date"], clear=clear),
                 lambda: replace_partitions(S.quarantine_rows(st), self.quarantine,
                                            ["source", "batch_date", "tier"]),
@@ -81,8 +93,15 @@ class IncrementalSilver:
             return spark.createDataFrame([], SILVER_SALES_DDL).select(*ordered)
 
 
-def _received_schema(batch: DataFrame):
-    """Schema of the received-records store: the batch's columns plus the micro-batch id."""
+def _read_received(spark: SparkSession, path: str, batch_schema) -> DataFrame:
+    """The received-records store (the batch's columns plus the micro-batch id), or an empty
+    frame before anything was stored."""
     from pyspark.sql.types import LongType, StructField, StructType
 
-    return StructType([*batch.schema.fields, StructField("batch_id", LongType())])
+    schema = StructType([*batch_schema.fields, StructField("batch_id", LongType())])
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except Exception as exc:
+        if "PATH_NOT_FOUND" not in str(exc):
+            raise
+        return spark.createDataFrame([], schema)
