@@ -440,11 +440,13 @@ def run_silver_to_gold(spark: SparkSession, lake: Lake, processing_date: str, as
     """The daily Gold job for processing date D: dimensions from day D, facts restated over the
     trailing window, metrics over all facts, and registry rows with table sizes."""
     use_utc(spark)
-    summary = {
-        "dim_product": merge_dim_product(spark, lake, processing_date),
-        "dim_customer": merge_dim_customer(spark, lake, processing_date),
-        "fact_orders": restate_facts(spark, lake, processing_date, days, run_id),
-    }
+    # independent outputs (distinct tables, or distinct partitions of the shared quarantine and
+    # results tables, each written through its own staging folder) run as concurrent jobs
+    products, customers, facts = run_concurrently(
+        lambda: merge_dim_product(spark, lake, processing_date),
+        lambda: merge_dim_customer(spark, lake, processing_date),
+        lambda: restate_facts(spark, lake, processing_date, days, run_id))
+    summary = {"dim_product": products, "dim_customer": customers, "fact_orders": facts}
     summary.update(refresh_metrics(spark, lake, as_of))
     fact_size = read_or_empty(spark, lake.gold("fact_orders"), FACT_DDL).count()
     sizes = {t: (fact_size if t == "fact_orders" else n) for t, n in summary.items()}
