@@ -334,23 +334,24 @@ def refresh_summary_dates(spark: SparkSession, lake: Lake, processing_date: str,
 
 def refresh_metrics(spark: SparkSession, lake: Lake, as_of: str) -> dict[str, int]:
     """Recompute both metric tables from all facts; constraints are checked before each write.
-    With no facts at all the old tables are kept."""
+    With no facts at all the old tables are kept. The two tables are built as concurrent jobs."""
     facts = read_or_empty(spark, lake.gold("fact_orders"), FACT_DDL)
-    out = {}
-    for name, df, constraints in (
-        ("daily_revenue_summary", M.daily_revenue_summary(facts), DAILY_REVENUE_CONSTRAINTS),
-        ("customer_features", M.customer_features(facts, as_of), CUSTOMER_FEATURES_CONSTRAINTS),
-    ):
+
+    def refresh(name: str, df: DataFrame, constraints) -> int:
         cached = df.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             n = cached.count()
             if n:
                 R.enforce(cached, constraints)
                 overwrite_table(cached, lake.gold(name))
-            out[name] = n
+            return n
         finally:
             cached.unpersist()
-    return out
+
+    summary, features = run_concurrently(
+        lambda: refresh("daily_revenue_summary", M.daily_revenue_summary(facts), DAILY_REVENUE_CONSTRAINTS),
+        lambda: refresh("customer_features", M.customer_features(facts, as_of), CUSTOMER_FEATURES_CONSTRAINTS))
+    return {"daily_revenue_summary": summary, "customer_features": features}
 
 
 def upsert_registry(spark: SparkSession, lake: Lake, table: str, row_count: int,
