@@ -17,6 +17,7 @@ WRITE_OPERATIONS = ("PutBlob", "PutBlock")
 
 
 def ts(value: str) -> Column:
+    """A UTC timestamp literal from text."""
     return F.to_timestamp(F.lit(value))
 
 

@@ -41,6 +41,7 @@ class Rule:
             raise ValueError(f"severity must be ERROR or WARNING, got {self.severity!r}")
 
     def condition(self) -> Column:
+        """The failing condition as a Column."""
         return F.expr(self.fails)
 
 
@@ -125,10 +126,12 @@ def route(df: DataFrame, rules: Sequence[Rule], prior_flags: str | None = None)
 
 
 def clean_rows(routed: DataFrame) -> DataFrame:
+    """Rows that passed every ERROR rule."""
     return routed.where(F.col(POS_COL).isNull())
 
 
 def rejected_rows(routed: DataFrame) -> DataFrame:
+    """Rows rejected by an ERROR rule."""
     return routed.where(F.col(POS_COL).isNotNull())
 
 
@@ -186,6 +189,7 @@ def outcomes_for_groups(
 
 
 def with_passed(outcomes: DataFrame) -> DataFrame:
+    """Add ``passed``: the rule had no failing row in that call."""
     return outcomes.withColumn("passed", F.col("failing_count") == 0)
 
 

@@ -77,6 +77,8 @@ GOLD_TABLES = {
 
 @dataclass(frozen=True)
 class Lake:
+    """Paths of the lake tables under one root URI (local, HDFS or object store)."""
+
     root: str
 
     def path(self, *parts: str) -> str:
@@ -186,6 +188,7 @@ def write_outcomes(outcomes: DataFrame, lake: Lake, source: str, run_id: str) ->
 
 
 def read_silver(spark: SparkSession, lake: Lake, source: str) -> DataFrame:
+    """Silver rows of one source as stored by the daily job, with a declared schema."""
     spec = source_spec(source)
     df = read_or_empty(spark, lake.silver(source), SILVER_DDL[source])
     return df.select(*spec.silver_cols, "dq_flags")

@@ -34,6 +34,8 @@ CUSTOMER_CSV_COLUMNS = (
 
 @dataclass(frozen=True)
 class SourceSpec:
+    """Everything the generic jobs need to process one source."""
+
     name: str
     bronze_table: str
     record_ddl: str
@@ -49,6 +51,7 @@ class SourceSpec:
 
     @property
     def record_cols(self) -> tuple[str, ...]:
+        """Column names of the raw record schema, in order."""
         return tuple(part.strip().split(" ")[0] for part in self.record_ddl.split(","))
 
 

@@ -21,6 +21,8 @@ from tidelake.plans.retail import SourceSpec
 
 @dataclass(frozen=True)
 class Stages:
+    """The lazy funnel of one source: routed Bronze rows and routed deduplicated rows."""
+
     spec: SourceSpec
     bronze: DataFrame        # every input row, routed by the Bronze rules
     deduplicated: DataFrame  # latest normalized version per (batch_date, key), routed by Silver rules
@@ -42,6 +44,7 @@ class Stages:
 
 
 def normalize(df: DataFrame, spec: SourceSpec) -> DataFrame:
+    """Trim, fold case and parse times as the source's spec asks."""
     return normalize_columns(df, spec.trim_cols, spec.lower_cols, spec.time_cols)
 
 
@@ -67,6 +70,7 @@ def stages(bronze_records: DataFrame, spec: SourceSpec) -> Stages:
 
 
 def silver_rows(bronze_records: DataFrame, spec: SourceSpec) -> DataFrame:
+    """Clean Silver rows of the given raw records."""
     return stages(bronze_records, spec).silver
 
 

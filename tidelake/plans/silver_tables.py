@@ -18,23 +18,28 @@ from tidelake.sources.tables import read_table
 
 
 def bronze(spark: SparkSession, data_dir: str, spec: SourceSpec) -> DataFrame:
+    """The raw records of a source from the data folder (session pinned to UTC)."""
     use_utc(spark)
     return read_table(spark, data_dir, spec.bronze_table)
 
 
 def sales_stages(spark: SparkSession, data_dir: str) -> S.Stages:
+    """The Bronze-to-Silver funnel of the sales records."""
     return S.stages(bronze(spark, data_dir, SALES), SALES)
 
 
 def inventory_stages(spark: SparkSession, data_dir: str) -> S.Stages:
+    """The Bronze-to-Silver funnel of the stock records."""
     return S.stages(bronze(spark, data_dir, INVENTORY), INVENTORY)
 
 
 def silver_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver sales over every batch date."""
     return sales_stages(spark, data_dir).silver
 
 
 def silver_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver inventory over every batch date."""
     return inventory_stages(spark, data_dir).silver
 
 
@@ -137,10 +142,12 @@ def quarantine_sink(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sales_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rejected sales rows of both tiers."""
     return S.quarantine_rows(sales_stages(spark, data_dir))
 
 
 def inventory_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rejected stock rows of both tiers."""
     return S.quarantine_rows(inventory_stages(spark, data_dir))
 
 

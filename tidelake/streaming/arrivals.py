@@ -31,6 +31,8 @@ def arrivals(storage_ops: DataFrame) -> DataFrame:
 
 
 class ArrivalCounter:
+    """Paths and stream of the arrival counting job: stored totals and checkpoint."""
+
     def __init__(self, root: str):
         self.root = root.rstrip("/")
         self.versions = f"{self.root}/versions"
@@ -40,6 +42,7 @@ class ArrivalCounter:
         batch.write.mode("overwrite").parquet(f"{self.versions}/batch_id={batch_id}")
 
     def start(self, storage_stream: DataFrame, available_now: bool = True) -> StreamingQuery:
+        """Start the stateful count over a storage-log stream (run to completion by default)."""
         writer = (arrivals(storage_stream).writeStream.outputMode("update")
                   .foreachBatch(self._store).option("checkpointLocation", self.checkpoint))
         writer = writer.trigger(availableNow=True) if available_now else writer

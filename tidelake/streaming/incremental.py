@@ -39,6 +39,7 @@ class IncrementalSilver:
         self.checkpoint = f"{self.root}/_checkpoint"
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
+        """Store one micro-batch and rebuild every batch date it touched."""
         spark = batch.sparkSession
         batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
@@ -77,12 +78,14 @@ class IncrementalSilver:
             dedup.unpersist()
 
     def start(self, stream: DataFrame, available_now: bool = True) -> StreamingQuery:
+        """Start the stream over raw records (run to completion by default)."""
         writer = (stream.writeStream.foreachBatch(self.process_batch)
                   .option("checkpointLocation", self.checkpoint))
         writer = writer.trigger(availableNow=True) if available_now else writer
         return writer.start()
 
     def read_silver(self, spark: SparkSession) -> DataFrame:
+        """The Silver table built so far, in the Silver column order."""
         cols = [p.strip().split(" ")[0] for p in SILVER_SALES_DDL.split(",")]
         ordered = [c for c in cols if c not in ("dq_flags", "batch_date")] + ["batch_date", "dq_flags"]
         try:
