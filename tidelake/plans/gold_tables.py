@@ -189,16 +189,21 @@ def check_constraints_gold_tables(spark: SparkSession, data_dir: str,
 
 
 def tier_attrition(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sales rows at Bronze, Silver and Gold, and the share of Bronze rows reaching each tier."""
+    """Sales rows at Bronze, Silver and Gold, and the share of Bronze rows reaching each tier.
+
+    Silver and Gold are counted in one aggregation over the Silver rows and their Gold verdicts.
+    """
     st = S.stages(bronze(spark, data_dir, SALES), SALES)
-    b = st.bronze.agg(F.count(F.lit(1)).alias("n")).withColumn("tier", F.lit("bronze"))
-    silver = st.silver
-    s = silver.agg(F.count(F.lit(1)).alias("n")).withColumn("tier", F.lit("silver"))
-    g = G.fact_rows(silver).agg(F.count(F.lit(1)).alias("n")).withColumn("tier", F.lit("gold"))
-    counts = b.unionByName(s).unionByName(g)
-    bronze_n = st.bronze.select(F.count(F.lit(1))).scalar()
-    return counts.select("tier", F.col("n").alias("row_count"),
-                         F.try_divide(F.col("n"), bronze_n).cast("double").alias("ratio"))
+    b = st.bronze.agg(F.count(F.lit(1)).alias("bronze"))
+    sg = G.facts_with_reject_reason(st.silver).agg(
+        F.count(F.lit(1)).alias("silver"), F.count_if(F.col("_reject").isNull()).alias("gold"))
+    counts = (b.unionByName(sg, allowMissingColumns=True)
+              .agg(*[F.max(c).alias(c) for c in ("bronze", "silver", "gold")]))
+    tiers = F.array(*[F.struct(F.lit(t).alias("tier"), F.col(t).alias("row_count")) for t in
+                      ("bronze", "silver", "gold")])
+    rows = counts.select(F.col("bronze").alias("_bronze"), F.inline(tiers))
+    return rows.select("tier", F.col("row_count").cast("long"),
+                       F.try_divide(F.col("row_count"), F.col("_bronze")).cast("double").alias("ratio"))
 
 
 def run_summary_gold(spark: SparkSession, data_dir: str, processing_date: str | None = None,
