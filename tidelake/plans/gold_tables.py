@@ -77,22 +77,30 @@ def check_constraints_fact_orders(spark: SparkSession, data_dir: str) -> DataFra
         "constraint_name", "violations", "ok")
 
 
+def _gold_outcomes(routed: DataFrame, records: DataFrame, rules) -> DataFrame:
+    """Outcome of each Gold rule per batch date of the raw records, in one aggregation: the
+    records contribute their dates (a date whose rows all left earlier still gets its call)."""
+    ind = R.failure_indicators(rules, "_g")
+    rows = routed.select("batch_date", *[c.alias(n) for n, c in ind.items()]).unionByName(
+        records.select("batch_date"), allowMissingColumns=True)
+    counts = rows.groupBy("batch_date").agg(
+        *[F.count_if(F.coalesce(F.col(n), F.lit(False))).alias(n) for n in ind])
+    out = R.with_passed(counts.select("batch_date", F.inline(R.outcome_rows(rules, "_g"))))
+    return out.select("batch_date", "rule_name", "severity", "passed", "failing_count")
+
+
 def dq_results_gold_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gold rule outcomes over Silver sales per batch date."""
-    silver = silver_sales(spark, data_dir)
-    routed = G.gold_routed_sales(silver)
-    dates = bronze(spark, data_dir, SALES).select("batch_date").distinct()
-    out = R.with_passed(R.outcomes_for_groups(routed, SALES.gold_rules, dates, ["batch_date"]))
-    return out.select("batch_date", "rule_name", "severity", "passed", "failing_count")
+    records = bronze(spark, data_dir, SALES)
+    routed = G.gold_routed_sales(S.silver_rows(records, SALES))
+    return _gold_outcomes(routed, records, SALES.gold_rules)
 
 
 def dq_results_gold_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gold rule outcomes over Silver inventory per batch date."""
-    silver = silver_inventory(spark, data_dir)
-    routed = R.route(silver, INVENTORY.gold_rules)
-    dates = bronze(spark, data_dir, INVENTORY).select("batch_date").distinct()
-    out = R.with_passed(R.outcomes_for_groups(routed, INVENTORY.gold_rules, dates, ["batch_date"]))
-    return out.select("batch_date", "rule_name", "severity", "passed", "failing_count")
+    records = bronze(spark, data_dir, INVENTORY)
+    routed = R.route(S.silver_rows(records, INVENTORY), INVENTORY.gold_rules)
+    return _gold_outcomes(routed, records, INVENTORY.gold_rules)
 
 
 # --- dimensions -----------------------------------------------------------------------------
