@@ -19,14 +19,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
-from tidelake.llm.words import Words, slices
+from tidelake.llm.words import TokenRows, Words, slices
 from tidelake.sources.tables import read_table
 
 UNDETERMINED = "und"
 SAMPLE_PER_LANGUAGE = 2_000
 MOST_WORDS = 100_000
 LONGEST_GRAM = 4
-WORDS_KEPT = 1_000_000
 
 _LETTERS = regex.compile(r"\p{L}+")
 
@@ -97,26 +96,7 @@ class LanguageModel:
         return scores
 
 
-class _Scores:
-    """Scores of the tokens a worker has met, kept between tasks."""
-
-    def __init__(self) -> None:
-        self.key, self.tokens = "", {}
-
-    def of(self, model: LanguageModel, words: Words) -> tuple[np.ndarray, np.ndarray]:
-        if self.key != model.key or len(self.tokens) > WORDS_KEPT:
-            self.key, self.tokens = model.key, {}
-        kinds, first, which = np.unique(words.hashes, return_index=True, return_inverse=True)
-        rows = []
-        for key, at in zip(kinds.tolist(), first.tolist()):
-            row = self.tokens.get(key)
-            if row is None:
-                row = self.tokens[key] = model.score_token(words.text_of(at)).tobytes()
-            rows.append(row)
-        return np.frombuffer(b"".join(rows), np.float32).reshape(len(rows), len(model.languages) + 1), which
-
-
-_SCORES = _Scores()
+_TOKENS = TokenRows()
 
 
 def identify(docs: DataFrame, labelled: DataFrame, names: tuple[str, str] = ("lang_pred", "score")) -> DataFrame:
@@ -135,7 +115,9 @@ def identify(docs: DataFrame, labelled: DataFrame, names: tuple[str, str] = ("la
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             words = Words(batch.column("text"), positions=True)
-            table, which = _SCORES.of(shared.value, words)
+            model = shared.value
+            rows, which = _TOKENS.of(model.key, words, model.score_token)
+            table = np.frombuffer(b"".join(rows), np.float32).reshape(len(rows), len(languages))
             sums = np.zeros((batch.num_rows, table.shape[1]))
             owner = np.repeat(np.arange(batch.num_rows), words.counts())
             for i in range(table.shape[1]):

@@ -6,7 +6,7 @@ case. All texts of an Arrow batch are hashed together by numpy, straight from th
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -118,3 +118,26 @@ def slices(batches: Iterator[pa.RecordBatch], column: str, most_bytes: int = 4 <
         for a, b in zip(edges, edges[1:]):
             if b > a:
                 yield batch.slice(a, b - a)
+
+
+class TokenRows:
+    """What a model says about each distinct token, computed once per worker and kept between tasks."""
+
+    MOST_TOKENS = 1_000_000
+
+    def __init__(self) -> None:
+        self.key, self.tokens = "", {}
+
+    def of(self, key: str, words: Words, describe: Callable[[str], np.ndarray]) -> tuple[list[bytes], np.ndarray]:
+        """One encoded row per distinct token of ``words``, and the row number of every token. ``key``
+        names the model; another one starts afresh, as does a full store."""
+        if self.key != key or len(self.tokens) > self.MOST_TOKENS:
+            self.key, self.tokens = key, {}
+        kinds, first, which = np.unique(words.hashes, return_index=True, return_inverse=True)
+        rows = []
+        for token, at in zip(kinds.tolist(), first.tolist()):
+            row = self.tokens.get(token)
+            if row is None:
+                row = self.tokens[token] = describe(words.text_of(at)).tobytes()
+            rows.append(row)
+        return rows, which
