@@ -96,9 +96,13 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
 
 
 def without_exact_copies(docs: DataFrame) -> DataFrame:
-    """The documents that stay, with all their columns."""
-    kept = exact_duplicates(docs).where("kept").withColumnRenamed("text_sha256", "_digest")
-    return rows_of(docs.withColumn("_digest", text_digest(F.col("text"))), kept, ["doc_id", "_digest"])
+    """The documents that stay, with all their columns. Of rows that repeat both doc_id and text one stays."""
+    keys = ["doc_id", "_digest"]
+    kept = stored(exact_duplicates(docs).where("kept").withColumnRenamed("text_sha256", "_digest"), "kept")
+    rows = rows_of(docs.withColumn("_digest", text_digest(F.col("text"))), kept, keys)
+    if kept.groupBy(*keys).count().where("count > 1").limit(1).count():
+        rows = rows.dropDuplicates(keys)
+    return rows.drop("_digest")
 
 
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -32,8 +32,7 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 def rows_of(docs: DataFrame, kept: DataFrame, keys: list[str]) -> DataFrame:
-    """The rows of ``docs`` whose ``keys`` occur in ``kept``; NULL keys match NULL keys, and rows
-    that repeat all keys stay once. ``keys`` that start with an underscore are dropped."""
+    """The rows of ``docs`` whose ``keys`` occur in ``kept``; NULL keys match NULL keys."""
     wanted = kept.select(*[kept[k].alias(f"_wanted_{i}") for i, k in enumerate(keys)])
     match = [docs[k].eqNullSafe(wanted[f"_wanted_{i}"]) for i, k in enumerate(keys)]
-    return docs.join(wanted, match, "left_semi").dropDuplicates(keys).drop(*[k for k in keys if k[0] == "_"])
+    return docs.join(wanted, match, "left_semi")
