@@ -26,7 +26,7 @@ FILTER_BYTES = 1 << 25
 BITS_PER_ENTRY = 10
 PROBES = 5
 COMMON_WORDS = 1 << 18
-TOKENS_AT_ONCE = 1 << 22
+TOKENS_AT_ONCE = 1 << 21
 PAIR_SHARES = (0.01, 0.5, 0.9)
 
 _END = np.uint64(0xA5A5F00D12345677)
@@ -131,11 +131,11 @@ def word_rows(merged: DataFrame) -> DataFrame:
 class Model:
     """What every worker holds: the filter, the corpus totals and the exact counts of common words."""
 
-    def __init__(self, total: int, distinct: int, common: list, filled: list, segments: int) -> None:
+    def __init__(self, total: int, distinct: int, common: pa.Table, filled: list, segments: int) -> None:
         self.total, self.distinct, self.segments = total, distinct, segments
-        keys = np.array([r["token"] for r in common], dtype=np.int64).view(np.uint64)
+        keys = common["token"].to_numpy().view(np.uint64)
         order = np.argsort(keys)
-        self.common, self.common_counts = keys[order], np.array([r["n"] for r in common], dtype=np.int64)[order]
+        self.common, self.common_counts = keys[order], common["n"].to_numpy()[order]
         self.segment_bits = FILTER_BYTES * 8 // segments // 8 * 8
         self.filter = np.zeros(segments * self.segment_bits // 8, dtype=np.uint8)
         for r in filled:
@@ -182,7 +182,7 @@ def learn(texts: DataFrame) -> tuple[Model, DataFrame]:
     merged = stored(merge_counts(count_ngrams(texts, segments), segments), "ngrams")
     words = stored(word_rows(merged), "word_counts")
     totals = words.agg(F.sum("n").alias("total"), F.count("*").alias("distinct")).first()
-    common = words.orderBy(F.desc("n"), "token").limit(COMMON_WORDS).collect()
+    common = words.orderBy(F.desc("n"), "token").limit(COMMON_WORDS).toArrow()
     filled = merged.select("segment", "bits").collect()
     return Model(totals["total"] or 0, totals["distinct"], common, filled, segments), words
 
