@@ -130,3 +130,29 @@ def test_restate_sources_uses_catalog_windows(spark, sf001, tmp_path):
     assert len(rebuilt["sales"]) == 7 and len(rebuilt["inventory"]) == 2
     written = {r[0] for r in J.read_silver(spark, lake, "sales").select("batch_date").distinct().collect()}
     assert written <= set(rebuilt["sales"])
+
+
+def test_late_dimension_batches_are_refused(spark, sf001, tmp_path):
+    lake = J.Lake(str(tmp_path / "lake"))
+    J.run_bronze_to_silver(spark, _records(spark, sf001, "order_records"), "sales", lake)
+    J.run_bronze_to_silver(spark, _records(spark, sf001, "stock_records"), "inventory", lake)
+    for merge in (J.merge_dim_customer, J.merge_dim_product):
+        merge(spark, lake, DAYS[2])
+        merge(spark, lake, DAYS[2])
+        with pytest.raises(ValueError):
+            merge(spark, lake, DAYS[1])
+
+
+def test_registry_times_do_not_depend_on_the_zone_of_the_process(spark, tmp_path, monkeypatch):
+    import time
+
+    lake = J.Lake(str(tmp_path / "lake"))
+    monkeypatch.setenv("TZ", "America/New_York")
+    time.tzset()
+    try:
+        J.upsert_registry(spark, lake, "fact_orders", 1, "2025-03-01 06:00:00")
+        stored = spark.read.parquet(lake.registry).select(F.col("last_refreshed_at").cast("string")).first()[0]
+    finally:
+        monkeypatch.undo()
+        time.tzset()
+    assert stored == "2025-03-01 06:00:00"

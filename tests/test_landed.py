@@ -140,11 +140,34 @@ def test_read_file_drop_and_csv_files(spark, tmp_path):
     files = {r["file_name"]: r for r in L.read_file_drop(spark, str(inbox), "customers", "2025-01-02").collect()}
     assert files["customers-1.csv"]["line_count"] == 3
     assert bytes(files["customers-1.csv"]["content"]) == "\r\n".join(body).encode()
-    # the binary file source does not list zero-byte files
-    assert set(files) == {"customers-1.csv", "ended.csv"}
+    assert set(files) == {"customers-1.csv", "ended.csv", "empty.csv"}
+    assert bytes(files["empty.csv"]["content"]) == b"" and files["empty.csv"]["line_count"] == 0
     assert files["ended.csv"]["line_count"] == 2
     rows = L.read_csv_files(spark, str(inbox / "customers-1.csv"), COLS).collect()
 
     assert len(rows) == 2
     good = [r for r in rows if r["corrupt_record"] is None]
     assert len(good) == 1 and good[0]["last_name"] == 'O"Hara' and good[0]["ingested_at"] == "2025-01-02T00:00:00"
+
+
+def test_text_after_a_json_value_makes_the_line_corrupt(spark):
+    # made-up lines with deliberate damage after the first value
+    good = ['{"a": "x"}', ' {"a": "y"} ', '[{"a": "1"}, {"a": "2"}]']
+    bad = ['{"a": "x"} trailing junk', '{"a": "x"} {"a": "y"}', '[{"a": "1"}] x', '{"a": "x"}] x', '{"a": "x"}} x']
+    lines = spark.createDataFrame([(v,) for v in good + bad], "value string")
+    rows = L.parse_json_records(lines, "a string").collect()
+    assert sorted(r["a"] for r in rows if r["corrupt_record"] is None) == ["1", "2", "x", "y"]
+    assert sorted(r["corrupt_record"] for r in rows if r["corrupt_record"] is not None) == sorted(bad)
+
+
+def test_csv_takes_long_quoted_fields(spark):
+    long, quotes = "x, y " * 10_000, '""' * 10_000
+    lines = spark.createDataFrame([(f'1,"{long}"',), (f'2,"{quotes}"',)], "value string")
+    rows = {r["id"]: r["text"] for r in L.parse_csv_records(lines, ["id", "text"]).collect()}
+    assert rows == {"1": long, "2": '"' * 10_000}
+
+
+def test_file_drop_keeps_bytes_that_are_not_utf8(spark, tmp_path):
+    (tmp_path / "latin").write_bytes(b"caf\xe9\n\xff\x00")
+    row = L.read_file_drop(spark, str(tmp_path), "partner", "2025-01-02").first()
+    assert bytes(row["content"]) == b"caf\xe9\n\xff\x00" and row["line_count"] == 2

@@ -1,5 +1,7 @@
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from tidelake.operators import monitoring as O
 
 AS_OF = "2026-01-01 00:00:00"
@@ -94,3 +96,12 @@ def test_registry_freshness_and_sla(spark):
     assert fresh == {"a": "OK", "b": "OK", "c": "STALE", "e": "OK"}
     sla = {r["table_name"]: r["status"] for r in O.sla_status(df, "2025-12-31").collect()}
     assert sla == {"a": "MET", "b": "LATE", "c": "MISSED", "e": "NO_SLA"}
+
+
+def test_latest_write_without_ready_by_time_means_no_sla(spark):
+    from tidelake.operators.monitoring import sla_status
+
+    log = spark.createDataFrame(
+        [("t", "2025-12-31 05:00:00", "06:00"), ("t", "2025-12-31 07:00:00", None)],
+        "table_name string, at string, sla_by_utc string").withColumn("last_refreshed_at", F.to_timestamp("at"))
+    assert [r["status"] for r in sla_status(log, "2025-12-31").collect()] == ["NO_SLA"]

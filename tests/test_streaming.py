@@ -67,3 +67,25 @@ def test_replayed_micro_batch_changes_nothing(spark, sf001, tmp_path):
     assert spark.read.parquet(job.received).count() == records.count()
     want = S.silver_rows(records, SALES).select(*job.read_silver(spark).columns)
     assert before == _set(want)
+
+
+def test_tables_stored_as_folders_stream_like_single_files(spark, sf001, tmp_path):
+    from tidelake.plans.streams import streaming_bronze_arrivals
+
+    ops = spark.read.parquet(os.path.join(sf001, "storage_ops.parquet"))
+    ops.repartition(3).write.parquet(str(tmp_path / "storage_ops.parquet"))
+    want = _set(streaming_bronze_arrivals(spark, sf001))
+    assert want and _set(streaming_bronze_arrivals(spark, str(tmp_path))) == want
+
+
+def test_a_corrected_order_leaves_quarantine(spark, sf001, tmp_path):
+    records = spark.read.parquet(os.path.join(sf001, "order_records.parquet"))
+    good = S.silver_rows(records, SALES).limit(1).select("record_id")
+    row = records.join(good, "record_id").select(*records.columns)
+    job = IncrementalSilver(str(tmp_path / "job"))
+    # made-up correction: the first delivery has no order id, the second one is complete
+    job.process_batch(row.withColumn("order_id", F.lit(None).cast("string")), 0)
+    assert spark.read.parquet(job.quarantine).count() == 1
+    job._rebuild(spark, row, row, 1, [row.first()["batch_date"]])
+    assert spark.read.schema("record_id long").parquet(job.quarantine).count() == 0
+    assert job.read_silver(spark).count() == 1

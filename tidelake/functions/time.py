@@ -6,10 +6,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # ISO 8601 forms accepted as times: a date (midnight), or a date and time joined by 'T' or a
-# space, seconds and fraction optional, then optionally 'Z' or a numeric offset.
+# space, seconds and fraction optional, then optionally 'Z' or a numeric offset of hours or hours and minutes.
 ISO_8601_PATTERN = (
     r"^\d{4}-\d{2}-\d{2}"
-    r"([T ]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d{2}:?\d{2})?)?$"
+    r"([T ]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d{2}(:?\d{2})?)?)?\z"
 )
 
 

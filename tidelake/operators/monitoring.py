@@ -175,10 +175,10 @@ def sla_status(refresh_log: DataFrame, day: str) -> DataFrame:
     upto_end = F.col("last_refreshed_at") < end
     per_table = refresh_log.groupBy("table_name").agg(
         F.max(F.when(in_day, F.col("last_refreshed_at"))).alias("refreshed_at"),
-        F.max_by(F.when(upto_end, F.col("sla_by_utc")),
+        F.max_by(F.when(upto_end, F.struct("sla_by_utc")),
                  F.when(upto_end, F.col("last_refreshed_at"))).alias("_sla_then"),
-        F.max_by(F.col("sla_by_utc"), F.col("last_refreshed_at")).alias("_sla_latest"))
-    sla = F.coalesce(F.col("_sla_then"), F.col("_sla_latest"))
+        F.max_by(F.struct("sla_by_utc"), F.col("last_refreshed_at")).alias("_sla_latest"))
+    sla = F.coalesce(F.col("_sla_then"), F.col("_sla_latest"))["sla_by_utc"]
     deadline = F.try_to_timestamp(F.concat(F.lit(day + " "), sla), F.lit("yyyy-MM-dd HH:mm"))
     return per_table.select(
         "table_name", "refreshed_at", deadline.alias("deadline")).withColumn(

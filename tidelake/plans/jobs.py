@@ -246,7 +246,12 @@ def restate_facts(spark: SparkSession, lake: Lake, processing_date: str, days: i
 
 
 def _previous_snapshot(spark: SparkSession, path: str, ddl: str, before: str) -> DataFrame | None:
+    """The newest dimension snapshot before a day. Days come in order: with a later snapshot in place,
+    an earlier day would never reach it, so it is refused."""
     table = read_or_empty(spark, path, ddl)
+    newest = table.select(F.max("snapshot_date")).first()[0]
+    if newest is not None and newest > before:
+        raise ValueError(f"batch {before} is older than the newest snapshot {newest} of {path}")
     earlier = table.where(F.col("snapshot_date") < before)
     latest = earlier.select(F.max("snapshot_date")).first()[0]
     if latest is None:
@@ -368,6 +373,7 @@ def upsert_registry_rows(spark: SparkSession, lake: Lake, row_counts: dict[str,
                          refreshed_at: str, descriptions: dict[str, str] | None = None) -> None:
     """Replace the registry rows of the given tables in one write; other tables' rows stay."""
     stamp = dt.datetime.fromisoformat(refreshed_at)
+    stamp = stamp if stamp.tzinfo else stamp.replace(tzinfo=dt.timezone.utc)
     rows = []
     for table, n in row_counts.items():
         owner, sla = GOLD_TABLES.get(table, ("unknown", None))

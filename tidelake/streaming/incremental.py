@@ -66,12 +66,16 @@ class IncrementalSilver:
             silver = st.silver
             written = [r["batch_date"] for r in silver.select("batch_date").distinct().collect()]
             clear = [{"batch_date": d} for d in touched if d not in written]
+            rejects = S.quarantine_rows(st)
+            rejected = {(r["batch_date"], r["tier"]) for r in rejects.select("batch_date", "tier").distinct().collect()}
+            emptied = [{"source": self.spec.name, "batch_date": d, "tier": t}
+                       for d in touched for t in ("bronze", "silver") if (d, t) not in rejected]
             received = batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
             run_concurrently(
                 lambda: replace_partitions(received, self.received, ["batch_date", "batch_id"]),
                 lambda: replace_partitions(silver, self.silver, ["batch_date"], clear=clear),
-                lambda: replace_partitions(S.quarantine_rows(st), self.quarantine,
-                                           ["source", "batch_date", "tier"]),
+                lambda: replace_partitions(rejects, self.quarantine, ["source", "batch_date", "tier"],
+                                           clear=emptied),
                 lambda: replace_partitions(S.rule_outcomes(st), self.results, ["batch_date"]))
         finally:
             bronze.unpersist()
