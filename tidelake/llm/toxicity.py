@@ -159,9 +159,10 @@ def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     known = labels.where("toxic IS NOT NULL").select("doc_id", F.col("toxic").cast("int").alias("toxic")).dropDuplicates(["doc_id"])
     n = known.count()
     chance = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) / F.lit(float(1 << 20))
-    sample = docs.select("doc_id", "text").join(known.where(chance * n < SAMPLE_DOCS), "doc_id")
+    chosen = F.broadcast(known.where(chance * n < SAMPLE_DOCS))
+    sample = docs.select("doc_id", "text").join(chosen, "doc_id")
     grammar = Grammar(learned_insults(sample))
-    rows = count_clauses(sample, grammar).join(known, "doc_id").select("clauses", "toxic").collect()
+    rows = count_clauses(sample, grammar).join(chosen, "doc_id").select("clauses", "toxic").collect()
     clauses = np.array([r["clauses"] for r in rows], dtype=float).reshape(-1, len(KINDS))
     weights = fit_weights(clauses, np.array([r["toxic"] for r in rows], dtype=float))
     evidence = sum((F.log1p(F.get("clauses", F.lit(i))) * float(w) for i, w in enumerate(weights[:-1])), F.lit(float(weights[-1])))
