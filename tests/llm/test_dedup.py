@@ -1,4 +1,5 @@
 import hashlib
+import random
 import re
 from itertools import combinations
 
@@ -6,6 +7,7 @@ import numpy as np
 
 from tests.llm.samples import SCHEMA, documents, words
 from tidelake.llm import fuse_filter
+from tidelake.llm.components import components
 from tidelake.llm.exact_dedup import exact_duplicates, without_exact_copies
 from tidelake.llm.near_dedup import near_duplicates, without_near_copies
 from tidelake.llm.vector_dedup import link_vectors
@@ -84,3 +86,13 @@ def test_vector_links_match_brute_force(spark):
     want = smallest_reachable([r[0] for r in rows], links)
     assert {(r["vec_id"], r["n_links"], r["component_id"], r["kept"]) for r in got} == \
         {(i, sum(i in x for x in links), want[i], want[i] == i) for i in want}
+
+
+def test_components_match_a_search_of_the_graph(spark):
+    rng = random.Random(3)
+    edges = [(rng.randrange(120), rng.randrange(120)) for _ in range(70)]
+    edges += [(200 + i, 201 + i) for i in range(40)] + [(300, 300 + i) for i in range(30)] + [edges[0], (7, 7)]
+    nodes = {n for a, b in edges if a != b for n in (a, b)}
+    found = dict(components(spark.createDataFrame(edges, "a long, b long")).collect())
+    assert found == smallest_reachable(nodes, [(a, b) for a, b in edges if a != b])
+    assert components(spark.createDataFrame([], "a long, b long")).collect() == []

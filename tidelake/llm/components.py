@@ -17,6 +17,7 @@ def components(edges: DataFrame) -> DataFrame:
     """
     linked = stored(edges.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
                     .distinct(), "edges")
+    known = _fingerprint(linked)
     while True:
         both = linked.unionByName(linked.select(F.col("b").alias("a"), F.col("a").alias("b")))
         large = both.join(_smallest(both), "a").where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b"))
@@ -24,9 +25,9 @@ def components(edges: DataFrame) -> DataFrame:
         small = large.join(least, "a").where("b != least").select(F.col("b").alias("a"), F.col("least").alias("b")) \
             .unionByName(least.select("a", F.col("least").alias("b")))
         following = stored(small.where("a != b").distinct(), "edges")
-        changed = following.exceptAll(linked).limit(1).count() or linked.exceptAll(following).limit(1).count()
+        before, known = known, _fingerprint(following)
         linked = following
-        if not changed:
+        if known == before:
             roots = linked.select(F.col("b").alias("node")).distinct()
             return linked.select(F.col("a").alias("node"), F.col("b").alias("component")) \
                 .unionByName(roots.withColumn("component", F.col("node")))
@@ -34,3 +35,8 @@ def components(edges: DataFrame) -> DataFrame:
 
 def _smallest(edges: DataFrame) -> DataFrame:
     return edges.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("least"))
+
+
+def _fingerprint(edges: DataFrame) -> tuple:
+    """Number of edges and sum of their hashes: equal for equal tables, without joining the two."""
+    return tuple(edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(20,0)"))).first())
