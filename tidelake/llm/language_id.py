@@ -9,7 +9,7 @@ prediction reads every whole text.
 from __future__ import annotations
 
 import uuid
-from collections import Counter, defaultdict
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -53,39 +53,38 @@ class LanguageModel:
         self.key = uuid.uuid4().hex
         self.languages = sorted({r["lang"] for r in counted})
         place = {lang: i for i, lang in enumerate(self.languages)}
-        words: dict[str, np.ndarray] = defaultdict(lambda: np.zeros(len(place)))
-        grams: dict[str, np.ndarray] = defaultdict(lambda: np.zeros(len(place)))
+        words: dict[str, list[int]] = defaultdict(lambda: [0] * len(place))
+        grams: list[dict[str, list[int]]] = [defaultdict(lambda: [0] * len(place)) for _ in range(LONGEST_GRAM)]
         for r in counted:
-            words[r["word"]][place[r["lang"]]] += r["n"]
+            at = place[r["lang"]]
+            words[r["word"]][at] += r["n"]
             marked = f" {r['word']} "
-            for size in range(1, LONGEST_GRAM + 1):
-                for gram, times in Counter(marked[i:i + size] for i in range(len(marked) - size + 1)).items():
-                    grams[gram][place[r["lang"]]] += times
-        self.words, self.grams = self._logs(words), {}
-        for size in range(1, LONGEST_GRAM + 1):
-            self.grams |= self._logs({g: v for g, v in grams.items() if len(g) == size})
-
-    @staticmethod
-    def _logs(counts: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
-        if not counts:
-            return {}
-        table = np.array(list(counts.values())) + 0.5
+            for size, known in enumerate(grams, start=1):
+                for i in range(len(marked) - size + 1):
+                    known[marked[i:i + size]][at] += 1
+        logs = [self._logs(words), *[self._logs(known) / size for size, known in enumerate(grams, start=1)]]
+        self.logs = np.concatenate(logs).astype(np.float32)
+        self.words = {word: row for row, word in enumerate(words)}
+        self.grams = {gram: row for row, gram in enumerate((g for known in grams for g in known), start=len(words))}
+
+    def _logs(self, counts: dict[str, list[int]]) -> np.ndarray:
+        table = np.array(list(counts.values()), dtype=float).reshape(len(counts), len(self.languages)) + 0.5
         logs = np.log(table / table.sum(axis=0))
-        return dict(zip(counts, (logs - logs.mean(axis=1, keepdims=True)).astype(np.float32)))
+        return logs - logs.sum(axis=1, keepdims=True) / max(1, len(self.languages))
 
     def score_word(self, word: str) -> np.ndarray:
         """Evidence of one run of letters for each language."""
         known = self.words.get(word)
         if known is not None:
-            return known
-        marked, total = f" {word} ", np.zeros(len(self.languages), dtype=np.float32)
+            return self.logs[known]
+        marked, rows = f" {word} ", []
         for at in range(len(marked)):
-            for size in range(min(LONGEST_GRAM, len(marked) - at), 0, -1):
-                gram = self.grams.get(marked[at:at + size])
-                if gram is not None:
-                    total += gram / size
+            for end in range(min(at + LONGEST_GRAM, len(marked)), at, -1):
+                row = self.grams.get(marked[at:end])
+                if row is not None:
+                    rows.append(row)
                     break
-        return total / len(word) ** 0.5
+        return np.add.reduce(self.logs[rows], axis=0) / np.float32(len(word) ** 0.5)
 
     def score_token(self, token: str) -> np.ndarray:
         """Evidence for each language, then 1 if the token has a letter."""
