@@ -112,7 +112,8 @@ def sketches(docs: DataFrame) -> DataFrame:
 
 
 def confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """The pairs (a, b) whose full shingle sets reach the similarity."""
+    """Links between parts: ``part_a`` and ``part_b`` of the pairs (a, b) whose full shingle sets reach the
+    similarity, as a and b."""
 
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
@@ -124,19 +125,23 @@ def confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
                     sides.append((shingle_sets(batch.column(f"text_{side}").take(pa.array(first))), which))
                 (left, i), (right, j) = sides
                 linked = np.array([similar(left[x], right[y]) for x, y in zip(i, j)], dtype=bool)
-                yield pa.record_batch({s: batch.column(s) for s in "ab"}).filter(pa.array(linked))
+                yield pa.record_batch({s: batch.column(f"part_{s}") for s in "ab"}).filter(pa.array(linked))
 
     first = texts.select(F.col("node").alias("a"), F.col("text").alias("text_a"))
     second = texts.select(F.col("node").alias("b"), F.col("text").alias("text_b"))
-    return pairs.join(second, "b").join(first, "a").select("a", "b", "text_a", "text_b").mapInArrow(check, "a long, b long")
+    return pairs.join(second, "b").join(first, "a").select("a", "b", "part_a", "part_b", "text_a", "text_b") \
+        .mapInArrow(check, "a long, b long")
 
 
 def _pairs(outside: DataFrame) -> DataFrame:
     """Members and hubs that may match by their sizes and by the bits of their signatures."""
     sizes = F.least("doc.size", "hub.size") * 100 >= F.greatest("doc.size", "hub.size") * SIMILARITY_PERCENT
     different = sum((F.bit_count(F.col(f"doc.{b}").bitwiseXOR(F.col(f"hub.{b}"))) for b in BITS), F.lit(0))
+    ends = F.struct("doc.node", "doc.part"), F.struct("hub.node", "hub.part")
     return outside.where(sizes & (different <= MOST_DIFFERENT_BITS)) \
-        .select(F.least("doc.node", "hub.node").alias("a"), F.greatest("doc.node", "hub.node").alias("b")).distinct()
+        .select(F.least(*ends).alias("one"), F.greatest(*ends).alias("two")).distinct() \
+        .select(F.col("one.node").alias("a"), F.col("two.node").alias("b"),
+                F.col("one.part").alias("part_a"), F.col("two.part").alias("part_b"))
 
 
 def link_groups(nodes: DataFrame, texts: DataFrame) -> DataFrame:
@@ -152,31 +157,32 @@ def link_groups(nodes: DataFrame, texts: DataFrame) -> DataFrame:
     names = members.select("doc.*").distinct()
     texts = stored(texts.join(names.select("node"), "node"), "candidate_texts")
     parts = names.select("node", F.col("node").alias("part"))
-    links, turn, paying = None, 0, True
-    while paying:
-        outside = _around_hubs(members, parts, turn)
+    placed = members.select("band", F.struct(F.col("doc.node").alias("part"), "doc.*").alias("doc"))
+    turn = 0
+    while True:
+        outside = _around_hubs(placed, turn)
         candidates = stored(_pairs(outside), "candidates")
-        found = stored(confirmed(candidates, texts), "links")
-        links = found if links is None else links.unionByName(found)
-        parts = stored(_parts(names, links), "parts")
-        paying, turn = found.count() > PAYING_SHARE * candidates.count(), turn + 1
-    outside = _around_hubs(members, parts, turn)
+        links = stored(confirmed(candidates, texts), "links")
+        if links.count() <= PAYING_SHARE * candidates.count():
+            break
+        parts = stored(_merged(parts, links), "parts")
+        placed = members.join(parts.withColumnRenamed("node", "_node"), F.col("doc.node") == F.col("_node")) \
+            .select("band", F.struct("part", "doc.*").alias("doc"))
+        turn += 1
     families = components(outside.select(F.col("doc.part").alias("a"), F.col("hub.part").alias("b")))
     rest = names.join(parts, "node").join(families.withColumnRenamed("node", "part"), "part").join(texts, "node")
-    return _parts(names, links.unionByName(stored(links_within(rest), "links")))
+    return _merged(parts, links.unionByName(stored(links_within(rest), "links")))
 
 
-def _parts(names: DataFrame, links: DataFrame) -> DataFrame:
-    """The component of every node; nodes without a link are their own."""
-    return names.select("node").join(components(links), "node", "left") \
-        .select("node", F.coalesce("component", "node").alias("part"))
+def _merged(parts: DataFrame, links: DataFrame) -> DataFrame:
+    """``parts`` after joining those that ``links`` connect."""
+    return parts.join(components(links).withColumnRenamed("node", "part"), "part", "left") \
+        .select("node", F.coalesce("component", "part").alias("part"))
 
 
-def _around_hubs(members: DataFrame, parts: DataFrame, turn: int) -> DataFrame:
+def _around_hubs(placed: DataFrame, turn: int) -> DataFrame:
     """Members beside the hub of their band, where both are not known to belong together. A band has a
     new hub every turn."""
-    placed = members.join(parts.withColumnRenamed("node", "_node"), F.col("doc.node") == F.col("_node")) \
-        .select("band", F.struct("part", "doc.*").alias("doc"))
     order = F.col("doc.node") if turn == 0 else F.xxhash64("doc.node", F.lit(turn))
     hubs = placed.groupBy("band").agg(F.min(F.struct(order.alias("order"), "doc")).alias("best"),
                                       F.min("doc.part").alias("low"), F.max("doc.part").alias("high")) \
@@ -188,7 +194,7 @@ def links_within(rest: DataFrame) -> DataFrame:
     """Links between different parts of the same family.
 
     ``rest`` holds node, part, component (the family), size, bits and text. Families are compared block by
-    block, so no task holds a large one; a task returns only links that join two parts.
+    block, so no task holds a large one; a task returns only the links that join two parts, as pairs of parts.
     """
     sizes = rest.groupBy("component").agg(F.ceil(F.count("*") / F.lit(BLOCK)).alias("blocks"))
     own = F.pmod(F.xxhash64("node"), F.col("blocks"))
@@ -210,7 +216,7 @@ def links_within(rest: DataFrame) -> DataFrame:
             different = np.bitwise_count(bits[i + 1:] ^ bits[i]).sum(axis=1)
             for j in (np.flatnonzero((different <= MOST_DIFFERENT_BITS) & (parts[i + 1:] != parts[i])) + i + 1).tolist():
                 if parts[i] != parts[j] and similar(shingles(i), shingles(j)):
-                    links.append((block["node"][i], block["node"][j]))
+                    links.append((parts[i], parts[j]))
                     parts[parts == parts[j]] = parts[i]
         return pd.DataFrame(links, columns=["a", "b"], dtype=np.int64)
 
