@@ -132,6 +132,32 @@ def test_restate_sources_uses_catalog_windows(spark, sf001, tmp_path):
     assert written <= set(rebuilt["sales"])
 
 
+def test_restated_tables_equal_a_full_rebuild(spark, sf001, tmp_path):
+    lake = J.Lake(str(tmp_path / "lake"))
+    catalog = spark.createDataFrame([("sales", 3), ("inventory", 2)], "source_name string, restatement_days int")
+    window = DAYS[:3]
+    sales = _records(spark, sf001, "order_records").where(F.col("batch_date").isin(window))
+    stock = _records(spark, sf001, "stock_records").where(F.col("batch_date").isin(window[1:]))
+    J.restate_sources(spark, lake, {"sales": sales, "inventory": stock}, catalog, window[-1])
+    # made-up corrections: one date lost all its records, and the orders of another moved to a new day
+    sales = sales.where(F.col("batch_date") != window[1]).withColumn(
+        "order_date", F.when(F.col("batch_date") == window[0], F.lit("2025-01-15")).otherwise(F.col("order_date")))
+    stock = stock.where(F.col("batch_date") != window[1])
+    J.restate_sources(spark, lake, {"sales": sales, "inventory": stock}, catalog, window[-1])
+
+    silver = S.silver_rows(sales, SALES)
+    assert _set(J.read_silver(spark, lake, "sales")) == _set(silver.select(*SALES.silver_cols, "dq_flags"))
+    facts = J.read_or_empty(spark, lake.gold("fact_orders"), J.FACT_DDL)
+    assert _set(facts.select(*G.FACT_COLUMNS)) == _set(G.fact_rows(silver))
+    assert _set(J.read_or_empty(spark, lake.gold("daily_revenue_summary"), J.SUMMARY_DDL)) == \
+        _set(M.daily_revenue_summary(facts).select(*J.SUMMARY_DDL_COLUMNS))
+    products = J.read_or_empty(spark, lake.gold("dim_product"), J.PRODUCT_DDL).where(F.col("snapshot_date") == window[-1])
+    assert _set(products.select(*G.PRODUCT_COLUMNS)) == _set(G.dim_product_replay(S.silver_rows(stock, INVENTORY)))
+    cols = ["customer_id", "last_known_status", "valid_from", "valid_to", "is_current"]
+    customers = J.read_or_empty(spark, lake.gold("dim_customer"), J.CUSTOMER_DDL).where(F.col("snapshot_date") == window[-1])
+    assert _set(customers.select(*cols)) == _set(G.dim_customer_replay(silver).select(*cols))
+
+
 def test_late_dimension_batches_are_refused(spark, sf001, tmp_path):
     lake = J.Lake(str(tmp_path / "lake"))
     J.run_bronze_to_silver(spark, _records(spark, sf001, "order_records"), "sales", lake)

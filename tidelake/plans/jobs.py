@@ -20,6 +20,7 @@ overwrites the same files.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -116,13 +117,15 @@ def read_or_empty(spark: SparkSession, path: str, ddl: str) -> DataFrame:
 # --- Bronze to Silver -----------------------------------------------------------------------
 
 def run_bronze_to_silver(spark: SparkSession, records: DataFrame, source: str, lake: Lake,
-                         batch_date: str | None = None, run_id: str = "run") -> dict[str, int]:
+                         batch_date: str | None = None, run_id: str = "run",
+                         expected_dates: Sequence[str] = ()) -> dict[str, int]:
     """Validate, normalize, deduplicate and validate again; write Silver, quarantine and results.
 
     ``records`` are the source's raw records (``batch_date`` and ``record_id`` included); with
     ``batch_date`` only that date is processed (an empty batch clears it), else every date
-    present. Each processed date's Silver, quarantine and result partitions are replaced; a date
-    whose rows are all rejected ends with an empty Silver partition. Returns input, rejected,
+    present and every one of ``expected_dates``, which may have no record left. Each processed
+    date's Silver, quarantine and result partitions are replaced; a date without records, or whose
+    rows are all rejected, ends with an empty Silver partition. Returns input, rejected,
     warned and written counts.
     """
     use_utc(spark)
@@ -135,7 +138,7 @@ def run_bronze_to_silver(spark: SparkSession, records: DataFrame, source: str, l
     st = S.Stages(spec, bronze, dedup)
     try:
         counts = S.stage_counts(st).collect()  # one row per date with input rows
-        dates = sorted({r["batch_date"] for r in counts} | ({batch_date} if batch_date else set()))
+        dates = sorted({r["batch_date"] for r in counts} | set(expected_dates) | ({batch_date} if batch_date else set()))
         written = {r["batch_date"] for r in counts if r["silver_rows"] > 0}
 
         def write_silver() -> None:
@@ -232,9 +235,10 @@ def restate_facts(spark: SparkSession, lake: Lake, processing_date: str, days: i
             F.col("_date").alias("batch_date"), "record_id",
             F.col("_reject").alias("rule_name"),
             F.to_json(F.struct(*G.FACT_COLUMNS)).alias("payload"), F.lit(run_id).alias("run_id"))
-        touched = [{"source": "sales", "batch_date": r["_date"], "tier": "gold"} for r in per_date
-                   if r["rows"] == r["kept"]]
-        replace_partitions(rejects, lake.quarantine, ["source", "batch_date", "tier"], clear=touched)
+        rejected = {r["_date"] for r in per_date if r["rows"] > r["kept"]}
+        emptied = [{"source": "sales", "batch_date": d, "tier": "gold"}
+                   for d in _dates(start, processing_date) if d not in rejected]
+        replace_partitions(rejects, lake.quarantine, ["source", "batch_date", "tier"], clear=emptied)
         calls = spark.createDataFrame([(r["_date"],) for r in per_date], "batch_date string")
         routed = G.gold_routed_sales(silver)
         outcomes = (R.outcomes_for_groups(routed, SALES.gold_rules, calls, ["batch_date"])
@@ -245,12 +249,12 @@ def restate_facts(spark: SparkSession, lake: Lake, processing_date: str, days: i
         judged.unpersist()
 
 
-def _previous_snapshot(spark: SparkSession, path: str, ddl: str, before: str) -> DataFrame | None:
-    """The newest dimension snapshot before a day. Days come in order: with a later snapshot in place,
-    an earlier day would never reach it, so it is refused."""
+def _previous_snapshot(spark: SparkSession, path: str, ddl: str, before: str, until: str) -> DataFrame | None:
+    """The newest dimension snapshot before a day. Days come in order: with a snapshot later than
+    ``until`` in place, the day would never reach it, so it is refused."""
     table = read_or_empty(spark, path, ddl)
     newest = table.select(F.max("snapshot_date")).first()[0]
-    if newest is not None and newest > before:
+    if newest is not None and newest > until:
         raise ValueError(f"batch {before} is older than the newest snapshot {newest} of {path}")
     earlier = table.where(F.col("snapshot_date") < before)
     latest = earlier.select(F.max("snapshot_date")).first()[0]
@@ -263,18 +267,20 @@ def _write_snapshot(df: DataFrame, path: str, snapshot_date: str, constraints) -
     cached = df.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         R.enforce(cached, constraints)
+        rows = cached.count()
         replace_partitions(cached.withColumn("snapshot_date", F.lit(snapshot_date)), path,
-                           ["snapshot_date"])
-        return cached.count()
+                           ["snapshot_date"], clear=() if rows else [{"snapshot_date": snapshot_date}])
+        return rows
     finally:
         cached.unpersist()
 
 
-def merge_dim_product(spark: SparkSession, lake: Lake, batch_date: str) -> int:
-    """Apply one batch date of Silver inventory to the product dimension (type 1)."""
+def merge_dim_product(spark: SparkSession, lake: Lake, batch_date: str, until: str | None = None) -> int:
+    """Apply one batch date of Silver inventory to the product dimension (type 1). A restatement
+    applies several days again, in order, and names the last one in ``until``."""
     day = read_silver(spark, lake, "inventory").where(F.col("batch_date") == batch_date)
     _keep_gold_inventory_outcomes(spark, lake, day, batch_date)
-    prev = _previous_snapshot(spark, lake.gold("dim_product"), PRODUCT_DDL, batch_date)
+    prev = _previous_snapshot(spark, lake.gold("dim_product"), PRODUCT_DDL, batch_date, until or batch_date)
     merged = scd1_merge(prev, G.product_batch(day), "product_id", ["sku", "name", "category", "unit_cost"])
     return _write_snapshot(merged.select(*G.PRODUCT_COLUMNS), lake.gold("dim_product"), batch_date,
                            DIM_PRODUCT_CONSTRAINTS)
@@ -301,11 +307,12 @@ def _keep_gold_inventory_outcomes(spark: SparkSession, lake: Lake, day: DataFram
         routed.unpersist()
 
 
-def merge_dim_customer(spark: SparkSession, lake: Lake, batch_date: str) -> int:
-    """Apply one batch date of Silver sales to the customer dimension (type 2). Returns the
-    number of current customers."""
+def merge_dim_customer(spark: SparkSession, lake: Lake, batch_date: str, until: str | None = None) -> int:
+    """Apply one batch date of Silver sales to the customer dimension (type 2). A restatement
+    applies several days again, in order, and names the last one in ``until``. Returns the number
+    of current customers."""
     day = read_silver(spark, lake, "sales").where(F.col("batch_date") == batch_date)
-    prev = _previous_snapshot(spark, lake.gold("dim_customer"), CUSTOMER_DDL, batch_date)
+    prev = _previous_snapshot(spark, lake.gold("dim_customer"), CUSTOMER_DDL, batch_date, until or batch_date)
     if prev is not None:
         check_effective_time(prev, f"{batch_date} 00:00:00")
     source = G.customer_snapshots(day)
@@ -319,10 +326,25 @@ def merge_dim_customer(spark: SparkSession, lake: Lake, batch_date: str) -> int:
         cached.unpersist()
 
 
-def refresh_summary_dates(spark: SparkSession, lake: Lake, processing_date: str,
-                          days: int = 7) -> int:
+def restate_revenue(spark: SparkSession, lake: Lake, processing_date: str, days: int = 7,
+                    run_id: str = "run") -> int:
+    """Restate the facts of a window and the daily revenue of every order date that the window
+    held before or holds now, so a date that an order has left loses its revenue too. Returns the
+    fact rows written."""
+    start = _date_minus(processing_date, days - 1)
+    window = read_or_empty(spark, lake.gold("fact_orders"), FACT_DDL).where(
+        F.col("_date").between(start, processing_date))
+    left = [r["order_date"] for r in window.select("order_date").distinct().collect()]  # one per calendar day
+    written = restate_facts(spark, lake, processing_date, days, run_id)
+    refresh_summary_dates(spark, lake, processing_date, days, left)
+    return written
+
+
+def refresh_summary_dates(spark: SparkSession, lake: Lake, processing_date: str, days: int = 7,
+                          also: Sequence[dt.date | None] = ()) -> int:
     """Recompute only the daily revenue rows whose order dates appear in the fact window
-    [D-days+1, D], over all facts of those dates; rows of other dates are kept as stored.
+    [D-days+1, D] or in ``also``, over all facts of those dates; rows of other dates are kept as
+    stored.
 
     The summary is read, merged and materialized with a reliable checkpoint before it is
     rewritten, so the write never reads the files it replaces. Returns the rows recomputed.
@@ -330,7 +352,8 @@ def refresh_summary_dates(spark: SparkSession, lake: Lake, processing_date: str,
     checkpoint_root(spark)
     start = _date_minus(processing_date, days - 1)
     facts = read_or_empty(spark, lake.gold("fact_orders"), FACT_DDL)
-    touched = facts.where(F.col("_date").between(start, processing_date)).select("order_date").distinct()
+    touched = facts.where(F.col("_date").between(start, processing_date)).select("order_date") \
+        .unionByName(spark.createDataFrame([(d,) for d in also], facts.select("order_date").schema)).distinct()
     fresh = M.daily_revenue_summary(facts.join(touched, "order_date", "left_semi"))
     old = read_or_empty(spark, lake.gold("daily_revenue_summary"), SUMMARY_DDL)
     kept = old.join(touched, "order_date", "left_anti")
@@ -384,10 +407,12 @@ def upsert_registry_rows(spark: SparkSession, lake: Lake, row_counts: dict[str,
 
 def restate_sources(spark: SparkSession, lake: Lake, records_by_source: dict[str, DataFrame],
                     catalog: DataFrame, processing_date: str, run_id: str = "run") -> dict[str, list[str]]:
-    """Rebuild Silver for each source's restatement window ending at ``processing_date``.
+    """Rebuild each source's restatement window ending at ``processing_date``, from Silver to Gold.
 
-    The window length per source comes from the source catalog (``restatement_days``); only
-    those batch dates are rewritten. Returns the dates rebuilt per source.
+    The window length per source comes from the source catalog (``restatement_days``); only those
+    batch dates are rewritten, also where no record is left. Sales then restate the customer
+    dimension, the facts and their daily revenue, inventory the product dimension. Customer
+    features have no dates; the daily Gold job rebuilds them. Returns the dates rebuilt per source.
     """
     windows = {r["source_name"]: r["restatement_days"] for r in
                catalog.where(F.col("source_name").isin(*records_by_source))
@@ -399,7 +424,12 @@ def restate_sources(spark: SparkSession, lake: Lake, records_by_source: dict[str
             continue
         dates = _dates(_date_minus(processing_date, n - 1), processing_date)
         run_bronze_to_silver(spark, records.where(F.col("batch_date").isin(dates)), source, lake,
-                             run_id=run_id)
+                             run_id=run_id, expected_dates=dates)
+        merge = merge_dim_customer if source == "sales" else merge_dim_product
+        for day in dates:
+            merge(spark, lake, day, until=processing_date)
+        if source == "sales":
+            restate_revenue(spark, lake, processing_date, n, run_id)
         rebuilt[source] = dates
     return rebuilt
 
