@@ -18,6 +18,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidelake.llm.storage import stored
 from tidelake.llm.words import TokenRows, Words, slices
 from tidelake.sources.tables import read_table
 
@@ -34,6 +35,8 @@ FIRST_WEIGHTS = (5.0, 6.0, 0.5, 3.0, 0.5, 0.5)
 FIRST_BIAS = -2.5
 SAMPLE_DOCS = 20_000
 MOST_LEARNED = 500
+LEAST_SEEN = 12
+PURITY = 0.9
 
 _LETTERS = regex.compile(r"[\p{L}'’]+")
 
@@ -122,16 +125,27 @@ def count_clauses(docs: DataFrame, grammar: Grammar) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(count, f"doc_id {kind}, clauses array<int>")
 
 
+def _word_pairs(texts: DataFrame) -> DataFrame:
+    """Every word with the one before it."""
+    tokens = F.regexp_extract_all(F.lower("text"), F.lit("\\p{L}+"), F.lit(0))
+    return texts.select(tokens.alias("t")).select(F.explode(F.arrays_zip(
+        F.slice("t", F.lit(2), F.size("t")).alias("word"), F.col("t").alias("before"))).alias("p")) \
+        .select("p.*").where("word IS NOT NULL")
+
+
 def learned_insults(labelled: DataFrame) -> frozenset[str]:
     """Words that mark toxic documents, of at most ``MOST_LEARNED``. A word counts once for each word it
-    follows, so copies of one toxic text teach nothing about its other words."""
-    tokens = F.regexp_extract_all(F.lower("text"), F.lit("\\p{L}+"), F.lit(0))
-    pairs = labelled.select("toxic", tokens.alias("t")).select(
-        "toxic", F.explode(F.arrays_zip(F.slice("t", F.lit(2), F.size("t")).alias("word"), F.col("t").alias("before"))).alias("p"))
-    seen = pairs.where("p.word IS NOT NULL").select("toxic", "p.word", "p.before").distinct()
-    counts = seen.groupBy("word").agg(F.sum("toxic").alias("toxic"), F.count("*").alias("n"))
-    return frozenset(r["word"] for r in counts.where("toxic >= 12 AND toxic >= 0.9 * n")
-                     .orderBy(F.desc("toxic"), "word").limit(MOST_LEARNED).collect())
+    follows, so copies of one toxic text teach nothing about its other words.
+
+    Only words common in toxic documents are looked up in the others, where a sketch of a few hundred
+    bytes counts what they follow; the words of clean texts are never shuffled.
+    """
+    toxic = stored(_word_pairs(labelled.where("toxic = 1")).distinct().groupBy("word").agg(F.count("*").alias("toxic"))
+                   .where(F.col("toxic") >= LEAST_SEEN), "toxic_words")
+    clean = _word_pairs(labelled.where("toxic = 0")).join(toxic.select("word"), "word") \
+        .groupBy("word").agg(F.approx_count_distinct("before").alias("clean"))
+    marks = toxic.join(clean, "word", "left").where(F.col("toxic") >= PURITY * (F.col("toxic") + F.coalesce("clean", F.lit(0))))
+    return frozenset(r["word"] for r in marks.orderBy(F.desc("toxic"), "word").limit(MOST_LEARNED).collect())
 
 
 def fit_weights(clauses: np.ndarray, toxic: np.ndarray) -> np.ndarray:
