@@ -88,6 +88,15 @@ def test_vector_links_match_brute_force(spark):
         {(i, sum(i in x for x in links), want[i], want[i] == i) for i in want}
 
 
+def test_dense_groups_of_vectors_join_by_their_weaker_links(spark):
+    pick = np.random.default_rng(8)
+    one, other = np.eye(32)[0], np.array([0.95, (1 - 0.95 ** 2) ** 0.5, *[0.0] * 30])
+    rows = [(i, 0, (np.eye(32)[5] + pick.normal(size=32) * 0.01).tolist()) for i in range(180)]
+    rows += [(200 + i, 1, ((one, other)[i % 2] + pick.normal(size=32) * 0.001).tolist()) for i in range(16)]
+    got = link_vectors(spark.createDataFrame(rows, "vec_id long, label int, embedding array<double>")).where("vec_id >= 200").collect()
+    assert {(r["component_id"], r["n_links"]) for r in got} == {(200, 15)}
+
+
 def test_components_match_a_search_of_the_graph(spark):
     rng = random.Random(3)
     edges = [(rng.randrange(120), rng.randrange(120)) for _ in range(70)]

@@ -1,9 +1,11 @@
 """Near-duplicate vectors by NN-descent.
 
 Each vector keeps a short list of near neighbours. The lists start from small random-hyperplane cells and
-are refined by joining neighbours with the neighbours of their neighbours. A list that is full of links is
-saturated: more may exist, so it is enlarged to everything its group holds, block against block. A sample of
-vectors is compared with all others to audit recall, and the search goes on until the audit passes.
+are refined by joining neighbours with the neighbours of their neighbours. The lists only steer the search:
+every link met on the way joins groups, whether or not it fits a list. Each further search looks outside a
+vector's own group, so that near copies cannot fill its list, and goes on until no groups merge. Links are
+then counted inside the groups, block against block. A sample of vectors is compared with all others to audit
+recall, and the search resumes until the audit passes.
 """
 
 from __future__ import annotations
@@ -24,7 +26,8 @@ LINK = 0.93
 NEAR = 0.8
 NEIGHBOURS = 6
 CELL = 128
-FIRST_TREES = 8
+LEAST_TREES = 8
+MISSED = 0.01
 MOST_ROUNDS = 4
 BLOCK = 1024
 AUDITED = 200
@@ -54,11 +57,39 @@ def _matrix(packed) -> np.ndarray:
     return np.frombuffer(b"".join(packed), dtype=float).reshape(len(packed), -1)
 
 
+def planes_for(n: np.ndarray) -> np.ndarray:
+    """Hyperplanes that split ``n`` vectors into cells of about ``CELL``."""
+    return np.maximum(0, np.ceil(np.log2(n / CELL))).astype(np.int64)
+
+
+def trees_for(largest: int) -> int:
+    """Trees after which the two ends of a link have shared a cell with a chance of at least 1 - ``MISSED``."""
+    together = (1 - np.arccos(LINK) / np.pi) ** float(planes_for(np.array(max(largest, 1))))
+    return LEAST_TREES if together == 1 else max(LEAST_TREES, int(np.ceil(np.log(MISSED) / np.log1p(-together))))
+
+
+def spanning_links(linked: np.ndarray) -> tuple[list[int], list[int]]:
+    """Links, fewer than there are rows, that connect all that a symmetric matrix of links connects."""
+    left, a, b = linked.any(axis=1), [], []
+    for root in np.flatnonzero(left).tolist():
+        reached = [root] if left[root] else []
+        left[root] = False
+        while reached:
+            i = reached.pop()
+            fresh = np.flatnonzero(linked[i] & left).tolist()
+            left[fresh] = False
+            a += [i] * len(fresh)
+            b += fresh
+            reached += fresh
+    return a, b
+
+
 def cell_neighbours(nodes: DataFrame, first_tree: int, trees: int) -> DataFrame:
-    """Edges (a, b, similarity) to the nearest vectors within random cells.
+    """Edges (a, b, similarity) within random cells, between vectors of different ``part``: to the nearest
+    ones, and as many links as connect all that are linked there.
 
     Hyperplanes, more of them for larger labels, split a label into cells of about ``CELL`` vectors. A cell
-    that stays larger, as many near copies do, is dealt into several at random.
+    that stays larger than ``BLOCK``, as many near copies do, is compared block against block.
     """
     sizes = nodes.groupBy("label", "dims").agg(F.count("*").alias("n"))
     sized = nodes.join(F.broadcast(sizes), ["label", "dims"]) if sizes.count() <= 100_000 else nodes.join(sizes, ["label", "dims"])
@@ -68,31 +99,39 @@ def cell_neighbours(nodes: DataFrame, first_tree: int, trees: int) -> DataFrame:
             for dims in set(batch.column("dims").to_pylist()):
                 own = batch.filter(pa.compute.equal(batch.column("dims"), dims))
                 x = _matrix(own.column("unit").to_pylist())
-                planes = np.maximum(0, np.ceil(np.log2(own.column("n").to_numpy() / CELL))).astype(np.int64)
+                planes = planes_for(own.column("n").to_numpy())
                 for tree in range(first_tree, first_tree + trees):
                     sides = x @ np.random.default_rng([tree, dims]).normal(size=(dims, 40)) > 0
                     code = (sides * (1 << np.arange(40)) * (np.arange(40) < planes[:, None])).sum(axis=1)
-                    yield pa.record_batch({"node": own.column("node"), "label": own.column("label"), "dims": own.column("dims"),
-                                           "tree": pa.array(np.full(len(x), tree), pa.int32()), "code": pa.array(code, pa.int64())})
+                    yield pa.record_batch({"node": own.column("node"), "part": own.column("part"), "label": own.column("label"),
+                                           "dims": own.column("dims"), "tree": pa.array(np.full(len(x), tree), pa.int32()),
+                                           "code": pa.array(code, pa.int64())})
 
     label = nodes.schema["label"].dataType.simpleString()
-    cells = stored(sized.select("node", "label", "dims", "n", "unit").mapInArrow(
-        codes, f"node long, label {label}, dims int, tree int, code long"), "cells")
-    full = cells.groupBy("label", "dims", "tree", "code").agg(F.ceil(F.count("*") / F.lit(2 * CELL)).alias("parts"))
-    dealt = cells.join(full, ["label", "dims", "tree", "code"]) \
-        .withColumn("part", F.pmod(F.xxhash64("node", "tree"), F.col("parts"))).join(nodes.select("node", "unit"), "node")
+    cells = stored(sized.select("node", "part", "label", "dims", "n", "unit").mapInArrow(
+        codes, f"node long, part long, label {label}, dims int, tree int, code long"), "cells")
+    mixed = cells.groupBy("label", "dims", "tree", "code").agg(
+        F.ceil(F.count("*") / F.lit(BLOCK)).alias("blocks"), F.min("part").alias("low"), F.max("part").alias("high")) \
+        .where("low != high").drop("low", "high")
+    dealt = cells.join(mixed, ["label", "dims", "tree", "code"]) \
+        .withColumn("own", F.pmod(F.xxhash64("node", "tree"), F.col("blocks"))) \
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))) \
+        .withColumn("i", F.least("own", "other")).withColumn("j", F.greatest("own", "other")) \
+        .join(nodes.select("node", "unit"), "node")
 
     def nearest(cell: pd.DataFrame) -> pd.DataFrame:
-        x, node = _matrix(cell["unit"].tolist()), cell["node"].to_numpy()
+        x, node, part = _matrix(cell["unit"].tolist()), cell["node"].to_numpy(), cell["part"].to_numpy()
         cosine = x @ x.T
-        np.fill_diagonal(cosine, -1)
+        cosine[part[:, None] == part] = -1
         k = min(NEIGHBOURS, len(node))
         best = np.argpartition(-cosine, k - 1, axis=1)[:, :k]
-        a, near = np.repeat(node, k), np.take_along_axis(cosine, best, axis=1).ravel()
-        return pd.DataFrame({"a": a, "b": node[best.ravel()], "similarity": near})[near >= NEAR]
+        i, j = spanning_links((cosine >= LINK) | (cosine.T >= LINK))
+        a, b = np.concatenate([np.repeat(np.arange(len(node)), k), i]).astype(int), np.concatenate([best.ravel(), j]).astype(int)
+        near = np.maximum(cosine[a, b], cosine[b, a])
+        return pd.DataFrame({"a": node[a], "b": node[b], "similarity": near})[near >= NEAR]
 
-    return dealt.select("label", "dims", "tree", "code", "part", "node", "unit") \
-        .groupBy("label", "dims", "tree", "code", "part").applyInPandas(nearest, "a long, b long, similarity double")
+    return dealt.select("label", "dims", "tree", "code", "i", "j", "node", "part", "unit") \
+        .groupBy("label", "dims", "tree", "code", "i", "j").applyInPandas(nearest, "a long, b long, similarity double")
 
 
 def short_lists(edges: DataFrame) -> DataFrame:
@@ -102,7 +141,7 @@ def short_lists(edges: DataFrame) -> DataFrame:
 
 
 def refine(lists: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Edges from vectors with room in their lists to the neighbours of their neighbours."""
+    """Edges from vectors with room in their lists to the neighbours of their neighbours in another ``part``."""
     open_lists = lists.groupBy("a").agg(F.count("*").alias("n"), F.min("similarity").alias("least")) \
         .where((F.col("n") < NEIGHBOURS) | (F.col("least") < LINK)).select("a")
     onward = lists.select(F.col("a").alias("b"), F.col("b").alias("c"))
@@ -116,9 +155,9 @@ def refine(lists: DataFrame, nodes: DataFrame) -> DataFrame:
                 yield pa.record_batch({"a": batch.column("a"), "b": batch.column("b"), "similarity": pa.array(cosine)}) \
                     .filter(pa.array(cosine >= NEAR))
 
-    x = nodes.select(F.col("node").alias("a"), F.col("unit").alias("x"))
-    y = nodes.select(F.col("node").alias("b"), F.col("unit").alias("y"))
-    return pairs.join(x, "a").join(y, "b").select("a", "b", "x", "y").mapInArrow(compare, "a long, b long, similarity double")
+    x = nodes.select(F.col("node").alias("a"), F.col("part").alias("part_a"), F.col("unit").alias("x"))
+    y = nodes.select(F.col("node").alias("b"), F.col("part").alias("part_b"), F.col("unit").alias("y"))
+    return pairs.join(x, "a").join(y, "b").where("part_a != part_b").select("a", "b", "x", "y").mapInArrow(compare, "a long, b long, similarity double")
 
 
 def count_links(grouped: DataFrame) -> DataFrame:
@@ -169,6 +208,18 @@ def audit(nodes: DataFrame, counted: DataFrame) -> float:
     return found / true if true else 1.0
 
 
+def search(nodes: DataFrame, first_tree: int, trees: int) -> DataFrame:
+    """Links (a, b) between vectors of different ``part``: all that the cells and the refinement of the lists met."""
+    found = stored(cell_neighbours(nodes, first_tree, trees), "neighbours")
+    lists, met = stored(short_lists(found), "lists"), found
+    for _ in range(MOST_ROUNDS):
+        fresh = stored(refine(lists, nodes), "refined")
+        if not fresh.limit(1).count():
+            break
+        lists, met = stored(short_lists(lists.unionByName(fresh)), "lists"), met.unionByName(fresh)
+    return stored(met.where(F.col("similarity") >= LINK).select("a", "b").distinct(), "links")
+
+
 def link_vectors(vectors: DataFrame) -> DataFrame:
     """Group vectors of one label that are linked by a cosine of at least 0.93.
 
@@ -180,20 +231,21 @@ def link_vectors(vectors: DataFrame) -> DataFrame:
     usable = rows.where("unit IS NOT NULL AND label IS NOT NULL AND vec_id IS NOT NULL")
     nodes = stored(usable.groupBy("label", "unit").agg(F.min("vec_id").cast("long").alias("node"), F.count("*").alias("copies"))
                    .withColumn("dims", (F.length("unit") / 8).cast("int")), "vectors")
-    edges, trees, first = None, FIRST_TREES, 0
+    largest = nodes.groupBy("label", "dims").count().agg(F.max("count")).first()[0] or 0
+    first, trees = 0, trees_for(largest)
+    links = search(nodes.withColumn("part", F.col("node")), first, trees)
     while True:
-        found = cell_neighbours(nodes, first, trees)
-        lists = stored(short_lists(found if edges is None else edges.unionByName(found)), "lists")
-        for _ in range(MOST_ROUNDS):
-            fresh = stored(refine(lists, nodes), "refined")
-            if not fresh.limit(1).count():
-                break
-            lists = stored(short_lists(lists.unionByName(fresh)), "lists")
-        groups = stored(components(lists.where(F.col("similarity") >= LINK).select("a", "b")), "groups")
+        groups = stored(components(links), "groups")
+        first += trees
+        placed = stored(nodes.join(groups, "node", "left").withColumn("part", F.coalesce("component", "node")).drop("component"), "placed")
+        fresh = search(placed, first, trees)
+        if fresh.limit(1).count():
+            links = links.unionByName(fresh)
+            continue
         counted = stored(count_links(nodes.join(groups, "node")), "link_counts")
         if audit(nodes, counted) >= RECALL:
             break
-        edges, first, trees = lists, first + trees, 2 * trees
+        trees *= 2
     known = stored(nodes.join(groups, "node", "left").join(counted, "node", "left").select(
         "label", "unit", F.coalesce("component", "node").alias("component"), F.coalesce("n_links", F.col("copies") - 1).alias("n_links")), "known")
     component = F.coalesce("component", "vec_id").cast("long")
