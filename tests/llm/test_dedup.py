@@ -10,7 +10,7 @@ from tidelake.llm import fuse_filter
 from tidelake.llm.components import components
 from tidelake.llm.exact_dedup import exact_duplicates, without_exact_copies
 from tidelake.llm.near_dedup import near_duplicates, without_near_copies
-from tidelake.llm.vector_dedup import link_vectors
+from tidelake.llm.vector_dedup import RECALL, audit, link_vectors
 
 
 def smallest_reachable(ids, links):
@@ -97,6 +97,18 @@ def test_dense_groups_of_vectors_join_by_their_weaker_links(spark):
     assert {(r["component_id"], r["n_links"]) for r in got} == {(200, 15)}
 
 
+def test_audit_sees_missed_pairs_beside_a_large_group(spark):
+    axes = np.eye(64)
+    units = [(i, axes[0]) for i in range(150)] + [(200 + i, axes[1 + i // 2]) for i in range(20)]
+    nodes = spark.createDataFrame([(i, 0, x.tobytes(), 1, 64) for i, x in units],
+                                  "node long, label int, unit binary, copies long, dims int")
+    large = [(i, 149, 0) for i in range(150)]
+    pairs = [(200 + i, 1, 200 + i // 2 * 2) for i in range(20)]
+    counted = "node long, n_links long, component long"
+    assert audit(nodes, spark.createDataFrame(large, counted)) < RECALL
+    assert audit(nodes, spark.createDataFrame(large + pairs, counted)) == 1
+
+
 def test_components_match_a_search_of_the_graph(spark):
     rng = random.Random(3)
     edges = [(rng.randrange(120), rng.randrange(120)) for _ in range(70)]

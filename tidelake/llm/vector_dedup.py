@@ -10,6 +10,7 @@ recall, and the search resumes until the audit passes.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -30,7 +31,8 @@ LEAST_TREES = 8
 MISSED = 0.01
 MOST_ROUNDS = 4
 BLOCK = 1024
-AUDITED = 200
+AUDITED = 100
+DRAWN = 1024
 RECALL = 0.99
 
 
@@ -185,27 +187,49 @@ def count_links(grouped: DataFrame) -> DataFrame:
 
 
 def audit(nodes: DataFrame, counted: DataFrame) -> float:
-    """Share of the true links of up to ``AUDITED`` vectors that were found; the sample meets all vectors."""
-    sample = nodes.join(counted, "node", "left").orderBy(F.xxhash64("node")).limit(AUDITED) \
-        .select("node", "label", "dims", "copies", "unit", "n_links").collect()
-    shared = nodes.sparkSession.sparkContext.broadcast([(r["node"], r["label"], r["dims"], r["unit"]) for r in sample])
+    """Share of its true links that a vector was found to have, averaged first over each group's sampled vectors,
+    then over the groups, so that a large group counts no more than a pair.
+
+    ``counted`` holds node, component and n_links. Vectors are drawn until ``AUDITED`` of them have links to others
+    or all were drawn; each draw meets all vectors. Copies of a vector are no evidence. Recall is 1 if no vector of
+    the whole table has links.
+    """
+    turns = stored(nodes.join(counted, "node", "left").withColumn("turn", F.xxhash64("node")), "audited")
+    shares, last, more = [], None, True
+    while more and len(shares) < AUDITED:
+        left = turns if last is None else turns.where(F.col("turn") > last)
+        sample = left.orderBy("turn").limit(DRAWN).select("node", "component", "label", "dims", "copies", "unit", "n_links", "turn").collect()
+        true = _true_links(nodes, sample)
+        shares += [(r["node"] if r["component"] is None else r["component"], ((r["n_links"] or r["copies"] - 1) - r["copies"] + 1) / true[i])
+                   for i, r in enumerate(sample) if true.get(i)]
+        more = len(sample) == DRAWN
+        last = sample[-1]["turn"] if sample else None
+    return float(pd.DataFrame(shares, columns=["group", "share"]).groupby("group")["share"].mean().mean()) if shares else 1.0
+
+
+def _true_links(nodes: DataFrame, sample: list) -> dict[int, int]:
+    """How many vectors, copies included, each vector of the sample links with, other than its own copies."""
+    kinds, drawn = defaultdict(list), len(sample)
+    for i, r in enumerate(sample):
+        kinds[r["label"], r["dims"]].append((i, r["node"], r["unit"]))
+    shared = nodes.sparkSession.sparkContext.broadcast(dict(kinds))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        true = np.zeros(len(shared.value), dtype=np.int64)
+        true = np.zeros(drawn, dtype=np.int64)
         for batch in batches:
-            table = batch.to_pandas()
-            for i, (node, label, dims, unit) in enumerate(shared.value):
-                same = table[(table["label"] == label) & (table["dims"] == dims)]
-                if len(same):
-                    linked = (_matrix(same["unit"].tolist()) @ np.frombuffer(unit) >= LINK) | (same["node"] == node).to_numpy()
-                    true[i] += int(same["copies"].to_numpy()[linked].sum())
-        yield pa.record_batch({"links": pa.array([int(true.sum())], pa.int64())})
+            for (label, dims), same in batch.to_pandas().groupby(["label", "dims"]):
+                if (label, dims) in shared.value:
+                    place, node, unit = zip(*shared.value[label, dims])
+                    for at in range(0, len(same), BLOCK):
+                        block = same.iloc[at:at + BLOCK]
+                        linked = _matrix(unit) @ _matrix(block["unit"].tolist()).T >= LINK
+                        linked &= np.array(node)[:, None] != block["node"].to_numpy()
+                        true[list(place)] += linked @ block["copies"].to_numpy()
+        some = np.flatnonzero(true)
+        yield pa.record_batch({"i": pa.array(some, pa.int64()), "links": pa.array(true[some], pa.int64())})
 
-    true = nodes.select("node", "label", "dims", "copies", "unit").mapInArrow(compare, "links long") \
-        .agg(F.sum("links")).first()[0] or 0
-    true -= len(sample)
-    found = sum(r["copies"] - 1 if r["n_links"] is None else r["n_links"] for r in sample)
-    return found / true if true else 1.0
+    return dict(nodes.select("node", "label", "dims", "copies", "unit").mapInArrow(compare, "i long, links long")
+                .groupBy("i").agg(F.sum("links")).collect())
 
 
 def search(nodes: DataFrame, first_tree: int, trees: int) -> DataFrame:
@@ -243,7 +267,7 @@ def link_vectors(vectors: DataFrame) -> DataFrame:
             links = links.unionByName(fresh)
             continue
         counted = stored(count_links(nodes.join(groups, "node")), "link_counts")
-        if audit(nodes, counted) >= RECALL:
+        if audit(nodes, counted.join(groups, "node")) >= RECALL:
             break
         trees *= 2
     known = stored(nodes.join(groups, "node", "left").join(counted, "node", "left").select(
