@@ -4,7 +4,7 @@ Every word and word pair of the training texts is counted. A count is quantised
 an n-gram of level q enters the filter q times, once for each level up to its own. A worker that holds the
 filter finds a count again by probing level after level until one is missing. The filter has a fixed size,
 so it can be broadcast whatever the corpus: each of its segments keeps its most frequent n-grams as far as
-they fit, and other pairs fall back to the probability of the single word.
+they fit. The rest stay in a table with their levels, and what a text has of them is joined to it.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -86,19 +86,21 @@ def _positions(keys: np.ndarray, level: int | np.ndarray, bits: int) -> np.ndarr
     return ((hashes + step * np.arange(PROBES, dtype=np.uint64)[:, None]) % np.uint64(bits)).astype(np.int64)
 
 
-def fill_segment(keys: np.ndarray, counts: np.ndarray, bits: int) -> np.ndarray:
-    """The bits of one segment: the most frequent n-grams, as many as fit."""
+def fill_segment(keys: np.ndarray, counts: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The bits of one segment, with the most frequent n-grams, as many as fit; then keys and levels of the rest."""
     entry, table = levels(counts), np.zeros(bits, dtype=np.uint8)
     by_count = np.argsort(-counts, kind="stable")
-    fits = by_count[np.cumsum(entry[by_count]) <= bits // BITS_PER_ENTRY]
-    keys, entry = keys[fits], entry[fits]
+    fit = np.cumsum(entry[by_count]) <= bits // BITS_PER_ENTRY
+    rest = by_count[~fit]
+    rest_keys, rest_levels = keys[rest], entry[rest]
+    keys, entry = keys[by_count[fit]], entry[by_count[fit]]
     for level in range(1, int(entry.max(initial=0)) + 1):
         table[_positions(keys[entry >= level], level, bits)] = 1
-    return np.packbits(table)
+    return np.packbits(table), rest_keys, rest_levels
 
 
 def merge_counts(packed: DataFrame, segments: int) -> DataFrame:
-    """Exact totals by segment: words with their counts, and the segment's part of the filter."""
+    """Exact totals by segment: words with their counts, the segment's part of the filter, and what did not fit it."""
     bits = FILTER_BYTES * 8 // segments // 8 * 8
 
     def merge(part: pd.DataFrame) -> pd.DataFrame:
@@ -110,22 +112,24 @@ def merge_counts(packed: DataFrame, segments: int) -> DataFrame:
             distinct, which = np.unique(keys, return_inverse=True)
             totals[size] = distinct, np.bincount(which, weights=counts, minlength=len(distinct)).astype(np.int64)
         keys, counts = (np.concatenate([totals[1][i], totals[2][i]]) for i in (0, 1))
+        filled, rest_keys, rest_levels = fill_segment(keys, counts, bits)
         return pd.DataFrame({"segment": [int(part["segment"].iloc[0])], "keys": [totals[1][0].tobytes()],
-                             "counts": [totals[1][1].tobytes()], "bits": [fill_segment(keys, counts, bits).tobytes()]})
+                             "counts": [totals[1][1].tobytes()], "bits": [filled.tobytes()],
+                             "rest_keys": [rest_keys.tobytes()], "rest_levels": [rest_levels.tobytes()]})
 
-    return packed.groupBy("segment").applyInPandas(merge, "segment int, keys binary, counts binary, bits binary")
+    return packed.groupBy("segment").applyInPandas(
+        merge, "segment int, keys binary, counts binary, bits binary, rest_keys binary, rest_levels binary")
 
 
-def word_rows(merged: DataFrame) -> DataFrame:
-    """One row per distinct token: its key and its count."""
+def unpacked(merged: DataFrame, keys: str, values: str, names: tuple[str, str]) -> DataFrame:
+    """One row per key of a packed column, with its value."""
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for keys, counts in zip(batch.column("keys"), batch.column("counts")):
-                yield pa.record_batch({"token": pa.array(np.frombuffer(keys.as_py(), np.int64)),
-                                       "n": pa.array(np.frombuffer(counts.as_py(), np.int64))})
+            for packed in zip(batch.column(keys), batch.column(values)):
+                yield pa.record_batch({name: pa.array(np.frombuffer(p.as_py(), np.int64)) for name, p in zip(names, packed)})
 
-    return merged.select("keys", "counts").mapInArrow(unpack, "token long, n long")
+    return merged.select(keys, values).mapInArrow(unpack, ", ".join(f"{name} long" for name in names))
 
 
 class Model:
@@ -142,14 +146,22 @@ class Model:
             at = r["segment"] * self.segment_bits // 8
             self.filter[at:at + self.segment_bits // 8] = np.frombuffer(r["bits"], np.uint8)
 
-    def estimate(self, keys: np.ndarray) -> np.ndarray:
-        """Counts by repeated membership probes: the last level found, 0 if the first is missing."""
+    def level(self, keys: np.ndarray) -> np.ndarray:
+        """Levels by repeated membership probes: the last one found, 0 if the first is missing."""
         base, level = _segment(keys, self.segments) * self.segment_bits, np.zeros(len(keys), dtype=np.int64)
         left = np.arange(len(keys))
         while len(left):
             at = _positions(keys[left], int(level[left[0]]) + 1, self.segment_bits) + base[left]
             left = left[((self.filter[at >> 3] >> (7 - (at & 7)).astype(np.uint8)) & 1).all(axis=0)]
             level[left] += 1
+        return level
+
+    def estimate(self, keys: np.ndarray, rest: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+        """Counts by the level in the filter, or else in ``rest``: sorted keys and their levels."""
+        level = self.level(keys)
+        if len(rest[0]):
+            at = np.minimum(np.searchsorted(rest[0], keys), len(rest[0]) - 1)
+            level = np.where((level == 0) & (rest[0][at] == keys), rest[1][at], level)
         return np.where(level > 0, 2.0 ** ((level - 1) / 2) * np.where(level > 4, 2 ** 0.25, 1), 0.0)
 
     def exact(self, keys: np.ndarray) -> np.ndarray:
@@ -159,14 +171,14 @@ class Model:
         at = np.minimum(np.searchsorted(self.common, keys), len(self.common) - 1)
         return np.where(self.common[at] == keys, self.common_counts[at], 0)
 
-    def score(self, tokens: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    def score(self, tokens: np.ndarray, bounds: np.ndarray, rest: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
         """Log10 probability of each text: an even mixture of models that trust pairs to different degrees."""
         words, which = np.unique(tokens, return_inverse=True)
-        counts = self.estimate(words)
+        counts = self.estimate(words, rest)
         single = ((counts + 1) / (self.total + self.distinct + 1))[which]
         pairs, of = np.unique(_pairs(tokens), return_inverse=True)
         before = np.concatenate([counts[np.searchsorted(words, [_END]).clip(max=len(words) - 1)], counts[which][:-1]])
-        paired = np.minimum(self.estimate(pairs)[of] / np.maximum(before, 1), 1.0)
+        paired = np.minimum(self.estimate(pairs, rest)[of] / np.maximum(before, 1), 1.0)
         logs = []
         for share in PAIR_SHARES:
             sums = np.concatenate([[0], np.cumsum(np.log10((1 - share) * single + share * paired))])
@@ -175,16 +187,48 @@ class Model:
         return best + np.log10(np.mean(10.0 ** (np.array(logs) - best), axis=0))
 
 
-def learn(texts: DataFrame) -> tuple[Model, DataFrame]:
-    """Count the texts; return the model and the table of all words with their exact counts."""
+def learn(texts: DataFrame) -> tuple[Model, DataFrame, DataFrame]:
+    """Count the texts; return the model, the table of all words with their exact counts, and the table of
+    n-grams that the filter has no room for with their levels."""
     spark = texts.sparkSession
     segments = shuffle_partitions(spark)
     merged = stored(merge_counts(count_ngrams(texts, segments), segments), "ngrams")
-    words = stored(word_rows(merged), "word_counts")
+    words = stored(unpacked(merged, "keys", "counts", ("token", "n")), "word_counts")
     totals = words.agg(F.sum("n").alias("total"), F.count("*").alias("distinct")).first()
     common = words.orderBy(F.desc("n"), "token").limit(COMMON_WORDS).toArrow()
     filled = merged.select("segment", "bits").collect()
-    return Model(totals["total"] or 0, totals["distinct"], common, filled, segments), words
+    return Model(totals["total"] or 0, totals["distinct"], common, filled, segments), words, \
+        unpacked(merged.where("length(rest_keys) > 0"), "rest_keys", "rest_levels", ("key", "level"))
+
+
+def with_rest(docs: DataFrame, rest: DataFrame, shared: Broadcast) -> DataFrame:
+    """Add ``rest`` to documents: keys and levels of those of their n-grams that are only in the table ``rest``."""
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        row = TaskContext.get().partitionId() << 40
+        for batch in slices(batches, "text"):
+            tokens, bounds = _tokens(Words(batch.column("text")))
+            keys, which = np.unique(np.column_stack([tokens, _pairs(tokens)]).ravel(), return_inverse=True)
+            missing = np.flatnonzero((shared.value.level(keys) == 0)[which])
+            edges = np.searchsorted(missing, 2 * bounds).astype(np.int32)
+            yield pa.record_batch({"row": pa.array(np.arange(row, row + batch.num_rows)), "doc_id": batch.column("doc_id"), "text": batch.column("text"),
+                                   "missing": pa.ListArray.from_arrays(pa.array(edges), pa.array(keys[which[missing]].view(np.int64)))})
+            row += batch.num_rows
+
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    asked = stored(docs.select("doc_id", "text").mapInArrow(ask, f"row long, doc_id {kind}, text string, missing array<long>"), "asked")
+    found = asked.select("row", F.explode(F.array_distinct("missing")).alias("key")).join(rest, "key") \
+        .groupBy("row").agg(F.collect_list(F.struct("key", "level")).alias("rest"))
+    return asked.join(found, "row", "left").select("doc_id", "text", "rest")
+
+
+def _rest_of(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """The joined n-grams of a batch: sorted keys and their levels."""
+    if "rest" not in batch.schema.names:
+        return np.zeros(0, np.uint64), np.zeros(0, np.int64)
+    found = batch.column("rest").flatten()
+    keys, first = np.unique(found.field("key").to_numpy(zero_copy_only=False).astype(np.int64).view(np.uint64), return_index=True)
+    return keys, found.field("level").to_numpy(zero_copy_only=False).astype(np.int64)[first]
 
 
 def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
@@ -195,8 +239,9 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     train_tokens, base_score (exact add-one word model) and score (this model), both log10 probabilities.
     Common words are looked up in the worker; the others are joined with the table of all words.
     """
-    model, words = learn(training)
+    model, words, rest = learn(training)
     shared = docs.sparkSession.sparkContext.broadcast(model)
+    texts = with_rest(docs, rest, shared) if rest.limit(1).count() else docs.select("doc_id", "text")
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model, row = shared.value, TaskContext.get().partitionId() << 40
@@ -209,12 +254,12 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
             yield pa.record_batch({
                 "row": pa.array(np.arange(row, row + batch.num_rows)), "doc_id": batch.column("doc_id"),
                 "n_tokens": pa.array(np.diff(bounds), pa.int64()), "common": pa.array(np.diff(known[bounds]), pa.int64()),
-                "common_log": pa.array(np.diff(logs[bounds])), "score": pa.array(model.score(tokens, bounds)),
+                "common_log": pa.array(np.diff(logs[bounds])), "score": pa.array(model.score(tokens, bounds, _rest_of(batch))),
                 "rare": pa.ListArray.from_arrays(pa.array(edges), pa.array(tokens[rare].view(np.int64)))})
             row += batch.num_rows
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    scored = stored(docs.select("doc_id", "text").mapInArrow(
+    scored = stored(texts.mapInArrow(
         score, f"row long, doc_id {kind}, n_tokens long, common long, common_log double, score double, rare array<long>"), "scores")
     rare = scored.select("row", F.explode("rare").alias("token")).join(words, "token") \
         .groupBy("row").agg(F.count("*").alias("rare_known"), F.sum(F.log10(F.col("n") + 1)).alias("rare_log"))
