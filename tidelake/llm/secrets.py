@@ -1,7 +1,8 @@
 """Find credentials in texts, also where they are wrapped in URL, Unicode, base64 or compressed layers.
 
 Every text starts a worklist. Each layer is scanned for credentials and for encoded runs; whatever a run
-decodes to joins the list, until nothing new appears. A layer seen before at the same place is not opened again. Every find
+decodes to joins the list, until nothing new appears. Escapes are also decoded in the layer as a whole, as a name and
+its value may stand in different runs, and base64 also across line breaks. A layer seen before at the same place is not opened again. Every find
 keeps the span of the original text that it came from.
 """
 
@@ -11,7 +12,8 @@ import base64
 import binascii
 import re
 import zlib
-from collections.abc import Callable, Iterator
+from array import array
+from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -29,6 +31,7 @@ _HEX = re.compile(r"[0-9a-f]{16,}")
 _ESCAPED = re.compile(r"\S*(?:%[0-9A-Fa-f]{2}|\\u[0-9A-Fa-f]{4}|\\x[0-9A-Fa-f]{2})\S*")
 _UNIT = re.compile(r"(?:%[0-9A-Fa-f]{2})+|(?:\\u[0-9A-Fa-f]{4})+|(?:\\x[0-9A-Fa-f]{2})+")
 _BASE64 = re.compile(r"[A-Za-z0-9+/_-]{20,}={0,2}")
+_WRAPPED = re.compile(r"(?<![A-Za-z0-9+/_-])(?:[A-Za-z0-9+/_-]{20,}+\r?\n)+[A-Za-z0-9+/_-]*={0,2}")
 
 Span = Callable[[int, int], tuple[int, int]]
 
@@ -43,16 +46,32 @@ def matches(text: str) -> Iterator[tuple[str, int, int]]:
             yield kind, m.start(), m.end()
 
 
-def _unescaped(run: str) -> tuple[str, list[int]]:
+def wrapped_runs(text: str) -> Iterator[tuple[int, int]]:
+    """Start and end of base64 that may go on over line breaks: neighbouring lines as a whole, and those of equal
+    length with a shorter last one. Each comes also without its last line, which may be a word of the text."""
+    for m in _WRAPPED.finditer(text):
+        lines = [(m.start() + x.start(), m.start() + x.end()) for x in re.finditer(r"[^\r\n]+", m[0])]
+        blocks, first = {(0, len(lines))}, 0
+        for i in range(1, len(lines) + 1):
+            length = lines[first][1] - lines[first][0]
+            if i == len(lines) or lines[i][1] - lines[i][0] != length:
+                shorter = i < len(lines) and lines[i][1] - lines[i][0] < length
+                blocks.add((first, i + shorter))
+                first = i
+        blocks |= {(a, b - 1) for a, b in blocks}
+        yield from sorted((lines[a][0], lines[b - 1][1]) for a, b in blocks if b - a > 1)
+
+
+def _unescaped(run: str) -> tuple[str, array]:
     """Decode the escapes of a run; also give, for each character and the end, its place in the run."""
-    out, places, at = [], [], 0
+    out, places, at = [], array("q"), 0
 
-    def keep(text: str, starts: list[int]) -> None:
+    def keep(text: str, starts: Iterable[int]) -> None:
         out.append(text)
         places.extend(starts)
 
     for m in _UNIT.finditer(run):
-        keep(run[at:m.start()], list(range(at, m.start())))
+        keep(run[at:m.start()], range(at, m.start()))
         if m[0][0] == "%":
             decoded = bytes.fromhex(m[0].replace("%", "")).decode("utf-8", "replace")
         else:
@@ -61,8 +80,9 @@ def _unescaped(run: str) -> tuple[str, list[int]]:
         step = len(m[0]) / max(1, len(decoded))
         keep(decoded, [m.start() + int(i * step) for i in range(len(decoded))])
         at = m.end()
-    keep(run[at:], list(range(at, len(run))))
-    return "".join(out), [*places, len(run)]
+    keep(run[at:], range(at, len(run)))
+    places.append(len(run))
+    return "".join(out), places
 
 
 def _unpacked(data: bytes) -> bytes:
@@ -97,13 +117,14 @@ def find_secrets(text: str | None) -> list[tuple[str, int, int, int]]:
             found.setdefault((kind, *span(start, end)), depth)
         inner: list[tuple[str, Span]] = []
         if "%" in layer or "\\" in layer:
-            for m in _ESCAPED.finditer(layer):
-                decoded, places = _unescaped(m[0])
-                inner.append((decoded, lambda a, b, p=places, o=m.start(), s=span: s(o + p[a], o + max(p[b], p[a] + 1))))
-        for m in _BASE64.finditer(layer):
-            decoded = _from_base64(m[0])
+            runs = [m.span() for m in _ESCAPED.finditer(layer)]
+            for start, end in dict.fromkeys([(0, len(layer)), *runs] if runs else []):
+                decoded, places = _unescaped(layer[start:end])
+                inner.append((decoded, lambda a, b, p=places, o=start, s=span: s(o + p[a], o + max(p[b], p[a] + 1))))
+        for run in [*(m.span() for m in _BASE64.finditer(layer)), *wrapped_runs(layer)]:
+            decoded = _from_base64(re.sub(r"[\r\n]+", "", layer[slice(*run)]))
             if decoded is not None:
-                inner.append((decoded, lambda a, b, o=m.span(), s=span: s(*o)))
+                inner.append((decoded, lambda a, b, o=run, s=span: s(*o)))
         for decoded, own in inner:
             layer_key = (decoded, *own(0, len(decoded)))
             if layer_key not in seen:
