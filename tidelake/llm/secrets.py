@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import base64
 import binascii
+import codecs
+import hashlib
 import re
 import zlib
 from array import array
@@ -23,7 +25,8 @@ from tidelake.llm.words import slices
 from tidelake.sources.tables import read_table
 
 KINDS = ("assign", "access", "hex")
-MOST_UNPACKED = 1 << 26
+PORTION = 1 << 26
+OVERLAP = 1 << 20
 
 _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
@@ -85,51 +88,77 @@ def _unescaped(run: str) -> tuple[str, array]:
     return "".join(out), places
 
 
-def _unpacked(data: bytes) -> bytes:
-    """The content of gzip or zlib data; other data as it is. Beyond 64 MB it counts as no text."""
-    if data[:2] in (b"\x1f\x8b", b"\x78\x01", b"\x78\x9c", b"\x78\xda"):
+def _unpacked(data: bytes) -> Iterator[bytes]:
+    """The content of gzip or zlib data, all its members in turn, in pieces of at most ``PORTION``; other data as it is."""
+    opened_any = False
+    while data[:2] in (b"\x1f\x8b", b"\x78\x01", b"\x78\x5e", b"\x78\x9c", b"\x78\xda"):
         opened = zlib.decompressobj(wbits=47)
-        content = opened.decompress(data, MOST_UNPACKED)
-        return b"\xff" if opened.unconsumed_tail else content
-    return data
-
-
-def _from_base64(run: str) -> str | None:
-    """The text behind a base64 run, or None if there is none."""
+        try:
+            piece = opened.decompress(data, PORTION)
+            while piece:
+                opened_any = True
+                yield piece
+                piece = b"" if opened.eof else opened.decompress(opened.unconsumed_tail, PORTION)
+        except zlib.error:
+            break
+        opened_any |= opened.eof
+        data = opened.unused_data
+    if not opened_any:
+        yield data
+
+
+def _from_base64(run: str) -> Iterator[str]:
+    """The text behind a base64 run, if there is any. One longer than ``PORTION`` comes in portions that overlap."""
     body = run.rstrip("=").replace("-", "+").replace("_", "/")
+    decoder, text, fresh = codecs.getincrementaldecoder("utf-8")(), "", False
     try:
-        data = _unpacked(base64.b64decode(body[:len(body) - (len(body) % 4 == 1)] + "=" * (-len(body) % 4 % 3)))
-        text = data.decode("utf-8")
-    except (ValueError, binascii.Error, zlib.error):
-        return None
-    return text if text and sum(c.isprintable() or c in "\t\r\n" for c in text) >= 0.9 * len(text) else None
+        data = base64.b64decode(body[:len(body) - (len(body) % 4 == 1)] + "=" * (-len(body) % 4 % 3))
+        for piece in _unpacked(data):
+            if len(text) + len(piece) > PORTION and fresh:
+                if _readable(text):
+                    yield text
+                text = text[-OVERLAP:]
+            text += decoder.decode(piece)
+            fresh = True
+        decoder.decode(b"", True)
+    except (ValueError, binascii.Error):
+        pass
+    if _readable(text):
+        yield text
+
+
+def _readable(text: str) -> bool:
+    return bool(text) and sum(c.isprintable() or c in "\t\r\n" for c in text) >= 0.9 * len(text)
+
+
+def _scan(layer: str, span: Span, depth: int, found: dict[tuple[str, int, int], int]) -> list[tuple[Iterable[str], Span]]:
+    """Add the credentials of a layer to ``found``; return the layers inside it, which are decoded when read."""
+    for kind, start, end in matches(layer):
+        found.setdefault((kind, *span(start, end)), depth)
+    inner: list[tuple[Iterable[str], Span]] = []
+    if "%" in layer or "\\" in layer:
+        runs = [m.span() for m in _ESCAPED.finditer(layer)]
+        for start, end in dict.fromkeys([(0, len(layer)), *runs] if runs else []):
+            decoded, places = _unescaped(layer[start:end])
+            inner.append(([decoded], lambda a, b, p=places, o=start, s=span: s(o + p[a], o + max(p[b], p[a] + 1))))
+    for run in [*(m.span() for m in _BASE64.finditer(layer)), *wrapped_runs(layer)]:
+        inner.append((_from_base64(re.sub(r"[\r\n]+", "", layer[slice(*run)])), lambda a, b, o=run, s=span: s(*o)))
+    return inner
 
 
 def find_secrets(text: str | None) -> list[tuple[str, int, int, int]]:
     """Kind, start, end (code points, end exclusive) and layer of every credential, in order of start and
     kind. Layer 0 is the text itself; a find that several layers give keeps the outermost."""
     found: dict[tuple[str, int, int], int] = {}
-    work: list[tuple[str, Span, int]] = [(text or "", lambda a, b: (a, b), 0)]
-    seen = {(text or "", 0, len(text or ""))}
+    work: list[tuple[Iterable[str], Span, int]] = [([text or ""], lambda a, b: (a, b), 0)]
+    seen = set()
     while work:
-        layer, span, depth = work.pop(0)
-        for kind, start, end in matches(layer):
-            found.setdefault((kind, *span(start, end)), depth)
-        inner: list[tuple[str, Span]] = []
-        if "%" in layer or "\\" in layer:
-            runs = [m.span() for m in _ESCAPED.finditer(layer)]
-            for start, end in dict.fromkeys([(0, len(layer)), *runs] if runs else []):
-                decoded, places = _unescaped(layer[start:end])
-                inner.append((decoded, lambda a, b, p=places, o=start, s=span: s(o + p[a], o + max(p[b], p[a] + 1))))
-        for run in [*(m.span() for m in _BASE64.finditer(layer)), *wrapped_runs(layer)]:
-            decoded = _from_base64(re.sub(r"[\r\n]+", "", layer[slice(*run)]))
-            if decoded is not None:
-                inner.append((decoded, lambda a, b, o=run, s=span: s(*o)))
-        for decoded, own in inner:
-            layer_key = (decoded, *own(0, len(decoded)))
+        layers, span, depth = work.pop(0)
+        for layer in layers:
+            layer_key = (hashlib.sha256(layer.encode("utf-8", "surrogatepass")).digest(), *span(0, len(layer)))
             if layer_key not in seen:
                 seen.add(layer_key)
-                work.append((decoded, own, depth + 1))
+                work += [(inner, own, depth + 1) for inner, own in _scan(layer, span, depth, found)]
     order = sorted(found, key=lambda f: (f[1], KINDS.index(f[0]), f[2]))
     return [(*f, found[f]) for f in order]
 
