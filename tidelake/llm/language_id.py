@@ -15,7 +15,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
@@ -36,14 +36,15 @@ def training_rows(docs: DataFrame) -> DataFrame:
 
 
 def word_counts(labelled: DataFrame) -> list:
-    """The most frequent words of a sample of at most about ``SAMPLE_PER_LANGUAGE`` documents of each
+    """The ``MOST_WORDS`` most frequent words of each language in a sample of at most about ``SAMPLE_PER_LANGUAGE`` documents of each
     language, with their language and count."""
     sizes = labelled.groupBy("lang").agg(F.count("*").alias("n"))
     chance = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) / F.lit(float(1 << 20))
     sample = labelled.join(F.broadcast(sizes), "lang").where(chance * F.col("n") < SAMPLE_PER_LANGUAGE)
     words = sample.select("lang", F.explode(F.regexp_extract_all(F.lower("text"), F.lit("\\p{L}+"), F.lit(0))).alias("word"))
+    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "word"))
     return words.groupBy("lang", "word").agg(F.count("*").alias("n")) \
-        .orderBy(F.desc("n"), "lang", "word").limit(MOST_WORDS).collect()
+        .withColumn("place", place).where(F.col("place") <= MOST_WORDS).drop("place").collect()
 
 
 class LanguageModel:
