@@ -66,6 +66,12 @@ def test_near_groups_match_brute_force(spark):
     assert {r["doc_id"] for r in without_near_copies(docs).collect()} == {i for i in want if want[i] == i}
 
 
+def test_near_copies_whose_signature_bits_differ_by_chance(spark):
+    text = [f"w2009x{i}" for i in range(44)]
+    docs = spark.createDataFrame([(1, " ".join(text)), (2, " ".join(text[:34]))], "doc_id long, text string")
+    assert {r["component_id"] for r in near_duplicates(docs).collect()} == {1}
+
+
 def test_near_groups_of_nothing_and_of_rows_without_id(spark):
     assert near_duplicates(spark.createDataFrame([], SCHEMA)).count() == 0
     rows = near_duplicates(spark.createDataFrame([(None, "a b c d e f", None, None, None, None)] * 2, SCHEMA)).collect()

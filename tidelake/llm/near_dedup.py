@@ -30,7 +30,7 @@ SIMILARITY_PERCENT = 75
 PERMUTATIONS = 128
 BAND_VALUES = 6
 BANDS = 2 * PERMUTATIONS // BAND_VALUES
-MOST_DIFFERENT_BITS = 51
+MOST_DIFFERENT_BITS = 64
 PAYING_SHARE = 0.2
 BLOCK = 512
 BITS = ["bits0", "bits1", "bits2", "bits3"]
