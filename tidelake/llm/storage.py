@@ -21,6 +21,13 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def temporary_folder(spark: SparkSession, purpose: str) -> str:
+    """A new folder under the shared checkpoint folder, which Hadoop deletes when the session ends."""
+    path = scratch_dir(spark, purpose)
+    _delete_at_exit(spark, path)
+    return path
+
+
 def _delete_at_exit(spark: SparkSession, path: str) -> None:
     folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(folder)
