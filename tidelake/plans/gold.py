@@ -32,13 +32,14 @@ def fact_projection(silver_rows: DataFrame, *keep: str) -> DataFrame:
         utc_date("order_date").alias("order_date"), F.col("batch_date").alias("_date"), *keep)
 
 
-def facts_with_reject_reason(silver_sales: DataFrame) -> DataFrame:
+def facts_with_reject_reason(silver_sales: DataFrame, *keep: str) -> DataFrame:
     """Fact rows plus ``_reject``: the Gold rule or table constraint that keeps the row out.
 
-    Gold rules see Silver values; constraints see the projected fact row.
+    Gold rules see Silver values; constraints see the projected fact row. ``keep`` names extra
+    columns carried along unchanged.
     """
     routed = gold_routed_sales(silver_sales).withColumnRenamed(R.RULE_COL, "_gold_rule")
-    facts = fact_projection(routed, "record_id", "_gold_rule")
+    facts = fact_projection(routed, "record_id", "_gold_rule", *keep)
     constraint = R.first_violated_constraint(FACT_ORDERS_CONSTRAINTS)
     return facts.withColumn("_reject", F.coalesce(F.col("_gold_rule"), constraint)).drop("_gold_rule")
 

@@ -41,6 +41,7 @@ from tidelake.plans.retail import (
     FACT_ORDERS_CONSTRAINTS,
     INVENTORY,
     SALES,
+    SourceSpec,
     source_spec,
 )
 from tidelake.session import checkpoint_root, use_utc
@@ -116,12 +117,12 @@ def read_or_empty(spark: SparkSession, path: str, ddl: str) -> DataFrame:
 
 # --- Bronze to Silver -----------------------------------------------------------------------
 
-def run_bronze_to_silver(spark: SparkSession, records: DataFrame, source: str, lake: Lake,
+def run_bronze_to_silver(spark: SparkSession, records: DataFrame, source: str | SourceSpec, lake: Lake,
                          batch_date: str | None = None, run_id: str = "run",
                          expected_dates: Sequence[str] = ()) -> dict[str, int]:
     """Validate, normalize, deduplicate and validate again; write Silver, quarantine and results.
 
-    ``records`` are the source's raw records (``batch_date`` and ``record_id`` included); with
+    ``source`` is the name of a configured source, or a configuration. ``records`` are the source's raw records (``batch_date`` and ``record_id`` included); with
     ``batch_date`` only that date is processed (an empty batch clears it), else every date
     present and every one of ``expected_dates``, which may have no record left. Each processed
     date's Silver, quarantine and result partitions are replaced; a date without records, or whose
@@ -129,7 +130,8 @@ def run_bronze_to_silver(spark: SparkSession, records: DataFrame, source: str, l
     warned and written counts.
     """
     use_utc(spark)
-    spec = source_spec(source)
+    spec = source if isinstance(source, SourceSpec) else source_spec(source)
+    source = spec.name
     if batch_date is not None:
         records = records.where(F.col("batch_date") == batch_date)
     st = S.stages(records, spec)
@@ -208,12 +210,18 @@ def _dates(start: str, end: str) -> list[str]:
     return [(a + dt.timedelta(days=i)).isoformat() for i in range((b - a).days + 1)]
 
 
+def window_dates(last: str, days: int) -> list[str]:
+    """The ``days`` dates that end on ``last``."""
+    return _dates(_date_minus(last, days - 1), last)
+
+
 def restate_facts(spark: SparkSession, lake: Lake, processing_date: str, days: int = 7,
-                  run_id: str = "run") -> int:
+                  run_id: str = "run", keep_if_empty: bool = True) -> int:
     """Rebuild the fact rows of processing dates [D-days+1, D] from Silver; other dates stay.
 
     Gold rule and constraint failures go to quarantine (tier 'gold'). Empty Silver input leaves
-    the fact table unchanged. Returns the rows written.
+    the fact table unchanged, or clears the window without ``keep_if_empty``. Returns the rows
+    written.
     """
     start = _date_minus(processing_date, days - 1)
     silver = read_silver(spark, lake, "sales").where(
@@ -223,7 +231,7 @@ def restate_facts(spark: SparkSession, lake: Lake, processing_date: str, days: i
         per_date = judged.groupBy("_date").agg(
             F.count_if(F.col("_reject").isNull()).alias("kept"),
             F.count(F.lit(1)).alias("rows")).collect()
-        if not per_date:
+        if not per_date and keep_if_empty:
             return 0
         facts = judged.where(F.col("_reject").isNull()).select(*G.FACT_COLUMNS)
         R.enforce(facts, FACT_ORDERS_CONSTRAINTS)

@@ -48,6 +48,7 @@ class SourceSpec:
     silver_rules: tuple[Rule, ...]
     gold_rules: tuple[Rule, ...]
     records_key: str  # key of the record list in API response pages
+    ties: tuple[str, ...] = ("record_id",)  # pick the latest version when ingested_at does not; greatest first
 
     @property
     def record_cols(self) -> tuple[str, ...]:

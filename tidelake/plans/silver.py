@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidelake.operators import rules as R
@@ -48,25 +48,34 @@ def normalize(df: DataFrame, spec: SourceSpec) -> DataFrame:
     return normalize_columns(df, spec.trim_cols, spec.lower_cols, spec.time_cols)
 
 
-def dedup_order(df: DataFrame) -> list:
-    """Latest ingestion first (NULL last), then the highest reader row id."""
-    return [*desc_nulls_last("ingested_at"), F.col("record_id")]
+def dedup_order(spec: SourceSpec) -> list[Column]:
+    """Latest ingestion first (NULL last), then the source's tie-breaking columns."""
+    return [*desc_nulls_last("ingested_at"), *[F.col(c) for c in spec.ties]]
 
 
 def deduplicate(df: DataFrame, spec: SourceSpec, versions_col: str | None = None) -> DataFrame:
     """Keep the latest version per (batch_date, business key); older versions are dropped."""
-    return latest_per_key(df, ["batch_date", *spec.key], dedup_order(df), versions_col)
+    return latest_per_key(df, ["batch_date", *spec.key], dedup_order(spec), versions_col)
 
 
 def stages(bronze_records: DataFrame, spec: SourceSpec) -> Stages:
     """The lazy Bronze-to-Silver funnel of one source over every batch date of the input."""
     routed = R.route(bronze_records, spec.bronze_rules)
-    survivors = (R.clean_rows(routed)
-                 .select(*spec.silver_cols, F.col(R.FLAGS_COL).alias("_bronze_flags")))
-    latest = deduplicate(normalize(survivors, spec), spec)
-    silver_routed = R.route(latest, spec.silver_rules, prior_flags="_bronze_flags")
-    silver_routed = silver_routed.withColumnRenamed(R.FLAGS_COL, "_all_flags")
-    return Stages(spec, routed, silver_routed)
+    return Stages(spec, routed, judge_latest(deduplicate(candidates(routed, spec), spec), spec))
+
+
+def candidates(routed: DataFrame, spec: SourceSpec, *keep: str) -> DataFrame:
+    """Normalized rows that passed the Bronze rules, from which the latest versions are picked.
+    ``keep`` names extra columns carried along unchanged."""
+    extra = [c for c in (*spec.ties, *keep) if c not in spec.silver_cols]
+    passed = R.clean_rows(routed).select(*spec.silver_cols, *extra, F.col(R.FLAGS_COL).alias("_bronze_flags"))
+    return normalize(passed, spec)
+
+
+def judge_latest(latest: DataFrame, spec: SourceSpec) -> DataFrame:
+    """Latest versions routed by the Silver rules, with the warnings of both tiers in ``_all_flags``."""
+    routed = R.route(latest, spec.silver_rules, prior_flags="_bronze_flags")
+    return routed.withColumnRenamed(R.FLAGS_COL, "_all_flags")
 
 
 def silver_rows(bronze_records: DataFrame, spec: SourceSpec) -> DataFrame:
