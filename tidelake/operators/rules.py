@@ -5,9 +5,10 @@ first failing ERROR rule (it is routed to quarantine with that rule's name); a f
 keeps the row and appends the rule's name to its flags. A condition that evaluates to NULL
 passes, as SQL filters do.
 
-Everything here is one projection plus, for outcome counts, one aggregation, whatever the
-number of rules: no per-rule actions, no set differences and no driver-side id lists, so the
-routing adds no shuffle to the plan.
+Row rules are one projection plus, for outcome counts, one aggregation, whatever their number: no
+per-rule actions, no set differences and no driver-side id lists, so the routing adds no shuffle to
+the plan. Rules over the whole table may stand anywhere in the list; each adds one join with its
+failing keys (see :func:`with_table_rules`).
 """
 
 from __future__ import annotations
@@ -193,14 +194,31 @@ def with_passed(outcomes: DataFrame) -> DataFrame:
     return outcomes.withColumn("passed", F.col("failing_count") == 0)
 
 
-def apply_frame_rule(df: DataFrame, rule: FrameRule) -> DataFrame:
+def with_table_rules(df: DataFrame, rules: Sequence[Rule | FrameRule]) -> tuple[DataFrame, list[Rule]]:
+    """Turn an ordered list of row rules and whole-table rules into row rules alone.
+
+    Each whole-table rule judges the rows that passed every earlier ERROR rule and leaves its verdict
+    in a column of the frame; the returned rule reads that column. Row rules between two of them stay
+    one condition, evaluated in one pass. The result suits :func:`route` and the outcome counts. The
+    input is read once per whole-table rule and once more, so pass a stored table.
+    """
+    as_row_rules: list[Rule] = []
+    for rule in rules:
+        if isinstance(rule, FrameRule):
+            df = apply_frame_rule(df, rule, df.where(_first_error_position(as_row_rules).isNull()))
+            rule = Rule(rule.name, rule.severity, f"`_fails_{rule.name}`", rule.description)
+        as_row_rules.append(rule)
+    return df, as_row_rules
+
+
+def apply_frame_rule(df: DataFrame, rule: FrameRule, judged: DataFrame | None = None) -> DataFrame:
     """Mark rows whose keys the frame rule reports, with a left join to the distinct failing keys.
 
-    Adds boolean ``_fails_<name>``. Rows with a NULL key never match a key and so pass unless the
+    The rule sees the rows ``judged``, by default all. Adds boolean ``_fails_<name>``. Rows with a NULL key never match a key and so pass unless the
     rule itself reports NULL keys through ``null_safe`` comparisons.
     """
     flag = f"_fails_{rule.name}"
-    failing = (rule.failing_keys(df)
+    failing = (rule.failing_keys(df if judged is None else judged)
                .select(*[F.col(k).alias(f"_fk_{k}") for k in rule.keys]).distinct()
                .withColumn(flag, F.lit(True)))
     cond = [F.col(k).eqNullSafe(F.col(f"_fk_{k}")) for k in rule.keys]

@@ -181,13 +181,14 @@ def _bronze_silver_outcomes(st: S.Stages, calls: DataFrame) -> DataFrame:
 
 def write_outcomes(outcomes: DataFrame, lake: Lake, source: str, run_id: str) -> None:
     """Store rule outcomes (one row per call and rule), replacing the outcomes of the same
-    source, batch dates and tables (Bronze and Silver outcomes, or Gold outcomes)."""
+    source, batch dates and tables (Bronze and Silver, Gold, or cross-table outcomes)."""
     out = outcomes.select(
         F.concat_ws("/", F.lit(run_id), "table_name", "batch_date").alias("run_id"),
         "table_name", "rule_name", "severity", "passed", "failing_count",
         F.current_timestamp().alias("run_timestamp"),
         F.lit(source).alias("source"), "batch_date",
         F.when(F.col("table_name").startswith("gold_"), F.lit("gold"))
+        .when(F.col("table_name").startswith("cross_table_"), F.lit("cross_table"))
         .otherwise(F.lit("bronze_silver")).alias("stage"))
     replace_partitions(out, lake.dq_results, ["source", "batch_date", "stage"])
 
