@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidelake.functions.text import strip_spaces
 from tidelake.operators import metrics as M
 from tidelake.operators import rules as R
 from tidelake.operators.dedup import desc_nulls_last, latest_per_key
+from tidelake.operators.joins import frequent_keys, join_by_pieces
 from tidelake.plans import gold as G
 from tidelake.plans import silver as S
 from tidelake.plans.retail import (
@@ -121,11 +123,17 @@ def dim_customer_current(spark: SparkSession, data_dir: str) -> DataFrame:
             .select("customer_id", "last_known_status", "valid_from"))
 
 
+def frequent_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products on so many orders that joins deal them into pieces, counted on the raw records."""
+    ids = bronze(spark, data_dir, SALES).select(strip_spaces("product_id").alias("product_id"))
+    return frequent_keys(ids, "product_id")
+
+
 def referential_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fact rows whose product is NULL or missing from the product dimension."""
     facts = fact_orders(spark, data_dir)
     products = dim_product_scd1(spark, data_dir).select("product_id")
-    missing = facts.join(products, "product_id", "left_anti")
+    missing = join_by_pieces(facts, products, "product_id", frequent_products(spark, data_dir), ["order_id", "_date"], "left_anti")
     return missing.select("_date", "order_id", "product_id")
 
 
