@@ -115,6 +115,27 @@ def test_flatten_pages_shapes(spark):
                    ("c2", 1, 0, {"s": 1}, None), ("c2", 1, 1, {"s": 2}, None)]
 
 
+def test_records_of_any_type_stay_json(spark):
+    bodies = ['{"orders": ["text", null, 3, "3", "[1", {"b": 1.50, "a": "x"}, [true, "k"], "null"]}', '{"orders": "[text"}', '{"orders": 7}',
+              '["t", {"a": null}]', '{"orders": [{"a": 1, "a": 2}], "orders_": 1}', '[]', 'no json', '{"orders": {}}']
+    df = spark.createDataFrame([("c", "sales", "d", i, 200, b) for i, b in enumerate(bodies)],
+                               "call_id string, source string, batch_date string, request_seq int, status_code int, body string")
+    got = {(r["request_seq"], r["position"]): json.loads(r["record"]) for r in L.flatten_pages(df, {"sales": "orders"}).collect()}
+    assert got == {**{(0, i): v for i, v in enumerate(["text", None, 3, "3", "[1", {"b": 1.5, "a": "x"}, [True, "k"], "null"])},
+                   (1, 0): "[text", (2, 0): 7, (3, 0): "t", (3, 1): {"a": None}, (4, 0): {"a": 2}, (7, 0): {}}
+
+
+def test_a_fetch_is_complete_with_all_pages_and_an_end(spark):
+    pages = [("whole", 1, 200, '{"orders": [{}, {}], "next": "2"}'), ("whole", 2, 200, '{"orders": [], "next": null}'),
+             ("failed", 1, 200, '[{}]'), ("failed", 2, 503, '{"error": "busy"}'), ("gap", 1, 200, '[{}]'), ("gap", 3, 200, '[{}]'),
+             ("cut", 1, 200, '{"orders": [{}], "next_url": "more"}'), ("headless", 2, 200, '[{}]'), ("empty", 1, 200, '{}')]
+    df = spark.createDataFrame([(c, "sales", "d", *rest) for c, *rest in pages],
+                               "call_id string, source string, batch_date string, request_seq int, status_code int, body string")
+    got = {r["call_id"]: (r["pages"], r["failed_pages"], r["records"], r["complete"]) for r in L.audit_fetches(df, {"sales": "orders"}).collect()}
+    assert got == {"whole": (2, 0, 2, True), "failed": (2, 1, 1, False), "gap": (2, 0, 2, False), "cut": (1, 0, 1, False),
+                   "headless": (1, 0, 1, False), "empty": (1, 0, 0, True)}
+
+
 def test_assemble_files_round_trip(spark, tmp_path):
     lines = [("inventory", "2025-01-01", "f1.json", 2, "second"), ("inventory", "2025-01-01", "f1.json", 1, "first é"),
              ("inventory", "2025-01-01", "f1.json", 3, ""), ("sales", "2025-01-02", "f2.json", 1, "only")]

@@ -75,3 +75,23 @@ def test_file_lines_land_without_gathering(spark, sf001, tmp_path):
     parts = sorted(f for f in os.listdir(folder) if f.startswith("part-"))
     data = b"".join(open(os.path.join(folder, p), "rb").read() for p in parts)
     assert data.endswith(b"\n") and data[:-1] == bytes(row["content"])
+
+
+def test_incomplete_fetches_leave_what_landed_before(spark, tmp_path):
+    from tidelake.plans.landing_jobs import land_complete_fetches
+
+    root = str(tmp_path / "api")
+
+    def land(*pages):
+        df = spark.createDataFrame([("sales", "2025-01-01", *p) for p in pages],
+                                   "source string, batch_date string, call_id string, request_seq int, status_code int, body string")
+        counts = land_complete_fetches(df, root)
+        landed = spark.read.text(root).collect()
+        return counts, sorted((r["call_id"], r["value"]) for r in landed)
+
+    first = ("a", 1, 200, '[{"n":1},{"n":2}]'), ("b", 1, 200, '[{"n":3}]')
+    assert land(*first) == ({"a": 2, "b": 1}, [("a", '{"n":1}'), ("a", '{"n":2}'), ("b", '{"n":3}')])
+    # run again, one fetch breaks off and the other has no records left
+    again = ("a", 1, 200, '{"orders":[{"n":9}],"next":"2"}'), ("b", 1, 200, "[]")
+    assert land(*again) == ({"b": 0}, [("a", '{"n":1}'), ("a", '{"n":2}')])
+    assert land(again[0]) == ({}, [("a", '{"n":1}'), ("a", '{"n":2}')])

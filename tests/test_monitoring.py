@@ -105,3 +105,10 @@ def test_latest_write_without_ready_by_time_means_no_sla(spark):
         [("t", "2025-12-31 05:00:00", "06:00"), ("t", "2025-12-31 07:00:00", None)],
         "table_name string, at string, sla_by_utc string").withColumn("last_refreshed_at", F.to_timestamp("at"))
     assert [r["status"] for r in sla_status(log, "2025-12-31").collect()] == ["NO_SLA"]
+
+
+def test_ready_by_time_of_a_later_first_write_does_not_count(spark):
+    log = spark.createDataFrame([("t", "2026-01-01 05:00:00", "06:00")], "table_name string, at string, sla_by_utc string") \
+        .withColumn("last_refreshed_at", F.to_timestamp("at"))
+    row = O.sla_status(log, "2025-12-31").first()
+    assert row["deadline"] is None and row["status"] == "NO_SLA"

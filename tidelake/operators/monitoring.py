@@ -167,7 +167,7 @@ def sla_status(refresh_log: DataFrame, day: str) -> DataFrame:
     """Per table: its latest refresh on ``day`` (UTC) against ``day`` at its ready-by time.
 
     MET, LATE, MISSED (no refresh that day) or NO_SLA. The ready-by time is taken from the
-    table's latest registry write up to the end of the day.
+    table's latest registry write up to the end of the day; a table first written later has none.
     """
     start = F.to_timestamp(F.lit(day))
     end = start + F.make_interval(days=F.lit(1))
@@ -176,10 +176,8 @@ def sla_status(refresh_log: DataFrame, day: str) -> DataFrame:
     per_table = refresh_log.groupBy("table_name").agg(
         F.max(F.when(in_day, F.col("last_refreshed_at"))).alias("refreshed_at"),
         F.max_by(F.when(upto_end, F.struct("sla_by_utc")),
-                 F.when(upto_end, F.col("last_refreshed_at"))).alias("_sla_then"),
-        F.max_by(F.struct("sla_by_utc"), F.col("last_refreshed_at")).alias("_sla_latest"))
-    sla = F.coalesce(F.col("_sla_then"), F.col("_sla_latest"))["sla_by_utc"]
-    deadline = F.try_to_timestamp(F.concat(F.lit(day + " "), sla), F.lit("yyyy-MM-dd HH:mm"))
+                 F.when(upto_end, F.col("last_refreshed_at"))).alias("_sla_then"))
+    deadline = F.try_to_timestamp(F.concat(F.lit(day + " "), F.col("_sla_then.sla_by_utc")), F.lit("yyyy-MM-dd HH:mm"))
     return per_table.select(
         "table_name", "refreshed_at", deadline.alias("deadline")).withColumn(
         "status",

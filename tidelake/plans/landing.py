@@ -10,6 +10,9 @@ from tidelake.session import use_utc
 from tidelake.sources import landed as L
 from tidelake.sources.tables import read_table
 
+# Where the response pages of each source keep their records.
+RECORDS_KEYS = {s.name: s.records_key for s in SOURCES.values()}
+
 
 def _lines(spark: SparkSession, data_dir: str, source: str) -> DataFrame:
     use_utc(spark)
@@ -42,8 +45,13 @@ def bronze_csv_scan_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 def api_page_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records of the landed API response pages, in page order, with each page's cursor."""
     use_utc(spark)
-    pages = read_table(spark, data_dir, "api_pages")
-    return L.flatten_pages(pages, {s.name: s.records_key for s in SOURCES.values()})
+    return L.flatten_pages(read_table(spark, data_dir, "api_pages"), RECORDS_KEYS)
+
+
+def api_fetch_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per paginated API fetch, whether all its pages arrived, so that incomplete fetches are run again."""
+    use_utc(spark)
+    return L.audit_fetches(read_table(spark, data_dir, "api_pages"), RECORDS_KEYS)
 
 
 def file_drop_land(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidelake.operators.sinks import land_ndjson, replace_partitions
+from tidelake.plans.landing import RECORDS_KEYS
+from tidelake.sources.landed import audit_fetches, flatten_pages
 
 
 def land_api_records(records: DataFrame, root: str) -> dict[tuple[str, str], int]:
@@ -16,6 +18,26 @@ def land_api_records(records: DataFrame, root: str) -> dict[tuple[str, str], int
     return {(r["source"], r["batch_date"]): r["count"] for r in counts}
 
 
+def land_complete_fetches(pages: DataFrame, root: str) -> dict[str, int]:
+    """Land the records of complete API fetches as NDJSON under ``root/source=S/batch_date=D/call_id=C/``.
+
+    A fetch that is incomplete lands nothing, and what it or others landed before stays in place. A complete
+    one replaces its folder, also when it holds no records. Returns the records of each landed fetch.
+    """
+    folder = ["source", "batch_date", "call_id"]
+    complete = audit_fetches(pages, RECORDS_KEYS).where("complete").select(*folder, F.col("records").alias("total"))
+    fetches = complete.collect()  # one row per fetch
+    if not fetches:
+        return {}
+    records = flatten_pages(pages, RECORDS_KEYS).join(complete, folder, "left_semi")
+    land_ndjson(records, root, folder, ["request_seq", "position"])
+    for r in fetches:
+        if not r["total"]:
+            records.limit(0).select("record").write.mode("overwrite").text(
+                f"{root.rstrip('/')}/source={r['source']}/batch_date={r['batch_date']}/call_id={r['call_id']}")
+    return {r["call_id"]: r["total"] for r in fetches}
+
+
 def land_files(files: DataFrame, root: str) -> dict[str, int]:
     """Store dropped files unchanged (name, line count, size, bytes) under
     ``root/source=S/batch_date=D/``, replacing those folders. Returns files landed per source."""

@@ -85,6 +85,24 @@ UNION ALL
 SELECT call_id, source, batch_date, request_seq, 0, CAST(val AS VARCHAR), next_cursor
 FROM v WHERE val IS NOT NULL AND json_type(val) NOT IN ('ARRAY', 'NULL')"""
 
+API_FETCH_AUDIT_SQL = f"""
+WITH flat AS ({API_PAGE_FLATTEN_SQL.strip()}),
+counted AS (SELECT call_id, source, batch_date, count(*) AS records FROM flat GROUP BY ALL),
+p AS (
+  SELECT source, batch_date, call_id, request_seq, status_code, try_cast(body AS JSON) AS j,
+         max(request_seq) OVER (PARTITION BY source, batch_date, call_id) AS last
+  FROM api_pages
+), calls AS (
+  SELECT source, batch_date, call_id, count(*) AS pages, count(*) FILTER (WHERE status_code <> 200) AS failed_pages,
+         list_sort(list(DISTINCT request_seq)) = range(1, max(last) + 1) AS gapless,
+         count(*) FILTER (WHERE request_seq = last AND json_type(j) = 'OBJECT'
+           AND (coalesce(json_type(j, '$.next'), 'NULL') <> 'NULL' OR coalesce(json_type(j, '$.next_url'), 'NULL') <> 'NULL')) AS goes_on
+  FROM p GROUP BY ALL
+)
+SELECT source, batch_date, call_id, pages, failed_pages, coalesce(records, 0) AS records,
+       failed_pages = 0 AND gapless AND goes_on = 0 AS complete
+FROM calls LEFT JOIN counted USING (source, batch_date, call_id)"""
+
 _CSV_FIELD = '(?:"(?:[^"]|"")*"|(?:[^,"][^,]*)?)'
 
 
