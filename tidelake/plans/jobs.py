@@ -174,6 +174,8 @@ def _bronze_silver_outcomes(st: S.Stages, calls: DataFrame) -> DataFrame:
     spec = st.spec
     bronze = (R.outcomes_for_groups(st.bronze, spec.bronze_rules, calls, ["batch_date"])
               .withColumn("table_name", F.lit(f"bronze_{spec.name}")))
+    if not spec.silver_rules:
+        return R.with_passed(bronze)
     silver = (R.outcomes_for_groups(st.deduplicated, spec.silver_rules, calls, ["batch_date"])
               .withColumn("table_name", F.lit(f"silver_{spec.name}")))
     return R.with_passed(bronze.unionByName(silver))

@@ -130,6 +130,23 @@ INVENTORY = SourceSpec(
     records_key="snapshots",
 )
 
+CUSTOMERS = SourceSpec(
+    name="customers",
+    bronze_table="landed_lines",
+    record_ddl=", ".join(f"{c} string" for c in CUSTOMER_CSV_COLUMNS),
+    key=("customer_id",),
+    trim_cols=CUSTOMER_CSV_COLUMNS[:6],
+    lower_cols=(),
+    time_cols=("signup_date", "ingested_at"),
+    silver_cols=("record_id", *CUSTOMER_CSV_COLUMNS, "batch_date"),
+    bronze_rules=(NO_CORRUPT_RECORD,
+                  Rule("no_null_customer_id", ERROR, "customer_id IS NULL OR trim(' ' FROM customer_id) = ''",
+                       "Every customer needs an id")),
+    silver_rules=(),
+    gold_rules=(),
+    records_key="customers",
+)
+
 SOURCES = {s.name: s for s in (SALES, INVENTORY)}
 
 

@@ -143,7 +143,7 @@ def quarantine_rows(st: Stages) -> DataFrame:
     normalized values for Silver rejects.
     """
     spec = st.spec
-    raw_cols = ["record_id", *spec.record_cols, "corrupt_record", "batch_date", "file_path"]
+    raw_cols = ["record_id", *spec.record_cols, "corrupt_record", "batch_date", "file_path", "file_name", "line_id", "position"]
     bronze = st.bronze_rejects.select(
         F.lit(spec.name).alias("source"), F.lit("bronze").alias("tier"), "batch_date", "record_id",
         F.col(R.RULE_COL).alias("rule_name"),
