@@ -10,6 +10,7 @@ from tidelake.operators import metrics as M
 from tidelake.operators import rules as R
 from tidelake.operators.dedup import desc_nulls_last, latest_per_key
 from tidelake.operators.joins import frequent_keys, join_by_pieces
+from tidelake.operators.sinks import stored
 from tidelake.plans import gold as G
 from tidelake.plans import silver as S
 from tidelake.plans.retail import (
@@ -188,8 +189,10 @@ def approx_daily_distinct_customers(spark: SparkSession, data_dir: str,
 
 def check_constraints_gold_tables(spark: SparkSession, data_dir: str,
                                   as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    """Violations of the dimension and metric table constraints, before those tables are written."""
-    silver_s = silver_sales(spark, data_dir)
+    """Violations of the dimension and metric table constraints, before those tables are written.
+
+    Silver sales feed three of the tables, so they are built and stored once."""
+    silver_s = stored(silver_sales(spark, data_dir), "silver_sales")
     facts = G.fact_rows(silver_s)
     reports = [
         R.constraint_report(G.dim_product_replay(silver_inventory(spark, data_dir)),
@@ -224,8 +227,11 @@ def tier_attrition(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_summary_gold(spark: SparkSession, data_dir: str, processing_date: str | None = None,
                      as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    """Row counts the Gold job reports: table sizes, and rows written for the fact window."""
-    silver_s = silver_sales(spark, data_dir)
+    """Row counts the Gold job reports: table sizes, and rows written for the fact window.
+
+    Silver sales feed four of the counts, so they are built and stored once."""
+    silver_s = stored(silver_sales(spark, data_dir), "silver_sales")
+    d = processing_date if processing_date is not None else latest_batch_date(spark, data_dir)
     facts = G.fact_rows(silver_s)
 
     def count_of(df: DataFrame, name: str) -> DataFrame:
@@ -234,7 +240,7 @@ def run_summary_gold(spark: SparkSession, data_dir: str, processing_date: str |
     parts = [
         count_of(G.dim_product_replay(silver_inventory(spark, data_dir)), "dim_product"),
         count_of(G.dim_customer_replay(silver_s).where("is_current"), "dim_customer"),
-        count_of(gold_fact_restatement(spark, data_dir, processing_date), "fact_orders"),
+        count_of(facts.where(F.col("_date").between(*_window_bounds(d, RESTATEMENT_DAYS))), "fact_orders"),
         count_of(M.daily_revenue_summary(facts), "daily_revenue_summary"),
         count_of(M.customer_features(facts, as_of), "customer_features"),
     ]
