@@ -9,13 +9,14 @@ prediction reads every whole text.
 from __future__ import annotations
 
 import uuid
-from collections import defaultdict
 from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
@@ -24,7 +25,6 @@ from tidelake.sources.tables import read_table
 
 UNDETERMINED = "und"
 SAMPLE_PER_LANGUAGE = 2_000
-MOST_WORDS = 100_000
 LONGEST_GRAM = 4
 
 _LETTERS = regex.compile(r"\p{L}+")
@@ -35,43 +35,60 @@ def training_rows(docs: DataFrame) -> DataFrame:
     return docs.where("text IS NOT NULL AND lang IS NOT NULL AND pmod(crc32(cast(doc_id AS string)), 3) != 1")
 
 
-def word_counts(labelled: DataFrame) -> list:
-    """The ``MOST_WORDS`` most frequent words of each language in a sample of at most about ``SAMPLE_PER_LANGUAGE`` documents of each
-    language, with their language and count."""
+def term_counts(labelled: DataFrame) -> DataFrame:
+    """Words and character n-grams of a sample of about ``SAMPLE_PER_LANGUAGE`` documents of each language.
+
+    One row per lang, size and term: words have size 0 and count each time they occur, n-grams have their length
+    and count once for each distinct word, which stands between spaces.
+    """
     sizes = labelled.groupBy("lang").agg(F.count("*").alias("n"))
     chance = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) / F.lit(float(1 << 20))
     sample = labelled.join(F.broadcast(sizes), "lang").where(chance * F.col("n") < SAMPLE_PER_LANGUAGE)
-    words = sample.select("lang", F.explode(F.regexp_extract_all(F.lower("text"), F.lit("\\p{L}+"), F.lit(0))).alias("word"))
-    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "word"))
-    return words.groupBy("lang", "word").agg(F.count("*").alias("n")) \
-        .withColumn("place", place).where(F.col("place") <= MOST_WORDS).drop("place").collect()
+    words = sample.select("lang", F.explode(F.regexp_extract_all(F.lower("text"), F.lit("\\p{L}+"), F.lit(0))).alias("word")) \
+        .groupBy("lang", "word").agg(F.count("*").alias("n"))
+    marked = F.concat(F.lit(" "), F.col("word"), F.lit(" "))
+
+    def terms(size: int) -> Column:
+        starts = F.filter(F.sequence(F.lit(1), F.length(marked)), lambda at: at <= F.length(marked) - size + 1)
+        return F.transform(starts, lambda at: F.struct(F.lit(size).alias("size"), marked.substr(at, F.lit(size)).alias("term"), F.lit(1).cast("long").alias("n")))
+
+    word = F.array(F.struct(F.lit(0).alias("size"), F.col("word").alias("term"), "n"))
+    found = F.concat(word, *[terms(size) for size in range(1, LONGEST_GRAM + 1)])
+    return words.select("lang", F.inline(found)).groupBy("lang", "size", "term").agg(F.sum("n").alias("n"))
 
 
 class LanguageModel:
-    """Log frequencies of words and n-grams, each as differences from the mean over the languages."""
+    """Log frequencies of words and n-grams, each as differences from the mean over the languages.
 
-    def __init__(self, counted: list) -> None:
+    It travels as columns. Every worker builds its own index of the terms when it scores the first word.
+    """
+
+    def __init__(self, counted: pa.Table) -> None:
         self.key = uuid.uuid4().hex
-        self.languages = sorted({r["lang"] for r in counted})
-        place = {lang: i for i, lang in enumerate(self.languages)}
-        words: dict[str, list[int]] = defaultdict(lambda: [0] * len(place))
-        grams: list[dict[str, list[int]]] = [defaultdict(lambda: [0] * len(place)) for _ in range(LONGEST_GRAM)]
-        for r in counted:
-            at = place[r["lang"]]
-            words[r["word"]][at] += r["n"]
-            marked = f" {r['word']} "
-            for size, known in enumerate(grams, start=1):
-                for i in range(len(marked) - size + 1):
-                    known[marked[i:i + size]][at] += 1
-        logs = [self._logs(words), *[self._logs(known) / size for size, known in enumerate(grams, start=1)]]
+        self.languages = sorted(counted["lang"].unique().to_pylist())
+        place = pc.index_in(counted["lang"], pa.array(self.languages, pa.string())).to_numpy()
+        sizes, counts = counted["size"].to_numpy(), counted["n"].to_numpy()
+        self.terms, logs = [], []
+        for size in range(LONGEST_GRAM + 1):
+            own = np.flatnonzero(sizes == size)
+            terms = counted["term"].take(pa.array(own)).combine_chunks().dictionary_encode()
+            table = np.full((len(terms.dictionary), len(self.languages)), 0.5)
+            np.add.at(table, (terms.indices.to_numpy(), place[own]), counts[own])
+            log = np.log(table / table.sum(axis=0))
+            logs.append((log - log.sum(axis=1, keepdims=True) / max(1, len(self.languages))) / max(1, size))
+            self.terms.append(terms.dictionary)
         self.logs = np.concatenate(logs).astype(np.float32)
-        self.words = {word: row for row, word in enumerate(words)}
-        self.grams = {gram: row for row, gram in enumerate((g for known in grams for g in known), start=len(words))}
 
-    def _logs(self, counts: dict[str, list[int]]) -> np.ndarray:
-        table = np.array(list(counts.values()), dtype=float).reshape(len(counts), len(self.languages)) + 0.5
-        logs = np.log(table / table.sum(axis=0))
-        return logs - logs.sum(axis=1, keepdims=True) / max(1, len(self.languages))
+    @cached_property
+    def words(self) -> dict[str, int]:
+        """The row of every known word."""
+        return {word: row for row, word in enumerate(self.terms[0].to_pylist())}
+
+    @cached_property
+    def grams(self) -> dict[str, int]:
+        """The row of every known n-gram."""
+        known = pa.concat_arrays(self.terms[1:]).to_pylist()
+        return {gram: row for row, gram in enumerate(known, start=len(self.terms[0]))}
 
     def score_word(self, word: str) -> np.ndarray:
         """Evidence of one run of letters for each language."""
@@ -106,7 +123,7 @@ def identify(docs: DataFrame, labelled: DataFrame, names: tuple[str, str] = ("la
     ``names`` are replaced. A text that is NULL, empty or without letters, or any text when nothing could be learned,
     is ``und`` with score 0. The score compares the best language with the others over the whole text.
     """
-    model = LanguageModel(word_counts(labelled))
+    model = LanguageModel(term_counts(labelled).toArrow())
     shared = docs.sparkSession.sparkContext.broadcast(model)
     columns = [c for c in docs.columns if c.lower() not in names]
     docs = docs.select(*[F.col(f"`{c}`") for c in columns])
