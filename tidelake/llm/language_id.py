@@ -9,6 +9,7 @@ prediction reads every whole text.
 from __future__ import annotations
 
 import uuid
+from collections import Counter
 from collections.abc import Iterator
 from functools import cached_property
 
@@ -16,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
@@ -46,15 +47,19 @@ def term_counts(labelled: DataFrame) -> DataFrame:
     sample = labelled.join(F.broadcast(sizes), "lang").where(chance * F.col("n") < SAMPLE_PER_LANGUAGE)
     words = sample.select("lang", F.explode(F.regexp_extract_all(F.lower("text"), F.lit("\\p{L}+"), F.lit(0))).alias("word")) \
         .groupBy("lang", "word").agg(F.count("*").alias("n"))
-    marked = F.concat(F.lit(" "), F.col("word"), F.lit(" "))
 
-    def terms(size: int) -> Column:
-        starts = F.filter(F.sequence(F.lit(1), F.length(marked)), lambda at: at <= F.length(marked) - size + 1)
-        return F.transform(starts, lambda at: F.struct(F.lit(size).alias("size"), marked.substr(at, F.lit(size)).alias("term"), F.lit(1).cast("long").alias("n")))
-
-    word = F.array(F.struct(F.lit(0).alias("size"), F.col("word").alias("term"), "n"))
-    found = F.concat(word, *[terms(size) for size in range(1, LONGEST_GRAM + 1)])
-    return words.select("lang", F.inline(found)).groupBy("lang", "size", "term").agg(F.sum("n").alias("n"))
+    def terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            counts: Counter[tuple[str, int, str]] = Counter()
+            for lang, word, n in zip(*(column.to_pylist() for column in batch.columns)):
+                counts[lang, 0, word] = n
+                marked = f" {word} "
+                counts.update((lang, size, marked[at:at + size]) for size in range(1, LONGEST_GRAM + 1) for at in range(len(marked) - size + 1))
+            langs, sizes, found = zip(*counts) if counts else ((), (), ())
+            yield pa.record_batch({"lang": pa.array(langs, pa.string()), "size": pa.array(sizes, pa.int32()),
+                                   "term": pa.array(found, pa.string()), "n": pa.array(counts.values(), pa.int64())})
+
+    return words.mapInArrow(terms, "lang string, size int, term string, n long").groupBy("lang", "size", "term").agg(F.sum("n").alias("n"))
 
 
 class LanguageModel:
