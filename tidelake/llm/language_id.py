@@ -119,6 +119,7 @@ class LanguageModel:
 
 
 _TOKENS = TokenRows()
+_TOKENS.MOST_TOKENS = 250_000
 
 
 def identify(docs: DataFrame, labelled: DataFrame, names: tuple[str, str] = ("lang_pred", "score")) -> DataFrame:
