@@ -9,8 +9,6 @@ keeps the span of the original text that it came from.
 from __future__ import annotations
 
 import base64
-import binascii
-import codecs
 import hashlib
 import re
 import zlib
@@ -31,7 +29,7 @@ OVERLAP = 1 << 20
 _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 _HEX = re.compile(r"[0-9a-f]{16,}")
-_ESCAPED = re.compile(r"\S*(?:%[0-9A-Fa-f]{2}|\\u[0-9A-Fa-f]{4}|\\x[0-9A-Fa-f]{2})\S*")
+_RUN = re.compile(r"\S+")
 _UNIT = re.compile(r"(?:%[0-9A-Fa-f]{2})+|(?:\\u[0-9A-Fa-f]{4})+|(?:\\x[0-9A-Fa-f]{2})+")
 _BASE64 = re.compile(r"[A-Za-z0-9+/_-]{20,}={0,2}")
 _WRAPPED = re.compile(r"(?<![A-Za-z0-9+/_-])(?:[A-Za-z0-9+/_-]{20,}+\r?\n)+[A-Za-z0-9+/_-]*={0,2}")
@@ -108,27 +106,24 @@ def _unpacked(data: bytes) -> Iterator[bytes]:
 
 
 def _from_base64(run: str) -> Iterator[str]:
-    """The text behind a base64 run, if there is any. One longer than ``PORTION`` comes in portions that overlap."""
+    """What a base64 run decodes to, a character for each byte: credentials are ASCII, whatever the text around them.
+    A run longer than ``PORTION`` comes in portions that overlap. Text in UTF-16 or with padding also comes without
+    its zero bytes."""
     body = run.rstrip("=").replace("-", "+").replace("_", "/")
-    decoder, text, fresh = codecs.getincrementaldecoder("utf-8")(), "", False
-    try:
-        data = base64.b64decode(body[:len(body) - (len(body) % 4 == 1)] + "=" * (-len(body) % 4 % 3))
-        for piece in _unpacked(data):
-            if len(text) + len(piece) > PORTION and fresh:
-                if _readable(text):
-                    yield text
-                text = text[-OVERLAP:]
-            text += decoder.decode(piece)
-            fresh = True
-        decoder.decode(b"", True)
-    except (ValueError, binascii.Error):
-        pass
-    if _readable(text):
-        yield text
+    data, text, fresh = base64.b64decode(body[:len(body) - (len(body) % 4 == 1)] + "=" * (-len(body) % 4 % 3)), "", False
 
+    def readings() -> Iterator[str]:
+        yield text
+        if "\0" in text:
+            yield text.replace("\0", "")
 
-def _readable(text: str) -> bool:
-    return bool(text) and sum(c.isprintable() or c in "\t\r\n" for c in text) >= 0.9 * len(text)
+    for piece in _unpacked(data):
+        if len(text) + len(piece) > PORTION and fresh:
+            yield from readings()
+            text = text[-OVERLAP:]
+        text += piece.decode("latin-1")
+        fresh = True
+    yield from readings()
 
 
 def _scan(layer: str, span: Span, depth: int, found: dict[tuple[str, int, int], int]) -> list[tuple[Iterable[str], Span]]:
@@ -136,9 +131,9 @@ def _scan(layer: str, span: Span, depth: int, found: dict[tuple[str, int, int],
     for kind, start, end in matches(layer):
         found.setdefault((kind, *span(start, end)), depth)
     inner: list[tuple[Iterable[str], Span]] = []
-    if "%" in layer or "\\" in layer:
-        runs = [m.span() for m in _ESCAPED.finditer(layer)]
-        for start, end in dict.fromkeys([(0, len(layer)), *runs] if runs else []):
+    if _UNIT.search(layer):
+        runs = [m.span() for m in _RUN.finditer(layer) if _UNIT.search(layer, *m.span())]
+        for start, end in dict.fromkeys([(0, len(layer)), *runs]):
             decoded, places = _unescaped(layer[start:end])
             inner.append(([decoded], lambda a, b, p=places, o=start, s=span: s(o + p[a], o + max(p[b], p[a] + 1))))
     for run in [*(m.span() for m in _BASE64.finditer(layer)), *wrapped_runs(layer)]:
