@@ -112,3 +112,15 @@ def test_ready_by_time_of_a_later_first_write_does_not_count(spark):
         .withColumn("last_refreshed_at", F.to_timestamp("at"))
     row = O.sla_status(log, "2025-12-31").first()
     assert row["deadline"] is None and row["status"] == "NO_SLA"
+
+
+def test_outages_end_with_the_next_success(spark):
+    # made-up run log with a repeated row, and a success at the instant of a failure
+    log = [("p", "r1", "Failed", "08:00"), ("p", "r1", "Failed", "08:00"), ("p", "r2", "InProgress", "08:30"), ("p", "r2", "Failed", "09:00"),
+           ("p", "r3", "Succeeded", "09:00"), ("p", "r4", "Succeeded", "10:00"), ("p", "r5", "Failed", "11:30"), ("q", "r6", "Succeeded", "08:00"),
+           ("p", "r7", "Succeeded", "13:00")]
+    runs = spark.createDataFrame([(p, r, s, f"2025-12-31 {t}:00") for p, r, s, t in log], "pipeline_name string, run_id string, status string, at string") \
+        .withColumn("time_generated", F.to_timestamp("at"))
+    got = [(r["failed_runs"], r["resolved_at"] is None, r["hours_down"]) for r in
+           O.pipeline_incidents(runs, "2025-12-31 12:00:00").orderBy("started_at").collect()]
+    assert got == [(2, False, 1.0), (1, True, 0.5)]

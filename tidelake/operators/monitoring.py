@@ -6,7 +6,7 @@ can be replayed for any moment. An alert is the set of rows that would fire it.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidelake.functions.time import hour_floor, hours_between
@@ -44,6 +44,25 @@ def run_success_rate(runs: DataFrame, as_of: str, hours: int = 12) -> DataFrame:
     return out.withColumn("success_rate", percent_half_up(F.col("succeeded"), F.col("total")))
 
 
+def pipeline_incidents(runs: DataFrame, as_of: str) -> DataFrame:
+    """Outages per pipeline up to ``as_of``: failed runs with no success between them.
+
+    started_at, failed_runs (distinct run ids), resolved_at (the next success, NULL while it lasts) and hours_down.
+    Every failure belongs to the first success after it, found by counting the successes before. At the same
+    instant failures come first. Repeated log rows change nothing.
+    """
+    finished = runs.where((F.col("time_generated") <= ts(as_of)) & F.col("status").isin("Succeeded", "Failed"))
+    failed = F.col("status") == "Failed"
+    earlier = Window.partitionBy("pipeline_name").orderBy("time_generated", "status").rowsBetween(Window.unboundedPreceding, -1)
+    series = finished.withColumn("_successes", F.count_if(~failed).over(earlier))
+    outages = series.groupBy("pipeline_name", "_successes").agg(
+        F.min(F.when(failed, F.col("time_generated"))).alias("started_at"),
+        F.count_distinct(F.when(failed, F.col("run_id"))).alias("failed_runs"),
+        F.min(F.when(~failed, F.col("time_generated"))).alias("resolved_at")).where("started_at IS NOT NULL")
+    down = F.unix_micros(F.coalesce("resolved_at", ts(as_of))) - F.unix_micros("started_at")
+    return outages.select("pipeline_name", "started_at", "failed_runs", "resolved_at", (down / F.lit(3_600_000_000.0)).alias("hours_down"))
+
+
 def bronze_writes(storage_ops: DataFrame) -> DataFrame:
     """Storage log rows that write to the Bronze tier, with their source segment."""
     return (storage_ops.where(F.col("operation_name").isin(*WRITE_OPERATIONS)

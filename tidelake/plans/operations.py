@@ -28,6 +28,11 @@ def run_success_rate(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS
     return O.run_success_rate(_t(spark, data_dir, "pipeline_runs"), as_of)
 
 
+def pipeline_incidents(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Outages of each pipeline: unbroken series of failed runs with start, recovery and length."""
+    return O.pipeline_incidents(_t(spark, data_dir, "pipeline_runs"), as_of)
+
+
 def source_freshness(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Per source: last Bronze write, write count, age in hours and a STALE flag above six hours."""
     return O.source_freshness(_t(spark, data_dir, "storage_ops"), as_of)

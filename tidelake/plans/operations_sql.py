@@ -25,6 +25,18 @@ SELECT hour, pipeline_name, total, succeeded, failed,
        CAST((2000 * succeeded + total) // (2 * total) AS DOUBLE) / 10 AS success_rate
 FROM g"""
 
+PIPELINE_INCIDENTS_SQL = f"""
+WITH r AS (SELECT DISTINCT {_T} AS t, pipeline_name, run_id, status FROM pipeline_runs
+           WHERE status IN ('Succeeded', 'Failed') AND {_T} <= {AS_OF}),
+f AS (
+  SELECT pipeline_name, t, run_id,
+         (SELECT min(t) FROM r s WHERE s.pipeline_name = r.pipeline_name AND s.status = 'Succeeded' AND s.t >= r.t) AS resolved_at
+  FROM r WHERE status = 'Failed'
+)
+SELECT pipeline_name, min(t) AS started_at, count(DISTINCT run_id) AS failed_runs, resolved_at,
+       (epoch_us(coalesce(resolved_at, {AS_OF})) - epoch_us(min(t))) / 3600000000.0 AS hours_down
+FROM f GROUP BY pipeline_name, resolved_at"""
+
 _WRITES = f"""
 writes AS (
   SELECT {_T} AS t, lower(regexp_extract(uri, '(?i)/bronze/([^/?#]*)', 1)) AS source
