@@ -124,7 +124,7 @@ def dim_customer_current(spark: SparkSession, data_dir: str) -> DataFrame:
             .select("customer_id", "last_known_status", "valid_from"))
 
 
-def frequent_products(spark: SparkSession, data_dir: str) -> DataFrame:
+def frequent_products(spark: SparkSession, data_dir: str) -> DataFrame | None:
     """Products on so many orders that joins deal them into pieces, counted on the raw records."""
     ids = bronze(spark, data_dir, SALES).select(strip_spaces("product_id").alias("product_id"))
     return frequent_keys(ids, "product_id")
