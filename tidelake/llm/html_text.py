@@ -1,8 +1,12 @@
 """The main text of web pages, by scoring the tree of elements.
 
-Every paragraph earns points for its length and its commas and passes them to its ancestors, less with
-each step. Links discount a container's points. The container with the most points holds the article;
-its siblings stay if they read like a part of it.
+Every paragraph earns points for its length and its commas and passes them to its ancestors, half as many
+with each step. Links discount a container's points. The container with the most points holds the article;
+what stands beside it and beside its ancestors stays if it reads like a part of the article.
+
+Tags and names such as "sidebar" or "widget" put an element under suspicion, and its points count for itself
+alone. Some pages wrap the article in such an element, though. If it outweighs all that is not suspected, its
+name says nothing on that page, and every element under the same name is read like any other.
 """
 
 from __future__ import annotations
@@ -22,26 +26,60 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 BLOCKS = frozenset(("address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption "
                     "figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr html legend li main menu nav ol p pre section "
                     "summary table tbody td tfoot th thead tr ul").split())
-DROPPED = frozenset(("aside button canvas datalist dialog embed footer form head iframe input menu nav noscript object "
-                     "script select style svg template textarea title").split())
-DROPPED_ROLES = frozenset("alert banner complementary contentinfo dialog form navigation search".split())
-DROPPED_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ad|ads|adv|advert\w*|banner|breadcrumb\w*|comment\w*|consent|cookie\w*|disqus|footer|gdpr|masthead|menu|modal|"
-    r"nav|navbar|navigation|newsletter|notice\w*|popup|promo\w*|related|replies|share|sharing|sidebar|social|sponsor\w*|"
-    r"subscribe|toolbar|widget)(?:$|[\s_-])", re.I)
+UNREAD = frozenset(("button canvas datalist embed head iframe input noscript object script select style svg template "
+                    "textarea title").split())
+ASIDE = frozenset("aside dialog footer menu nav".split())
+ASIDE_ROLES = frozenset("alert banner complementary contentinfo dialog navigation search".split())
+ASIDE_NAMES = re.compile(
+    r"(?:^|[_-])(?:ad|ads|adv|advert\w*|banner|breadcrumb\w*|consent|cookie\w*|footer|gdpr|masthead|menu|modal|nav|navbar|"
+    r"navigation|newsletter|notice\w*|popup|promo\w*|related|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|"
+    r"widget|(?P<readers>comment\w*|disqus|replies))(?=$|[_-])", re.I)
+PROSE = frozenset("blockquote h1 h2 h3 h4 h5 h6 p pre".split())
+CONTAINERS = BLOCKS - {"p"}
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 SIBLING_SHARE = 0.2
+FEWEST_POINTS = 3
 
 
 class Element:
-    """An element with its child elements and texts in page order."""
+    """An element with its child elements and texts in page order.
+
+    ``doubts`` are the names that put it under suspicion; ``unread`` ones are never part of a text.
+    """
 
-    __slots__ = ("tag", "parent", "parts", "dropped", "score", "chars", "linked")
+    __slots__ = ("tag", "parent", "parts", "unread", "doubts", "dropped", "points", "score", "chars", "linked", "commas", "leads")
 
-    def __init__(self, tag: str, parent: Element | None, dropped: bool = False) -> None:
-        self.tag, self.parent, self.dropped = tag, parent, dropped
+    def __init__(self, tag: str, parent: Element | None, unread: bool = False, doubts: frozenset[str] = frozenset()) -> None:
+        self.tag, self.parent, self.unread, self.doubts = tag, parent, unread, doubts
         self.parts: list[Element | str] = []
-        self.score, self.chars, self.linked = 0.0, 0, 0
+        self.dropped = unread or bool(doubts)
+
+    def worth(self) -> float:
+        """Points without the share of linked text."""
+        return self.score * (1 - self.linked / max(1, self.chars))
+
+
+def ancestors(node: Element | None) -> Iterator[Element]:
+    """An element and all above it."""
+    while node:
+        yield node
+        node = node.parent
+
+
+def doubts_about(tag: str, given: dict[str, str | None], in_article: bool) -> frozenset[str]:
+    """What speaks against an element: "aside" for its tag or role, "form", and its names up to the telling word.
+
+    Names of reader comments start with "readers:".
+    """
+    doubts = set()
+    if tag in ASIDE or tag == "header" and not in_article or given.get("role") in ASIDE_ROLES:
+        doubts.add("aside")
+    if tag == "form" or given.get("role") == "form":
+        doubts.add("form")
+    for name in f"{given.get('class') or ''} {given.get('id') or ''}".split():
+        if found := ASIDE_NAMES.search(name):
+            doubts.add("readers:" * bool(found["readers"]) + name[:found.end()].lower())
+    return frozenset(doubts)
 
 
 class TreeBuilder(HTMLParser):
@@ -63,15 +101,12 @@ class TreeBuilder(HTMLParser):
         if tag in ("html", "body"):
             return
         if tag in BLOCKS:
-            self._close({"p"}, BLOCKS - {"p"})
+            self._close({"p"}, CONTAINERS)
         if tag in CLOSES:
             self._close(CLOSES[tag], {"ul", "ol", "dl", "table"})
         given = dict(attrs)
-        names = f"{given.get('class') or ''} {given.get('id') or ''}"
-        heads = tag == "header" and not any(a.tag in ("article", "main") for a in self._ancestors())
-        dropped = tag in DROPPED or heads or "hidden" in given or given.get("role") in DROPPED_ROLES \
-            or tag not in ("article", "main") and bool(DROPPED_NAMES.search(names))
-        element = Element(tag, self.at, dropped)
+        in_article = tag == "header" and any(a.tag in ("article", "main") for a in ancestors(self.at))
+        element = Element(tag, self.at, tag in UNREAD or "hidden" in given, doubts_about(tag, given, in_article))
         self.at.parts.append(element)
         if tag not in VOID:
             self.at = element
@@ -81,14 +116,8 @@ class TreeBuilder(HTMLParser):
         if tag not in VOID and tag not in ("html", "body"):
             self.handle_endtag(tag)
 
-    def _ancestors(self) -> Iterator[Element]:
-        node: Element | None = self.at
-        while node:
-            yield node
-            node = node.parent
-
     def handle_endtag(self, tag: str) -> None:
-        for node in self._ancestors():
+        for node in ancestors(self.at):
             if node.tag == tag and node.parent:
                 self.at = node.parent
                 return
@@ -100,12 +129,12 @@ class TreeBuilder(HTMLParser):
 
 
 def elements(root: Element) -> list[Element]:
-    """Elements that are not dropped, parents first."""
+    """Elements that may hold text, suspected ones too, parents first."""
     found, stack = [], [root]
     while stack:
         node = stack.pop()
         found.append(node)
-        stack.extend(p for p in reversed(node.parts) if isinstance(p, Element) and not p.dropped)
+        stack.extend(p for p in reversed(node.parts) if isinstance(p, Element) and not p.unread)
     return found
 
 
@@ -134,25 +163,54 @@ def blocks(root: Element) -> list[str]:
     return texts
 
 
-def _score(nodes: list[Element]) -> None:
+def score(nodes: list[Element]) -> None:
+    """Add up points, text and links from the leaves to the root; dropped elements pass nothing on."""
+    for node in nodes:
+        node.points, node.score, node.chars, node.linked, node.commas, node.leads = 0.0, 0.0, 0, 0, 0, node.tag in ("h1", "main")
     for node in reversed(nodes):
-        own = "".join(p for p in node.parts if isinstance(p, str))
-        node.chars += len(own.strip())
+        inline = [p for p in node.parts if isinstance(p, Element) and not p.dropped and p.tag not in BLOCKS]
+        own = [p.strip() for p in node.parts if isinstance(p, str)]
+        length = sum(map(len, own))
+        node.chars += length
+        node.commas = sum(text.count(",") for text in own) + sum(i.commas for i in inline)
         if node.tag == "a":
             node.linked = node.chars
-        inline = [p for p in node.parts if isinstance(p, Element) and not p.dropped and p.tag not in BLOCKS]
-        if node.tag in BLOCKS and (own.strip() or inline):
-            text = own.strip()
-            points = (1 if text else 0) + text.count(",") + min((len(text) + sum(i.chars for i in inline)) / 100, 3)
-            share, up = 1.0, node.parent if node.tag != "html" else None
-            steps = 0
-            while up:
-                up.score += points * share
-                steps += 1
-                share, up = 1 / (2 * steps), up.parent
-        if node.parent:
+        if node.tag in BLOCKS and (length := length + sum(i.chars for i in inline)):
+            node.points = 1 + node.commas + min(length / 100, 3)
+        passed = node.points + node.score / 2
+        if node.tag not in PROSE:
+            node.score += node.points
+        if node.parent and not node.dropped:
+            node.parent.score += passed if node.tag in BLOCKS else node.score
             node.parent.chars += node.chars
             node.parent.linked += node.linked
+            node.parent.leads |= node.leads
+
+
+def settle_doubts(nodes: list[Element]) -> Element:
+    """Clear the names that say nothing on this page, and return the best container outside what stays dropped.
+
+    A name is cleared if an element under it outweighs all unsuspected ones by far. Navigation, footers and the like
+    are never cleared, and reader comments only where they wrap the page's heading.
+    """
+    cleared: set[str] = set()
+    while True:
+        score(nodes)
+        best, wrapper, most = nodes[0], None, 0.0
+        within: dict[Element, Element | None] = {nodes[0]: None}
+        for node in nodes[1:]:
+            outer = within[node.parent]
+            within[node] = outer = node if node.dropped and (outer is None or "aside" not in outer.doubts) else outer
+            worth = node.worth()
+            if outer is None:
+                best = node if worth > best.worth() else best
+            elif worth > most and "aside" not in outer.doubts and (outer.leads or not any(d.startswith("readers:") for d in outer.doubts)):
+                wrapper, most = outer, worth
+        if wrapper is None or most < FEWEST_POINTS or most * SIBLING_SHARE <= best.worth():
+            return best
+        cleared |= wrapper.doubts
+        for node in nodes:
+            node.dropped = bool(node.doubts - cleared)
 
 
 def main_text(html: str | None) -> str:
@@ -160,29 +218,23 @@ def main_text(html: str | None) -> str:
     builder = TreeBuilder()
     builder.feed(html or "")
     builder.close()
-    nodes = elements(builder.root)
-    _score(nodes)
-
-    def worth(node: Element) -> float:
-        return node.score * (1 - node.linked / max(1, node.chars))
-
-    best = max(nodes, key=worth)
-    if worth(best) <= 0:
-        return "\n".join(blocks(builder.root))
-    node: Element | None = best
-    while node and node.tag not in ("article", "main"):
+    node = best = settle_doubts(elements(builder.root))
+    enough = min(SIBLING_SHARE * best.worth(), FEWEST_POINTS)
+    in_article = any(a.tag in ("article", "main") for a in ancestors(best.parent))
+    while node.parent:
+        in_article = in_article and node.tag not in ("article", "main")
+        loose = in_article or node.parent.points >= enough
+
+        def belongs(part: Element | str) -> bool:
+            if isinstance(part, str) or part.tag not in BLOCKS:
+                return loose
+            if part.dropped or in_article:
+                return not part.dropped
+            return part.linked * 4 <= part.chars and (part.tag in PROSE or part.leads or part.worth() >= enough)
+
+        node.parent.parts = [part for part in node.parent.parts if part is node or belongs(part)]
         node = node.parent
-    best = node or best
-    if best.tag in ("article", "main") or not best.parent:
-        return "\n".join(blocks(best))
-    kept = []
-    for part in best.parent.parts:
-        if isinstance(part, str) or part.dropped:
-            continue
-        prose = part.tag in ("p", "h1", "h2", "h3", "blockquote", "pre") and part.linked * 4 <= part.chars
-        if part is best or prose or worth(part) >= SIBLING_SHARE * worth(best):
-            kept.extend(blocks(part))
-    return "\n".join(kept)
+    return "\n".join(blocks(builder.root))
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
