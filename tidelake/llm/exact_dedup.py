@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidelake.llm import fuse_filter
-from tidelake.llm.storage import rows_of, shuffle_partitions, stored
+from tidelake.llm.storage import free_names, rows_of, shuffle_partitions, stored
 from tidelake.sources.tables import read_table
 
 DIGESTS_PER_FILTER = 500_000
@@ -97,12 +97,13 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
 
 def without_exact_copies(docs: DataFrame) -> DataFrame:
     """The documents that stay, with all their columns. Of rows that repeat both doc_id and text one stays."""
-    keys = ["doc_id", "_digest"]
-    kept = stored(exact_duplicates(docs).where("kept").withColumnRenamed("text_sha256", "_digest"), "kept")
-    rows = rows_of(docs.withColumn("_digest", text_digest(F.col("text"))), kept, keys)
+    digest, = free_names(docs, "_digest")
+    keys = ["doc_id", digest]
+    kept = stored(exact_duplicates(docs).where("kept").withColumnRenamed("text_sha256", digest), "kept")
+    rows = rows_of(docs.withColumn(digest, text_digest(F.col("text"))), kept, keys)
     if kept.groupBy(*keys).count().where("count > 1").limit(1).count():
         rows = rows.dropDuplicates(keys)
-    return rows.drop("_digest")
+    return rows.drop(digest)
 
 
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
+from tidelake.llm.storage import free_names
 from tidelake.llm.words import TokenRows, Words, slices
 from tidelake.sources.tables import read_table
 
@@ -159,8 +160,8 @@ def identify(docs: DataFrame, labelled: DataFrame, names: tuple[str, str] = ("la
 
 def in_known_language(docs: DataFrame) -> DataFrame:
     """The documents in which some language could be recognised, with all their columns."""
-    return identify(docs, training_rows(docs), ("_language", "_language_score")) \
-        .where(F.col("_language") != UNDETERMINED).drop("_language", "_language_score")
+    language, score = free_names(docs, "_language", "_language_score")
+    return identify(docs, training_rows(docs), (language, score)).where(F.col(language) != UNDETERMINED).drop(language, score)
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

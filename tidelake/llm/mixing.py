@@ -15,7 +15,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidelake.llm.storage import stored
+from tidelake.llm.storage import free_names, stored
 from tidelake.sources.tables import read_table
 
 WEIGHTS = (5, 2, 1)
@@ -124,11 +124,16 @@ def mix_sources(docs: DataFrame, seed: int = 17) -> DataFrame:
 
 
 def mixed(docs: DataFrame) -> DataFrame:
-    """The documents of the mix, with all their columns; a document taken twice has two rows."""
-    decisions = mix_sources(docs).where("copies > 0").dropDuplicates(["doc_id", "text_hash"])
-    chosen = decisions.select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), F.col("copies").alias("_copies"))
-    match = docs["doc_id"].eqNullSafe(chosen["_id"]) & (F.xxhash64(docs["text"]) == chosen["_hash"])
-    return docs.join(chosen, match).withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(*docs.columns)
+    """The documents of the mix, with all their columns; a document taken twice has two rows.
+
+    Documents without words stay, NULL texts included. Rows that repeat both doc_id and text are taken
+    equally often: as often as the one among them that is taken most.
+    """
+    key, text_hash, copies, copy = free_names(docs, "_id", "_hash", "_copies", "_copy")
+    chosen = mix_sources(docs).groupBy(F.col("doc_id").alias(key), F.col("text_hash").alias(text_hash)) \
+        .agg(F.max("copies").alias(copies)).where(F.col(copies) > 0)
+    match = docs["doc_id"].eqNullSafe(chosen[key]) & (F.xxhash64(docs["text"]) == chosen[text_hash])
+    return docs.join(chosen, match).withColumn(copy, F.explode(F.sequence(F.lit(1), copies))).select(*docs.columns)
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

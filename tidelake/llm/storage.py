@@ -38,6 +38,17 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def free_names(docs: DataFrame, *wanted: str) -> list[str]:
+    """The wanted column names, with underscores added where ``docs`` has a column of that name."""
+    taken, names = {c.lower() for c in docs.columns}, []
+    for name in wanted:
+        while name.lower() in taken:
+            name += "_"
+        taken.add(name.lower())
+        names.append(name)
+    return names
+
+
 def rows_of(docs: DataFrame, kept: DataFrame, keys: list[str]) -> DataFrame:
     """The rows of ``docs`` whose ``keys`` occur in ``kept``; NULL keys match NULL keys."""
     wanted = kept.select(*[kept[k].alias(f"_wanted_{i}") for i, k in enumerate(keys)])
