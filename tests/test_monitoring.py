@@ -41,6 +41,11 @@ def test_success_rate_rounds_half_up(spark):
     assert r["success_rate"] == 93.8  # 93.75 rounds half up
 
 
+def test_success_rate_shows_the_newest_hour_first(spark):
+    rows = [(f"2025-12-31 {hour}:10:00", "Succeeded") for hour in (20, 22, 19, 21)]
+    assert [r["hour"].hour for r in O.run_success_rate(_runs(spark, rows), AS_OF).collect()] == [22, 21, 20, 19]
+
+
 STORAGE = "time_generated timestamp, operation_name string, uri string, status_code int, request_bytes long"
 
 
@@ -50,8 +55,8 @@ def test_source_freshness_and_absence(spark):
            (_t("2025-12-31 23:00:00"), "GetBlob", "https://a.example/lake/bronze/inventory/d/f.json", 200, 9),
            (_t("2025-12-31 23:00:00"), "PutBlob", "https://a.example/lake/silver/partner/d/f.json", 201, 9)]
     df = spark.createDataFrame(ops, STORAGE)
-    fresh = {r["source"]: (r["age_hours"], r["status"]) for r in O.source_freshness(df, AS_OF).collect()}
-    assert fresh == {"sales": (6, "OK"), "inventory": (7, "STALE")}
+    fresh = [(r["source"], r["age_hours"], r["status"]) for r in O.source_freshness(df, AS_OF).collect()]
+    assert fresh == [("inventory", 7, "STALE"), ("sales", 6, "OK")]
     cat = spark.createDataFrame([("sales", True), ("inventory", True), ("partner", True), ("old", False)],
                                 "source_name string, active boolean")
     absent = {r["source_name"]: r["last_write"] for r in O.alert_source_absence(cat, df, AS_OF).collect()}

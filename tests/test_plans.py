@@ -39,3 +39,14 @@ def test_routing_is_shuffle_free(spark, sf001):
 def test_calendar_join_is_broadcast(spark, sf001):
     plan = _plan(serving.measures_by_month(spark, sf001))
     assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
+
+
+def test_restatement_reads_only_the_dates_of_its_windows(spark, sf001):
+    plan = _plan(silver_tables.per_source_restatement(spark, sf001, "2025-06-30"))
+    for first in ("2025-06-24", "2025-06-29"):
+        assert f"GreaterThanOrEqual(batch_date,{first})" in plan
+
+
+def test_orders_of_several_days_take_one_scan(spark, sf001):
+    plan = _plan(silver_tables.cross_day_dedup_sales(spark, sf001))
+    assert plan.count("FileScan") == 1 and "Join" not in plan

@@ -35,13 +35,14 @@ def percent_half_up(part: Column, whole: Column, decimals: int = 1) -> Column:
 
 
 def run_success_rate(runs: DataFrame, as_of: str, hours: int = 12) -> DataFrame:
-    """Per hour and pipeline over the trailing window: total, succeeded, failed, success_rate."""
+    """Per hour and pipeline over the trailing window: total, succeeded, failed, success_rate. Newest hour first."""
     recent = runs.where(in_trailing("time_generated", as_of, hours))
     out = recent.groupBy(hour_floor("time_generated").alias("hour"), "pipeline_name").agg(
         F.count(F.lit(1)).alias("total"),
         F.count_if(F.col("status") == "Succeeded").alias("succeeded"),
         F.count_if(F.col("status") == "Failed").alias("failed"))
-    return out.withColumn("success_rate", percent_half_up(F.col("succeeded"), F.col("total")))
+    return out.withColumn("success_rate", percent_half_up(F.col("succeeded"), F.col("total"))) \
+        .orderBy(F.desc("hour"), "pipeline_name")
 
 
 def pipeline_incidents(runs: DataFrame, as_of: str) -> DataFrame:
@@ -71,13 +72,14 @@ def bronze_writes(storage_ops: DataFrame) -> DataFrame:
 
 
 def source_freshness(storage_ops: DataFrame, as_of: str, stale_hours: int = 6) -> DataFrame:
-    """Per source: last Bronze write, write count, age in hour boundaries, STALE above the limit."""
+    """Per source: last Bronze write, write count, age in hour boundaries, STALE above the limit. Oldest write first."""
     out = bronze_writes(storage_ops).groupBy("source").agg(
         F.max("time_generated").alias("last_write"), F.count(F.lit(1)).alias("file_count"))
     age = hours_between(F.col("last_write"), ts(as_of))
     return (out.withColumn("age_hours", age)
             .withColumn("status", F.when(F.col("age_hours") > stale_hours, F.lit("STALE"))
-                        .otherwise(F.lit("OK"))))
+                        .otherwise(F.lit("OK")))
+            .orderBy(F.desc("age_hours"), "source"))
 
 
 def dq_violations(outcomes: DataFrame, as_of: str, days: int = 7, top: int = 200) -> DataFrame:

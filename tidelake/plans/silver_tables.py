@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from datetime import date, timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +12,7 @@ from pyspark.sql import functions as F
 from tidelake.functions.text import strip_spaces
 from tidelake.functions.time import utc_date
 from tidelake.operators import rules as R
+from tidelake.operators.dedup import desc_nulls_last, latest_per_key
 from tidelake.operators.normalize import map_values
 from tidelake.plans import silver as S
 from tidelake.plans.retail import DEFAULT_STATUS_MAPPING, INVENTORY, SALES, SourceSpec
@@ -89,17 +92,15 @@ def dedup_latest_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cross_day_dedup_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One Silver version per order across batch dates, with the number of dates it appeared on."""
-    from tidelake.operators.dedup import desc_nulls_last, latest_per_key
+    """One Silver version per order across batch dates, with the number of dates it appeared on.
 
+    Silver holds an order once per batch date, so its rows are its dates.
+    """
     silver = silver_sales(spark, data_dir).select(
         "order_id", "batch_date", "record_id", "customer_id", "amount", "status", "ingested_at")
     order = [*desc_nulls_last("ingested_at"), F.col("batch_date"), F.col("record_id")]
-    winners = latest_per_key(silver, ["order_id"], order)
-    spread = silver.groupBy("order_id").agg(F.count_distinct("batch_date").alias("batch_dates"))
-    return (winners.join(spread, "order_id")
-            .select("order_id", "batch_date", "record_id", "customer_id", "amount", "status",
-                    "batch_dates"))
+    winners = latest_per_key(silver, ["order_id"], order, versions_col="batch_dates")
+    return winners.select("order_id", "batch_date", "record_id", "customer_id", "amount", "status", "batch_dates")
 
 
 # --- rule routing and outcomes -------------------------------------------------------------
@@ -218,22 +219,23 @@ def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def per_source_restatement(spark: SparkSession, data_dir: str,
                            processing_date: str = "2025-12-31") -> DataFrame:
-    """Per source, each batch date its restatement window must rebuild, with its Silver rows."""
-    d = F.to_date(F.lit(processing_date))
-    catalog = _restatement_days(spark, data_dir).where(F.col("source_name").isin("sales", "inventory"))
-    dates = catalog.select(
-        F.col("source_name").alias("source"),
-        F.explode(F.sequence(F.date_sub(d, F.col("restatement_days") - 1), d)).alias("day"))
-    dates = dates.select("source", F.date_format("day", "yyyy-MM-dd").alias("batch_date"))
-    counts = []
-    for name, fn in (("sales", silver_sales), ("inventory", silver_inventory)):
-        counts.append(fn(spark, data_dir).groupBy("batch_date")
-                      .agg(F.count(F.lit(1)).alias("silver_rows"))
-                      .withColumn("source", F.lit(name)))
-    silver_counts = counts[0].unionByName(counts[1])
-    return (dates.join(silver_counts, ["source", "batch_date"], "left")
-            .select("source", "batch_date",
-                    F.coalesce(F.col("silver_rows"), F.lit(0).cast("long")).alias("silver_rows")))
+    """Per source, each batch date its restatement window must rebuild, with its Silver rows.
+
+    The window lengths are read first, one per source, so that only the records of those dates are scanned.
+    """
+    last = date.fromisoformat(processing_date)
+    specs = {spec.name: spec for spec in (SALES, INVENTORY)}
+    lengths = _restatement_days(spark, data_dir).where(F.col("source_name").isin(*specs) & (F.col("restatement_days") > 0)) \
+        .groupBy("source_name").agg(F.max("restatement_days").alias("days")).collect()
+    dates, counts = [], []
+    for name, days in lengths:
+        window = [(last - timedelta(days=i)).isoformat() for i in range(days)]
+        dates += [(name, day) for day in window]
+        records = bronze(spark, data_dir, specs[name]).where(F.col("batch_date").between(window[-1], window[0]))
+        counts.append(S.silver_rows(records, specs[name]).select(F.lit(name).alias("source"), "batch_date"))
+    due = spark.createDataFrame(dates, "source string, batch_date string").withColumn("silver_rows", F.lit(0))
+    rows = reduce(DataFrame.unionByName, [c.withColumn("silver_rows", F.lit(1)) for c in counts], due)
+    return rows.groupBy("source", "batch_date").agg(F.sum("silver_rows").alias("silver_rows"))
 
 
 def quarantine_by_rule_daily(spark: SparkSession, data_dir: str) -> DataFrame:
