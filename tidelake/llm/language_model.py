@@ -1,10 +1,12 @@
 """Score texts with a bigram model whose counts live in a log-frequency Bloom filter.
 
 Every word and word pair of the training texts is counted. A count is quantised to half powers of two, and
-an n-gram of level q enters the filter q times, once for each level up to its own. A worker that holds the
-filter finds a count again by probing level after level until one is missing. The filter has a fixed size,
-so it can be broadcast whatever the corpus: each of its segments keeps its most frequent n-grams as far as
-they fit. The rest stay in a table with their levels, and what a text has of them is joined to it.
+an n-gram of level q enters the filter q times, once for each level up to its own. Probing level after level
+until one is missing finds the count again. The filter grows with the corpus, so it is never in one place:
+n-grams are dealt to segments by their hash, and each segment is one part of the filter with room for all of them.
+
+Texts are read once, in portions. A portion asks each segment once for each of its distinct n-grams, in the
+same message that brings the segment their counts, and gets back one level for each.
 """
 
 from __future__ import annotations
@@ -12,11 +14,12 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark import Broadcast, TaskContext
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, BooleanType, LongType, StructType
 
 from tidelake.llm.storage import shuffle_partitions, stored
 from tidelake.llm.words import Words, mix, slices
@@ -25,12 +28,13 @@ from tidelake.sources.tables import read_table
 FILTER_BYTES = 1 << 25
 BITS_PER_ENTRY = 10
 PROBES = 5
-COMMON_WORDS = 1 << 18
 TOKENS_AT_ONCE = 1 << 21
+PROBED_AT_ONCE = 1 << 17
 PAIR_SHARES = (0.01, 0.5, 0.9)
 
 _END = np.uint64(0xA5A5F00D12345677)
 _LEFT, _RIGHT = np.uint64(0xD6E8FEB86659FD93), np.uint64(0xC2B2AE3D27D4EB4F)
+_PAIR = np.uint64(0xFFFFFFFFFFFF0000)
 
 
 def _tokens(words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -39,40 +43,99 @@ def _tokens(words: Words) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _pairs(tokens: np.ndarray) -> np.ndarray:
-    """A key for each token with the one before it; texts follow each other, so a first word follows an end."""
+    """A key of 48 bits, the upper ones, for each token with the one before it; texts follow each other, so a
+    first word follows an end."""
     before = np.concatenate([[_END], tokens[:-1]])
-    return mix(before * _LEFT + tokens * _RIGHT)
+    return mix(before * _LEFT + tokens * _RIGHT) & _PAIR
+
+
+def _pair_bytes(pairs: np.ndarray) -> bytes:
+    return pairs.astype("<u8").view(np.uint8).reshape(-1, 8)[:, 2:].tobytes()
+
+
+def _pairs_of(data: bytes) -> np.ndarray:
+    wide = np.zeros((len(data) // 6, 8), np.uint8)
+    wide[:, 2:] = np.frombuffer(data, np.uint8).reshape(-1, 6)
+    return wide.view("<u8").ravel()
 
 
 def _segment(keys: np.ndarray, segments: int) -> np.ndarray:
     return (((keys >> np.uint64(32)) * np.uint64(segments)) >> np.uint64(32)).astype(np.int64)
 
 
-def count_ngrams(texts: DataFrame, segments: int) -> DataFrame:
-    """Counts of words (size 1) and pairs (size 2), added up inside each task and packed by segment."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, n = [], 0
-
-        def packed() -> Iterator[pa.RecordBatch]:
-            for size, arrays in ((1, held), (2, [_pairs(t) for t in held])):
-                keys, counts = np.unique(np.concatenate(arrays), return_counts=True)
-                edges = np.searchsorted(_segment(keys, segments), np.arange(segments + 1))
-                rows = [(i, keys[a:b].tobytes(), counts[a:b].astype(np.int64).tobytes()) for i, (a, b) in enumerate(zip(edges, edges[1:])) if b > a]
-                segment, key, number = zip(*rows)
-                yield pa.record_batch({"segment": pa.array(segment, pa.int32()), "size": pa.array([size] * len(rows), pa.int32()),
-                                       "keys": pa.array(key, pa.binary()), "counts": pa.array(number, pa.binary())})
-
-        for batch in slices(batches, "text"):
-            held.append(_tokens(Words(batch.column("text")))[0])
-            n += len(held[-1])
+class Portion:
+    """Some texts in one row: the hashes of their distinct words, frequent ones first, and every token as a place
+    in that list."""
+
+    def __init__(self, row: pa.RecordBatch) -> None:
+        self.doc_ids, self.learned, self.sizes = (row.column(c).flatten() for c in ("doc_ids", "learned", "sizes"))
+        self.sizes = self.sizes.to_numpy()
+        self.words = np.frombuffer(row.column("words")[0].as_py(), "<u8")
+        planes = pa.decompress(row.column("places")[0].as_py(), 4 * int(self.sizes.sum()), "zstd")
+        self.places = np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(4, -1).T).view("<u4").ravel()
+
+    @staticmethod
+    def row(number: int, texts: list[tuple[pa.Array, pa.Array, np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+        """The row of texts given as ids, whether to learn from them, their sizes and their tokens."""
+        doc_ids, learned, sizes, tokens = zip(*texts)
+        sizes, whole = np.concatenate(sizes), [0, sum(map(len, doc_ids))]
+        words, which, counts = np.unique(np.concatenate(tokens), return_inverse=True, return_counts=True)
+        order, place = np.argsort(-counts, kind="stable"), np.empty(len(words), "<u4")
+        place[order] = np.arange(len(words))
+        planes = place[which].view(np.uint8).reshape(-1, 4).T.tobytes()
+        learned = pa.concat_arrays(learned)
+        return pa.record_batch({
+            "portion": pa.array([number]), "n_tokens": pa.array([int(sizes.sum())]),
+            "n_learned": pa.array([int(sizes[learned.to_numpy(zero_copy_only=False)].sum())]),
+            "doc_ids": pa.ListArray.from_arrays(whole, pa.concat_arrays(doc_ids)), "learned": pa.ListArray.from_arrays(whole, learned),
+            "sizes": pa.ListArray.from_arrays(whole, pa.array(sizes, pa.int64())), "words": pa.array([words[order].astype("<u8").tobytes()]),
+            "places": pa.array([pa.compress(planes, "zstd", asbytes=True)])})
+
+
+def portions(docs: DataFrame, learned: Column) -> DataFrame:
+    """Documents in portions of about ``TOKENS_AT_ONCE`` tokens; the model learns from those that are ``learned``."""
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        number, held, n = TaskContext.get().partitionId() << 32, [], 0
+        for batch in slices(batches, "text", 1 << 20):
+            tokens, bounds = _tokens(Words(batch.column("text")))
+            held.append((batch.column("doc_id"), batch.column("learned"), np.diff(bounds), tokens))
+            n += len(tokens)
             if n >= TOKENS_AT_ONCE:
-                yield from packed()
-                held, n = [], 0
+                yield Portion.row(number, held)
+                number, held, n = number + 1, [], 0
         if held:
-            yield from packed()
+            yield Portion.row(number, held)
+
+    schema = StructType().add("portion", LongType()).add("n_tokens", LongType()).add("n_learned", LongType()) \
+        .add("doc_ids", ArrayType(docs.schema["doc_id"].dataType)).add("learned", ArrayType(BooleanType())) \
+        .add("sizes", ArrayType(LongType())).add("words", BinaryType()).add("places", BinaryType())
+    return docs.select("doc_id", "text", F.coalesce(learned, F.lit(False)).alias("learned")).mapInArrow(read, schema)
 
-    return texts.select("text").mapInArrow(count, "segment int, size int, keys binary, counts binary")
+
+def count_ngrams(texts: DataFrame, segments: int) -> DataFrame:
+    """The distinct words and pairs of each portion, packed by segment, with their counts in texts to learn from."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(batch.num_rows):
+                portion = Portion(batch.slice(i, 1))
+                learned = np.repeat(portion.learned.to_numpy(zero_copy_only=False), portion.sizes)
+                order = np.argsort(portion.words)
+                words = portion.words[order]
+                word_counts = np.bincount(portion.places[learned], minlength=len(words))[order]
+                pairs = np.sort(_pairs(portion.words[portion.places]) | learned)
+                first = np.flatnonzero(np.concatenate([[True], (pairs[1:] ^ pairs[:-1]) > 1]))
+                pair_counts, pairs = np.add.reduceat(pairs & np.uint64(1), first), pairs[first] & _PAIR
+                columns = {"portion": pa.array([batch.column("portion")[i].as_py()] * segments), "segment": pa.array(range(segments), pa.int32())}
+                for name, keys, data, size in (("words", words, words.tobytes(), 8), ("word_counts", words, word_counts.astype("<u4").tobytes(), 4),
+                                               ("pairs", pairs, _pair_bytes(pairs), 6), ("pair_counts", pairs, pair_counts.astype("<u4").tobytes(), 4)):
+                    edges = size * np.searchsorted(_segment(keys, segments), np.arange(segments + 1))
+                    columns[name] = pa.array([data[a:b] for a, b in zip(edges, edges[1:])], pa.binary())
+                yield pa.record_batch(columns)
+
+    return texts.select("portion", "doc_ids", "learned", "sizes", "words", "places").mapInArrow(
+        count, "portion long, segment int, words binary, word_counts binary, pairs binary, pair_counts binary")
 
 
 def levels(counts: np.ndarray) -> np.ndarray:
@@ -80,155 +143,104 @@ def levels(counts: np.ndarray) -> np.ndarray:
     return 1 + np.floor(2 * np.log2(counts)).astype(np.int64)
 
 
-def _positions(keys: np.ndarray, level: int | np.ndarray, bits: int) -> np.ndarray:
+_LEVELS = np.arange(256)
+_ESTIMATES = np.where(_LEVELS > 0, 2.0 ** ((_LEVELS - 1) / 2) * np.where(_LEVELS > 4, 2 ** 0.25, 1), 0.0)
+
+
+def _positions(keys: np.ndarray, level: int, bits: int) -> np.ndarray:
     hashes = mix(keys + _LEFT * np.asarray(level, dtype=np.uint64))
     step = (hashes >> np.uint64(32)) | np.uint64(1)
     return ((hashes + step * np.arange(PROBES, dtype=np.uint64)[:, None]) % np.uint64(bits)).astype(np.int64)
 
 
-def fill_segment(keys: np.ndarray, counts: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The bits of one segment, with the most frequent n-grams, as many as fit; then keys and levels of the rest."""
-    entry, table = levels(counts), np.zeros(bits, dtype=np.uint8)
-    by_count = np.argsort(-counts, kind="stable")
-    fit = np.cumsum(entry[by_count]) <= bits // BITS_PER_ENTRY
-    rest = by_count[~fit]
-    rest_keys, rest_levels = keys[rest], entry[rest]
-    keys, entry = keys[by_count[fit]], entry[by_count[fit]]
-    for level in range(1, int(entry.max(initial=0)) + 1):
-        table[_positions(keys[entry >= level], level, bits)] = 1
-    return np.packbits(table), rest_keys, rest_levels
-
+def _pieces(keys: np.ndarray) -> Iterator[slice]:
+    return (slice(a, a + PROBED_AT_ONCE) for a in range(0, len(keys), PROBED_AT_ONCE))
 
-def merge_counts(packed: DataFrame, segments: int) -> DataFrame:
-    """Exact totals by segment: words with their counts, the segment's part of the filter, and what did not fit it."""
-    bits = FILTER_BYTES * 8 // segments // 8 * 8
-
-    def merge(part: pd.DataFrame) -> pd.DataFrame:
-        totals = {}
-        for size in (1, 2):
-            own = part[part["size"] == size]
-            keys = np.frombuffer(b"".join(own["keys"]), np.uint64)
-            counts = np.frombuffer(b"".join(own["counts"]), np.int64)
-            distinct, which = np.unique(keys, return_inverse=True)
-            totals[size] = distinct, np.bincount(which, weights=counts, minlength=len(distinct)).astype(np.int64)
-        keys, counts = (np.concatenate([totals[1][i], totals[2][i]]) for i in (0, 1))
-        filled, rest_keys, rest_levels = fill_segment(keys, counts, bits)
-        return pd.DataFrame({"segment": [int(part["segment"].iloc[0])], "keys": [totals[1][0].tobytes()],
-                             "counts": [totals[1][1].tobytes()], "bits": [filled.tobytes()],
-                             "rest_keys": [rest_keys.tobytes()], "rest_levels": [rest_levels.tobytes()]})
-
-    return packed.groupBy("segment").applyInPandas(
-        merge, "segment int, keys binary, counts binary, bits binary, rest_keys binary, rest_levels binary")
 
+def fill_segment(keys: np.ndarray, counts: np.ndarray, least_bits: int) -> np.ndarray:
+    """One segment of the filter, with room for all its n-grams and at least ``least_bits`` bits."""
+    entry = levels(counts)
+    table = np.zeros(-(-max(least_bits, BITS_PER_ENTRY * int(entry.sum()), 8) // 8) * 8, dtype=np.uint8)
+    for level in range(1, int(entry.max(initial=0)) + 1):
+        left = keys[entry >= level]
+        for piece in _pieces(left):
+            table[_positions(left[piece], level, len(table))] = 1
+    return np.packbits(table)
 
-def unpacked(merged: DataFrame, keys: str, values: str, names: tuple[str, str]) -> DataFrame:
-    """One row per key of a packed column, with its value."""
 
-    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for packed in zip(batch.column(keys), batch.column(values)):
-                yield pa.record_batch({name: pa.array(np.frombuffer(p.as_py(), np.int64)) for name, p in zip(names, packed)})
-
-    return merged.select(keys, values).mapInArrow(unpack, ", ".join(f"{name} long" for name in names))
-
-
-class Model:
-    """What every worker holds: the filter, the corpus totals and the exact counts of common words."""
-
-    def __init__(self, total: int, distinct: int, common: pa.Table, filled: list, segments: int) -> None:
-        self.total, self.distinct, self.segments = total, distinct, segments
-        keys = common["token"].to_numpy().view(np.uint64)
-        order = np.argsort(keys)
-        self.common, self.common_counts = keys[order], common["n"].to_numpy()[order]
-        self.segment_bits = FILTER_BYTES * 8 // segments // 8 * 8
-        self.filter = np.zeros(segments * self.segment_bits // 8, dtype=np.uint8)
-        for r in filled:
-            at = r["segment"] * self.segment_bits // 8
-            self.filter[at:at + self.segment_bits // 8] = np.frombuffer(r["bits"], np.uint8)
-
-    def level(self, keys: np.ndarray) -> np.ndarray:
-        """Levels by repeated membership probes: the last one found, 0 if the first is missing."""
-        base, level = _segment(keys, self.segments) * self.segment_bits, np.zeros(len(keys), dtype=np.int64)
-        left = np.arange(len(keys))
+def find_levels(segment: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Levels by repeated membership probes: the last one found, 0 if the first is missing."""
+    found = np.zeros(len(keys), dtype=np.uint8)
+    for piece in _pieces(keys):
+        left, level = np.arange(len(keys))[piece], 0
         while len(left):
-            at = _positions(keys[left], int(level[left[0]]) + 1, self.segment_bits) + base[left]
-            left = left[((self.filter[at >> 3] >> (7 - (at & 7)).astype(np.uint8)) & 1).all(axis=0)]
-            level[left] += 1
-        return level
-
-    def estimate(self, keys: np.ndarray, rest: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
-        """Counts by the level in the filter, or else in ``rest``: sorted keys and their levels."""
-        level = self.level(keys)
-        if len(rest[0]):
-            at = np.minimum(np.searchsorted(rest[0], keys), len(rest[0]) - 1)
-            level = np.where((level == 0) & (rest[0][at] == keys), rest[1][at], level)
-        return np.where(level > 0, 2.0 ** ((level - 1) / 2) * np.where(level > 4, 2 ** 0.25, 1), 0.0)
-
-    def exact(self, keys: np.ndarray) -> np.ndarray:
-        """Exact counts of common words, 0 for others."""
-        if not len(self.common):
-            return np.zeros(len(keys), dtype=np.int64)
-        at = np.minimum(np.searchsorted(self.common, keys), len(self.common) - 1)
-        return np.where(self.common[at] == keys, self.common_counts[at], 0)
-
-    def score(self, tokens: np.ndarray, bounds: np.ndarray, rest: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
-        """Log10 probability of each text: an even mixture of models that trust pairs to different degrees."""
-        words, which = np.unique(tokens, return_inverse=True)
-        counts = self.estimate(words, rest)
-        single = ((counts + 1) / (self.total + self.distinct + 1))[which]
-        pairs, of = np.unique(_pairs(tokens), return_inverse=True)
-        before = np.concatenate([counts[np.searchsorted(words, [_END]).clip(max=len(words) - 1)], counts[which][:-1]])
-        paired = np.minimum(self.estimate(pairs, rest)[of] / np.maximum(before, 1), 1.0)
-        logs = []
-        for share in PAIR_SHARES:
-            sums = np.concatenate([[0], np.cumsum(np.log10((1 - share) * single + share * paired))])
-            logs.append(sums[bounds[1:]] - sums[bounds[:-1]])
-        best = np.max(logs, axis=0)
-        return best + np.log10(np.mean(10.0 ** (np.array(logs) - best), axis=0))
-
-
-def learn(texts: DataFrame) -> tuple[Model, DataFrame, DataFrame]:
-    """Count the texts; return the model, the table of all words with their exact counts, and the table of
-    n-grams that the filter has no room for with their levels."""
-    spark = texts.sparkSession
-    segments = shuffle_partitions(spark)
-    merged = stored(merge_counts(count_ngrams(texts, segments), segments), "ngrams")
-    words = stored(unpacked(merged, "keys", "counts", ("token", "n")), "word_counts")
-    totals = words.agg(F.sum("n").alias("total"), F.count("*").alias("distinct")).first()
-    common = words.orderBy(F.desc("n"), "token").limit(COMMON_WORDS).toArrow()
-    filled = merged.select("segment", "bits").collect()
-    return Model(totals["total"] or 0, totals["distinct"], common, filled, segments), words, \
-        unpacked(merged.where("length(rest_keys) > 0"), "rest_keys", "rest_levels", ("key", "level"))
-
-
-def with_rest(docs: DataFrame, rest: DataFrame, shared: Broadcast) -> DataFrame:
-    """Add ``rest`` to documents: keys and levels of those of their n-grams that are only in the table ``rest``."""
-
-    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        row = TaskContext.get().partitionId() << 40
-        for batch in slices(batches, "text"):
-            tokens, bounds = _tokens(Words(batch.column("text")))
-            keys, which = np.unique(np.column_stack([tokens, _pairs(tokens)]).ravel(), return_inverse=True)
-            missing = np.flatnonzero((shared.value.level(keys) == 0)[which])
-            edges = np.searchsorted(missing, 2 * bounds).astype(np.int32)
-            yield pa.record_batch({"row": pa.array(np.arange(row, row + batch.num_rows)), "doc_id": batch.column("doc_id"), "text": batch.column("text"),
-                                   "missing": pa.ListArray.from_arrays(pa.array(edges), pa.array(keys[which[missing]].view(np.int64)))})
-            row += batch.num_rows
-
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    asked = stored(docs.select("doc_id", "text").mapInArrow(ask, f"row long, doc_id {kind}, text string, missing array<long>"), "asked")
-    found = asked.select("row", F.explode(F.array_distinct("missing")).alias("key")).join(rest, "key") \
-        .groupBy("row").agg(F.collect_list(F.struct("key", "level")).alias("rest"))
-    return asked.join(found, "row", "left").select("doc_id", "text", "rest")
-
-
-def _rest_of(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    """The joined n-grams of a batch: sorted keys and their levels."""
-    if "rest" not in batch.schema.names:
-        return np.zeros(0, np.uint64), np.zeros(0, np.int64)
-    found = batch.column("rest").flatten()
-    keys, first = np.unique(found.field("key").to_numpy(zero_copy_only=False).astype(np.int64).view(np.uint64), return_index=True)
-    return keys, found.field("level").to_numpy(zero_copy_only=False).astype(np.int64)[first]
+            level += 1
+            at = _positions(keys[left], level, 8 * len(segment))
+            left = left[((segment[at >> 3] >> (7 - (at & 7)).astype(np.uint8)) & 1).all(axis=0)]
+            found[left] = level
+    return found
+
+
+def look_up(counted: DataFrame, segments: int) -> DataFrame:
+    """Add up the counts of each segment, fill its part of the filter, and answer every portion from it: levels of its
+    words and pairs, and exact counts of its words. ``distinct`` adds up to the number of different learned words."""
+    least_bits = FILTER_BYTES * 8 // segments // 8 * 8
+
+    def answer(asked: pa.Table) -> pa.Table:
+        keys, which, totals, sizes = {}, {}, {}, {}
+        for name, read in (("word", lambda data: np.frombuffer(data, "<u8")), ("pair", _pairs_of)):
+            keys[name], which[name] = np.unique(read(b"".join(asked[f"{name}s"].to_pylist())), return_inverse=True)
+            counts = asked[f"{name}_counts"]
+            sizes[name] = np.concatenate([[0], np.cumsum(pc.binary_length(counts).to_numpy() // 4, dtype=np.int64)])
+            counts = np.frombuffer(b"".join(counts.to_pylist()), "<u4")
+            totals[name] = np.bincount(which[name], weights=counts, minlength=len(keys[name])).astype("<i8")
+        both, counts = (np.concatenate([x["word"], x["pair"]]) for x in (keys, totals))
+        known = counts > 0
+        found = find_levels(fill_segment(both[known], counts[known], least_bits), both)
+        n = len(keys["word"])
+
+        def packed(values: np.ndarray, name: str) -> pa.Array:
+            data, edges = values[which[name]].tobytes(), sizes[name] * values.itemsize
+            return pa.array([data[a:b] for a, b in zip(edges, edges[1:])], pa.binary())
+
+        distinct = np.zeros(asked.num_rows, np.int64)
+        distinct[0] = np.count_nonzero(totals["word"])
+        return pa.table({"portion": asked["portion"], "segment": asked["segment"], "distinct": distinct, "word_counts": packed(totals["word"], "word"),
+                         "word_levels": packed(found[:n], "word"), "pair_levels": packed(found[n:], "pair")})
+
+    return counted.groupBy("segment").applyInArrow(
+        answer, "portion long, segment int, distinct long, word_counts binary, word_levels binary, pair_levels binary")
+
+
+def _scores(texts: DataFrame) -> DataFrame:
+    """Learn from ``portions`` of texts and score them; those with a number below 0 are only learned from."""
+    texts = stored(texts, "portions")
+    sums = texts.agg(F.sum("n_tokens").alias("all"), F.sum("n_learned").alias("learned")).first()
+    segments = max(shuffle_partitions(texts.sparkSession), (sums["all"] or 0) // TOKENS_AT_ONCE)
+    answers = stored(look_up(count_ngrams(texts, segments), segments), "levels")
+    total, distinct = sums["learned"] or 0, answers.agg(F.sum("distinct")).first()[0] or 0
+
+    def score(row: pa.Table, answers: pa.Table) -> pa.Table:
+        portion, answers = Portion(row.combine_chunks().to_batches()[0]), answers.sort_by("segment")
+        exact, word_levels, pair_levels = (np.frombuffer(b"".join(answers[name].to_pylist()), kind) for name, kind in (
+            ("word_counts", "<i8"), ("word_levels", np.uint8), ("pair_levels", np.uint8)))
+        places, at = portion.places, np.argsort(np.argsort(portion.words))
+        exact, counts = exact[at], _ESTIMATES[word_levels[at]]
+        pair_levels = pair_levels[np.unique(_pairs(portion.words[places]), return_inverse=True)[1]]
+        single = ((counts + 1) / (total + distinct + 1))[places]
+        paired = np.minimum(_ESTIMATES[pair_levels] / np.maximum(counts, 1)[np.roll(places, 1)], 1.0)
+        starts = np.cumsum(portion.sizes) - portion.sizes
+        logs = np.array([np.add.reduceat(np.log10((1 - share) * single + share * paired), starts) for share in PAIR_SHARES])
+        best = logs.max(axis=0)
+        return pa.table({
+            "doc_id": portion.doc_ids, "n_tokens": portion.sizes, "n_known": np.add.reduceat((exact > 0).astype(np.int64)[places], starts),
+            "train_tokens": np.full(len(starts), total, np.int64),
+            "base_score": np.add.reduceat(np.log10((exact + 1) / (total + distinct + 1))[places], starts),
+            "score": best + np.log10(np.mean(10.0 ** (logs - best), axis=0))})
+
+    schema = StructType().add("doc_id", texts.schema["doc_ids"].dataType.elementType).add("n_tokens", "long").add("n_known", "long") \
+        .add("train_tokens", "long").add("base_score", "double").add("score", "double")
+    return texts.where("portion >= 0").groupBy("portion").cogroup(answers.where("portion >= 0").groupBy("portion")).applyInArrow(score, schema)
 
 
 def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
@@ -236,43 +248,17 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
 
     Both need ``text``, ``docs`` also ``doc_id``; other columns are ignored. NULL texts count as empty and have
     the end token alone. One row per input row: doc_id, n_tokens, n_known (tokens seen in training),
-    train_tokens, base_score (exact add-one word model) and score (this model), both log10 probabilities.
-    Common words are looked up in the worker; the others are joined with the table of all words.
+    train_tokens, base_score (exact add-one word model) and score (a mixture of models that trust pairs to
+    different degrees), both log10 probabilities.
     """
-    model, words, rest = learn(training)
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-    texts = with_rest(docs, rest, shared) if rest.limit(1).count() else docs.select("doc_id", "text")
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, row = shared.value, TaskContext.get().partitionId() << 40
-        for batch in slices(batches, "text"):
-            tokens, bounds = _tokens(Words(batch.column("text")))
-            counts = model.exact(tokens)
-            known, rare = np.concatenate([[0], np.cumsum(counts > 0)]), np.flatnonzero(counts == 0)
-            logs = np.concatenate([[0], np.cumsum(np.log10(counts + 1.0))])
-            edges = np.searchsorted(rare, bounds).astype(np.int32)
-            yield pa.record_batch({
-                "row": pa.array(np.arange(row, row + batch.num_rows)), "doc_id": batch.column("doc_id"),
-                "n_tokens": pa.array(np.diff(bounds), pa.int64()), "common": pa.array(np.diff(known[bounds]), pa.int64()),
-                "common_log": pa.array(np.diff(logs[bounds])), "score": pa.array(model.score(tokens, bounds, _rest_of(batch))),
-                "rare": pa.ListArray.from_arrays(pa.array(edges), pa.array(tokens[rare].view(np.int64)))})
-            row += batch.num_rows
-
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    scored = stored(texts.mapInArrow(
-        score, f"row long, doc_id {kind}, n_tokens long, common long, common_log double, score double, rare array<long>"), "scores")
-    rare = scored.select("row", F.explode("rare").alias("token")).join(words, "token") \
-        .groupBy("row").agg(F.count("*").alias("rare_known"), F.sum(F.log10(F.col("n") + 1)).alias("rare_log"))
-    none, total = F.lit(0), float(model.total + model.distinct + 1)
-    return scored.drop("rare").join(rare, "row", "left").select(
-        "doc_id", "n_tokens", (F.col("common") + F.coalesce("rare_known", none)).alias("n_known"),
-        F.lit(model.total).cast("long").alias("train_tokens"),
-        (F.col("common_log") + F.coalesce("rare_log", none) - F.col("n_tokens") * F.log10(F.lit(total))).alias("base_score"), "score")
+    taught = training.select(F.lit(None).cast(docs.schema["doc_id"].dataType).alias("doc_id"), "text")
+    return _scores(portions(docs, F.lit(False)).union(
+        portions(taught, F.lit(True)).withColumn("portion", -1 - F.col("portion"))))
 
 
 def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scores of every document by a model that never saw a seventh of the ids."""
     docs = read_table(spark, data_dir, "documents")
     held_out = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(7)) == 2
-    return score_texts(docs, docs.where(~held_out)).select(
+    return _scores(portions(docs, ~held_out)).select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
